@@ -1,5 +1,8 @@
 """Date parsing and day labels. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +38,15 @@ def iso_day(moment: Column) -> Column:
     return moment.cast("date").cast("string")
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """True where a date column holds one of `days`.
+
+    The list goes to Spark as one SQL text, since `isin` would send each date separately.
+    """
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+
+
 def weekend_flag(day: Column) -> Column:
     """1 on Saturdays and Sundays, else 0."""
     return (F.weekday(day) >= SATURDAY).cast("int")

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcast.operators.features import MODEL_INPUTS
+from demandcast.operators.features import MODEL_INPUTS, input_name, input_values
 
 # An input that varies less than this is constant, and is only centred.
 MIN_SCALE = 1e-9
@@ -17,18 +17,17 @@ MIN_SCALE = 1e-9
 
 def fit_scalers(training_rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The `mean` and `scale` of every input, over all rows or for each key."""
-
-    def entry(name: str) -> Column:
-        deviation = F.stddev_pop(name)
-        return F.struct(
-            F.lit(name).alias("feature"),
+    deviation = F.stddev_pop("value")
+    return (
+        input_values(training_rows, *keys)
+        .groupBy(*keys, "position")
+        .agg(
             F.count("*").alias("n_rows"),
-            F.avg(name).alias("mean"),
+            F.avg("value").alias("mean"),
             F.when(deviation < MIN_SCALE, 1.0).otherwise(deviation).alias("scale"),
         )
-
-    fitted = training_rows.groupBy(*keys).agg(F.array(*map(entry, MODEL_INPUTS)).alias("entries"))
-    return fitted.select(*keys, F.inline("entries")).where(F.col("n_rows") > 0)
+        .select(*keys, input_name(), "n_rows", "mean", "scale")
+    )
 
 
 @dataclass(frozen=True)

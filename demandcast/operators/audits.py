@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.dates import delay_in_days
 from demandcast.functions.numbers import exact_mean, finite
+from demandcast.operators.cleaning import any_null
 from demandcast.operators.readings import accepted_deliveries, latest_readings, version
 from demandcast.period import Period
 from demandcast.schemas import GROUP_MEAN
@@ -89,7 +90,7 @@ def mean_revisions(deliveries: DataFrame, period: Period) -> DataFrame:
 def arrival_counts(deliveries: DataFrame) -> DataFrame:
     """Per day of arrival: all deliveries, and the incomplete, late and future-dated ones."""
     delay = delay_in_days(F.col("received_at"), F.col("date"))
-    incomplete = F.col("household_id").isNull() | F.col("date").isNull() | F.col("kwhr").isNull()
+    incomplete = any_null(("household_id", "date", "kwhr"))
     return (
         deliveries.where(F.col("received_at").isNotNull())
         .groupBy(F.col("received_at").cast("date").alias("arrival_date"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,11 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def any_null(names: Sequence[str]) -> Column:
+    """True if one of the named columns is null."""
+    return reduce(operator.or_, (column_named(name).isNull() for name in names))
+
+
 def blank_to_null(text_rows: DataFrame) -> DataFrame:
     """Turn empty text into null, as reading it from a CSV file would."""
     return text_rows.withColumns({name: F.nullif(column_named(name), F.lit("")) for name in text_rows.columns})

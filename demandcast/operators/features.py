@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from demandcast.functions.numbers import exact_sum, rounded_quotient
 from demandcast.operators.calendar import with_date_parts
-from demandcast.operators.cleaning import coerce_types
+from demandcast.operators.cleaning import any_null, coerce_types
 from demandcast.operators.splits import latest_rows
 from demandcast.schemas import DAY_ATTRIBUTES, HOUSEHOLD, READING_KEY, WEATHER_MEASURES
 
@@ -162,8 +162,19 @@ def feature_fates(daily: DataFrame, weather: DataFrame, calendar: DataFrame) ->
     return with_row_history(days, presence).select("date", fate.alias("fate"))
 
 
-def any_null(names: Sequence[str]) -> Column:
-    return F.greatest(*(F.col(name).isNull() for name in names))
+def input_values(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per row and model input, with the input's `position` (from 1) and `value`.
+
+    Grouping these by position keeps an aggregate narrow enough for Spark to compile, which one
+    with several statistics for each of the inputs' own columns is not.
+    """
+    cells = rows.select(*kept, F.posexplode(F.array(*MODEL_INPUTS)).alias("index", "value"))
+    return cells.select(*kept, (F.col("index") + 1).alias("position"), "value")
+
+
+def input_name() -> Column:
+    """The name of the model input at `position`."""
+    return F.element_at(F.lit(list(MODEL_INPUTS)), F.col("position")).alias("feature")
 
 
 def _with_history(

@@ -12,12 +12,14 @@ from pyspark.sql.types import DecimalType
 
 from demandcast.errors import IntegrityError
 from demandcast.functions.numbers import exact_sum, usable
+from demandcast.operators.cleaning import any_null
+from demandcast.period import Period
 from demandcast.schemas import CITY_MEAN, MAX_ID_LENGTH
 
 
 def key_violations(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that hold a null or occur more than once, with `reason` and `n_rows`."""
-    has_null = F.greatest(F.lit(False), *(F.col(name).isNull() for name in key))
+    has_null = any_null(key)
     return (
         frame.groupBy(*key)
         .agg(F.count("*").alias("n_rows"))
@@ -47,19 +49,22 @@ def overflowing_means(frame: DataFrame, target: DecimalType = CITY_MEAN) -> Data
     return days.agg(F.avg(value).alias("observed"), too_large.alias("overflows")).where("overflows").drop("overflows")
 
 
-def table_rules(key: Sequence[str], calendar: DataFrame | None = None) -> Callable[[DataFrame], None]:
-    """A check that raises `IntegrityError` unless a table's key, ids and dates are sound."""
+def table_rules(key: Sequence[str], period: Period | None = None) -> Callable[[DataFrame], None]:
+    """A one-pass check that raises `IntegrityError` unless a table's key is sound.
+
+    The key must be unique and non-null, its household id not too long, and its date in `period`.
+    """
+    rules = {"null key": any_null(key), "repeated key": F.col("count") > 1}
+    if "household_id" in key:
+        rules["overlong id"] = F.length("household_id") > MAX_ID_LENGTH
+    if period:
+        rules["date outside the calendar"] = ~period.contains(F.col("date"))
+    broken_rule = F.coalesce(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
 
     def check(frame: DataFrame) -> None:
-        broken = {"null or repeated keys": key_violations(frame, key)}
-        if calendar is not None:
-            broken["rows outside the calendar"] = outside_calendar(frame, calendar)
-        if "household_id" in key:
-            broken["overlong ids"] = overlong_ids(frame)
-        labelled = (rows.select(F.lit(rule).alias("rule")) for rule, rows in broken.items())
-        counts = reduce(DataFrame.union, labelled).groupBy("rule").count().collect()
-        if counts:
-            examples = {rule: broken[rule].select(*key).first().asDict() for rule, _ in counts}
-            raise IntegrityError("; ".join(f"{n} {rule}, such as {examples[rule]}" for rule, n in sorted(counts)))
+        keys = frame.groupBy(*key).count().select(broken_rule.alias("rule"), F.to_json(F.struct(*key)).alias("key"))
+        found = keys.dropna(subset="rule").groupBy("rule").agg(F.count("*"), F.min("key")).collect()
+        if found:
+            raise IntegrityError("; ".join(f"{rule}: {n}, such as {example}" for rule, n, example in sorted(found)))
 
     return check

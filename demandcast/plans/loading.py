@@ -123,7 +123,7 @@ def backfill_readings(
     try:
         for labels in batched(months, months_per_pass):
             span = replace(months[labels[0]], last=months[labels[-1]].last)
-            staged = table.stage(latest_readings(deliveries, span), table_rules(READING_KEY, warehouse.days()))
+            staged = table.stage(latest_readings(deliveries, span), table_rules(READING_KEY, span))
             for label in labels:
                 if stop_before and stop_before(label):
                     return loaded

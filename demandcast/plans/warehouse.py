@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from demandcast.operators.calendar import date_spine
 from demandcast.operators.features import model_input, warehouse_features
 from demandcast.operators.integrity import table_rules
 from demandcast.period import STUDY_PERIOD, Period
@@ -50,17 +49,13 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def days(self) -> DataFrame:
-        """The dates that tables may hold, ready to be joined."""
-        return self.period.lookup(date_spine(self.spark, self.period))
-
     def publish(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as read back.
 
         With a `key`, the written rows must have it unique and non-null, and their dates in the
         calendar. If they do not, or if writing fails, the earlier table stays as it was.
         """
-        stored = self.table(name).replace(rows, table_rules(key, self.days()) if key else None)
+        stored = self.table(name).replace(rows, table_rules(key, self.period) if key else None)
         self.declare(name)
         return stored
 

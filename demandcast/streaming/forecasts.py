@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.functions.dates import on_days
 from demandcast.ml.forecaster import Forecaster
 from demandcast.ml.outlook import next_day
 from demandcast.operators.features import HISTORY_ROWS, latest_inputs
@@ -78,7 +79,7 @@ class ForecastScores(StreamJob):
 
         days = self.period.dates_in(forecasts.read(self.period.dates_in(rows)))
         scores = score_forecasts(forecasts.read(days), readings.read(days), F.col("date").alias("target_date"))
-        self.table("scores").replace_where(F.col("target_date").isin(days), scores.drop("r2"))
+        self.table("scores").replace_where(on_days("target_date", days), scores.drop("r2"))
 
     def result(self) -> DataFrame:
         return self.table("scores").read()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.errors import ResumeError
+from demandcast.functions.dates import on_days
 from demandcast.period import STUDY_PERIOD, Period
 from demandcast.session import work_folder
 from demandcast.sources.tables import Layout, Table, by_month
@@ -107,4 +108,4 @@ class Ledger:
         rows = self.table.read(months.keys() - patched)
         if patched:
             rows = rows.unionByName(self.collapse(self.table.read(patched)))
-        return rows if days is None else rows.where(F.col("date").isin(list(days)))
+        return rows if days is None else rows.where(on_days("date", days))

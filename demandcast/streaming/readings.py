@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.functions.dates import on_days
 from demandcast.functions.numbers import strict_cast
 from demandcast.operators import meter_text
 from demandcast.operators.audits import arrival_counts
@@ -60,7 +61,7 @@ class DailyAverage(StreamJob):
         readings = Ledger.of(self, "readings", newest_versions)
         readings.upsert(rows, batch)
         days = self.period.dates_in(rows)
-        self.table("daily").replace_where(F.col("date").isin(days), daily_means(readings.read(days)))
+        self.table("daily").replace_where(on_days("date", days), daily_means(readings.read(days)))
 
     def result(self) -> DataFrame:
         # The stored means are wider, since a spike that a later delivery replaces must not stop the stream.
@@ -97,10 +98,10 @@ class AreaWeeks(StreamJob):
             .groupBy("area_id", "date")
             .agg(F.count("*").alias("n_values"), F.sum("kwhr").alias("total"), F.max("kwhr").alias("peak"))
         )
-        area_days.replace_where(F.col("date").isin(days), totals)
+        area_days.replace_where(on_days("date", days), totals)
 
         week_ends = {day + timedelta(days=ahead) for day in days for ahead in range(self.span_days)}
-        touched = F.col("week_end").isin(sorted(week_ends))
+        touched = on_days("week_end", sorted(week_ends))
         ends_of_day = F.array(*(F.date_add("date", ahead) for ahead in range(self.span_days)))
         weeks = (
             area_days.read()
