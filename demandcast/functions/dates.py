@@ -24,11 +24,14 @@ def require_compact_date(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(parse_compact_date(value), F.raise_error(message)))
 
 
-def parse_moment(text: Column) -> Column:
+def parse_moment(text: Column, date_format: str | None = None) -> Column:
     """A zone-less timestamp from 'yyyy-MM-dd' with an optional 'HH:mm:ss', or null.
 
-    Other forms are not guessed: 01/02/2013 could be either of two days.
+    Other forms need a `date_format` and are never guessed: 01/02/2013 could be either of two days.
     """
+    if date_format:
+        arguments = (F.trim(text), F.lit(date_format))
+        return F.when(F.try_to_timestamp(*arguments).isNotNull(), F.to_timestamp_ntz(*arguments))
     readable = text.rlike(rf"\A *{DAY_PATTERN}(?:{TIME_PATTERN})? *\z")
     return F.when(readable, text.try_cast("timestamp_ntz"))
 

@@ -56,3 +56,15 @@ class Scaler:
         """The standardised inputs of a row, as an array."""
         entries = zip(self.names, self.mean.tolist(), self.scale.tolist(), strict=True)
         return F.array(*((F.col(name) - mean) / scale for name, mean, scale in entries))
+
+
+def input_drift(scaler: Scaler, features: DataFrame) -> DataFrame:
+    """Each input's monthly mean and deviation in a model's own units, where training saw 0 and 1."""
+    month = F.trunc("date", "month").alias("month_start")
+    name = F.element_at(F.lit(list(scaler.names)), F.col("index") + 1).alias("feature")
+    return (
+        features.select(month, F.posexplode(scaler.vector()).alias("index", "value"))
+        .groupBy("month_start", "index")
+        .agg(F.count("*").alias("n_rows"), F.avg("value").alias("shift"), F.stddev_pop("value").alias("spread"))
+        .select("month_start", name, "n_rows", "shift", "spread")
+    )

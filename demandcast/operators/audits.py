@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demandcast.functions.dates import delay_in_days
 from demandcast.functions.numbers import exact_mean, finite
 from demandcast.operators.cleaning import any_null
-from demandcast.operators.readings import accepted_deliveries, latest_readings, version
+from demandcast.operators.readings import accepted_deliveries, key_fault, latest_readings, version
 from demandcast.period import Period
 from demandcast.schemas import GROUP_MEAN
 
@@ -31,6 +31,43 @@ def daily_coverage(deliveries: DataFrame, period: Period, thin_below: int = 500)
     )
 
 
+def well_covered_period(coverage: DataFrame, min_share: float = 0.5, max_factor: float = 5) -> Period | None:
+    """From `daily_coverage`: the longest run of ordinary days, the latest among equals.
+
+    A day is ordinary if it has `min_share` of the median day's values, and a mean of at most
+    `max_factor` times the median day's in size. That rules out both the first weeks of a
+    roll-out and a day of register totals.
+    """
+    days = coverage.where(F.col("n_values") > 0).select("date", "n_values", F.abs("mean_kwhr").alias("level"))
+    whole = Window.partitionBy()
+    is_covered = F.col("n_values") >= min_share * F.median("n_values").over(whole)
+    is_plausible = F.col("level") <= max_factor * F.median("level").over(whole)
+    longest = (
+        days.withColumn("is_ordinary", is_covered & is_plausible)
+        .where("is_ordinary")
+        .withColumn("run", F.date_sub("date", F.row_number().over(Window.orderBy("date"))))
+        .groupBy("run")
+        .agg(F.count("*").alias("length"), F.min("date").alias("start"), F.max("date").alias("end"))
+        .orderBy(F.desc("length"), F.desc("end"))
+        .first()
+    )
+    return Period(longest.start, longest.end) if longest else None
+
+
+def load_outcomes(deliveries: DataFrame, period: Period) -> DataFrame:
+    """How many deliveries a load keeps, supersedes or rejects for each reason; they add up to all."""
+    keys = deliveries.groupBy("date", "household_id").count().withColumn("fault", key_fault(period, F.col("date")))
+    is_loaded = F.col("fault").isNull().cast("bigint")
+    others = F.coalesce("fault", F.lit("superseded"))
+    shares = F.create_map(F.lit("loaded"), is_loaded, others, F.col("count") - is_loaded)
+    return (
+        keys.select(F.explode(shares).alias("outcome", "n_rows"))
+        .groupBy("outcome")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where(F.col("n_rows") > 0)
+    )
+
+
 def delivery_audit(deliveries: DataFrame) -> DataFrame:
     """How often each household's meter repeats, contradicts or delays its readings.
 

@@ -45,14 +45,18 @@ def strictly_between(moment: Column, after: date | None, before: date | None) ->
 
 
 def trim_by_date(
-    text_rows: DataFrame, date_column: str = "date", after: date | None = None, before: date | None = None
+    text_rows: DataFrame,
+    date_column: str = "date",
+    after: date | None = None,
+    before: date | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Keep the non-empty rows between two bounds, and write their dates as 'yyyy-MM-dd'.
 
     The time of day counts in the comparison, so 10:00 on the day of `after` stays. Rows with
     unreadable dates go if there is a bound; without any they stay, with a null date.
     """
-    moment = parse_moment(column_named(date_column))
+    moment = parse_moment(column_named(date_column), date_format)
     kept = drop_empty_rows(text_rows).where(strictly_between(moment, after, before))
     return kept.withColumn(date_column, iso_day(moment))
 

@@ -15,6 +15,7 @@ from demandcast.functions.numbers import exact_sum, rounded_quotient
 from demandcast.operators.calendar import with_date_parts
 from demandcast.operators.cleaning import any_null, coerce_types
 from demandcast.operators.splits import latest_rows
+from demandcast.operators.weather import weather_key
 from demandcast.schemas import DAY_ATTRIBUTES, HOUSEHOLD, READING_KEY, WEATHER_MEASURES
 
 LAGS = (1, 2, 7)
@@ -41,12 +42,8 @@ WAREHOUSE_MEAN = DecimalType(11, 8)
 
 
 def model_input(series: DataFrame, weather: DataFrame, calendar: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Attach weather and calendar columns to `consumption`; a day missing from either goes.
-
-    Weather that has the series' key columns is matched on those too.
-    """
-    weather_key = [name for name in (*keys, "date") if name in weather.columns]
-    joined = series.join(weather, weather_key).join(calendar, "date")
+    """Attach weather and calendar columns to `consumption`; a day missing from either goes."""
+    joined = series.join(weather, weather_key(weather, keys)).join(calendar, "date")
     return joined.select(*keys, "date", "consumption", *WEATHER_MEASURES, *DAY_ATTRIBUTES)
 
 

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import DAY_PATTERN, TIME_PATTERN
-from demandcast.functions.numbers import NUMBER_PATTERN
+from demandcast.functions.numbers import NUMBER_PATTERN, strict_cast
 from demandcast.operators.cleaning import column_named
 
 # One bit for each type that a text can be read as, in order of preference.
 _INTEGER, _DOUBLE, _DATE, _TIMESTAMP = 1, 2, 4, 8
 _TYPE_NAMES = {_INTEGER: "integer", _DOUBLE: "double", _DATE: "date", _TIMESTAMP: "timestamp"}
+_SPARK_TYPES = {"integer": "bigint", "timestamp": "timestamp_ntz"}
+_FRACTION_AND_ZONE = r"(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})?"
 
 
 def infer_column_types(text_rows: DataFrame) -> DataFrame:
@@ -35,6 +37,14 @@ def infer_column_types(text_rows: DataFrame) -> DataFrame:
     return text_rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
+def with_inferred_types(text_rows: DataFrame) -> DataFrame:
+    """Cast each column to its inferred type, at the cost of one extra pass."""
+    inferred = infer_column_types(text_rows).select("column_name", "inferred_type").collect()
+    return text_rows.withColumns(
+        {name: strict_cast(column_named(name), _SPARK_TYPES.get(kind, kind), name) for name, kind in inferred}
+    )
+
+
 def _fitting_types(text: Column) -> Column:
     def matches(pattern: str) -> Column:
         return text.rlike(rf"\A *(?:{pattern}) *\z")
@@ -44,6 +54,6 @@ def _fitting_types(text: Column) -> Column:
         F.when(matches(r"[+-]?[0-9]+"), _INTEGER | _DOUBLE)
         .when(matches(rf"{NUMBER_PATTERN}|(?i:nan|[+-]?inf(?:inity)?)"), _DOUBLE)
         .when(matches(DAY_PATTERN) & real_day, _DATE | _TIMESTAMP)
-        .when(matches(rf"{DAY_PATTERN}{TIME_PATTERN}(?:\.[0-9]+)?(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})?") & real_day, _TIMESTAMP)
+        .when(matches(rf"{DAY_PATTERN}{TIME_PATTERN}{_FRACTION_AND_ZONE}") & real_day, _TIMESTAMP)
         .when(text.isNotNull(), 0)
     )

@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from demandcast.functions.dates import day_type, weekend_flag
 from demandcast.functions.numbers import exact_mean, exact_sum
+from demandcast.operators.weather import weather_key
 from demandcast.schemas import CITY_MEAN, GROUP_MEAN, MEAN_TEMPERATURE
 
 
@@ -28,7 +29,7 @@ def city_average(readings: DataFrame) -> DataFrame:
 def monthly_summary(series: DataFrame, weather: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean consumption and temperature of each month, over the days that have weather."""
     return (
-        series.join(weather.select("date", "mean_temp"), "date")
+        series.join(weather, weather_key(weather, keys))
         .groupBy(*keys, F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(
             exact_mean(F.col("consumption"), _mean_type(keys)).alias("avg_consumption"),
@@ -52,7 +53,7 @@ def extremes(series: DataFrame, weather: DataFrame, calendar: DataFrame, keys: S
     return (
         marked.where(F.col("is_highest") | F.col("is_lowest"))
         .withColumn("type", F.explode(F.array_compact(labels)))
-        .join(weather.select("date", "mean_temp"), "date")
+        .join(weather, weather_key(weather, keys))
         .join(calendar.select("date", "is_weekend", "is_holiday"), "date")
         .select(*keys, "type", "date", "consumption", "mean_temp", "is_weekend", "is_holiday")
     )

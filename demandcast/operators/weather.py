@@ -71,6 +71,11 @@ def fill_from_neighbours(weather: DataFrame, keys: Sequence[str]) -> DataFrame:
     return weather.select(*keys, "date", *filled, n_filled.alias("n_filled"))
 
 
+def weather_key(weather: DataFrame, keys: Sequence[str]) -> list[str]:
+    """What a series joins weather on: the date, and its own keys if the weather has them too."""
+    return [name for name in (*keys, "date") if name in weather.columns]
+
+
 def city_weather(raw: DataFrame, period: Period, day: Column | None = None) -> ScreenedWeather:
     """The city's weather with its known gaps patched. Dates are yyyyMMdd unless `day` is given."""
     screened = screen_weather(raw, parse_compact_date(F.col("date")) if day is None else day, period)

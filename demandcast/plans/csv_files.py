@@ -29,6 +29,7 @@ def trim_csv(
     after: date | None = None,
     before: date | None = None,
     destination: str | None = None,
+    date_format: str | None = None,
     multiline: bool = True,
 ) -> None:
     """Keep a CSV's rows strictly between two bounds, with their dates as 'yyyy-MM-dd'.
@@ -37,7 +38,7 @@ def trim_csv(
     """
     recover_csv(spark, source)
     rows = read_csv(spark, source, multiline=multiline)
-    write_csv(trim_by_date(rows, date_column, after, before), destination or source)
+    write_csv(trim_by_date(rows, date_column, after, before, date_format), destination or source)
 
 
 def trim_csv_to_period(spark: SparkSession, source: str, destination: str, date_column: str, period: Period) -> None:

@@ -60,10 +60,14 @@ class Study:
     def area_series(self) -> DataFrame:
         return reports.daily_means(self.area_readings, AREA)
 
+    @cached_property
+    def area_weather(self) -> DataFrame:
+        return weather.area_weather(self.raw("area_weather"), self.period).accepted
+
     @cached_property
     def area_features(self) -> DataFrame:
-        sites = weather.area_weather(self.raw("area_weather"), self.period).accepted
-        return features.model_features(features.model_input(self.area_series, sites, self.calendar, AREA), AREA)
+        inputs = features.model_input(self.area_series, self.area_weather, self.calendar, AREA)
+        return features.model_features(inputs, AREA)
 
     @cached_property
     def household_series(self) -> DataFrame:

@@ -8,7 +8,7 @@ from demandcast.ml.segments import cluster_profiles, weekly_profiles
 from demandcast.operators import estimates, reports
 from demandcast.plans.study import Study
 from demandcast.plans.warehouse import Warehouse
-from demandcast.schemas import HOUSEHOLD
+from demandcast.schemas import AREA, HOUSEHOLD
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,12 @@ def area_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).area_series.drop("n_values")
 
 
+def area_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each area's mean daily consumption and its own mean temperature for each month."""
+    study = Study(spark, data_dir)
+    return reports.monthly_summary(study.area_series, study.area_weather, AREA)
+
+
 def area_largest_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten households that used the most in each area and month."""
     return reports.largest_consumers(Study(spark, data_dir).area_readings)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandcast.ml.importance import most_important, permutation_importance
 from demandcast.ml.linear import backtest
+from demandcast.operators.evaluation import chart_rows
 from demandcast.operators.splits import TEST, in_roles, with_roles
 from demandcast.period import Period
 from demandcast.plans import training
@@ -40,6 +41,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_important(permutation_importance(model, in_roles(split, TEST), DAY))
 
 
+def city_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the city network's actual and predicted values on its latest 200 held-out days, with their MAE."""
+    split = materialize(Study(spark, data_dir).city_split)
+    return chart_rows(training.fit_city_network(split).model.score(in_roles(split, TEST)))
+
+
 def network_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try several layer sizes and learning rates for the city's network, and save the best."""
     scores = training.tune_city_network(Warehouse(spark, output_dir), Study(spark, data_dir).city_split)

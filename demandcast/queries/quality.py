@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.dates import parse_compact_date
 from demandcast.operators import audits, estimates, gaps, integrity
-from demandcast.operators.calendar import date_spine
+from demandcast.operators.calendar import build_calendar, date_spine
 from demandcast.operators.features import feature_fates
 from demandcast.period import STUDY_PERIOD
 from demandcast.plans.study import Study
@@ -41,6 +41,17 @@ def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.daily_coverage(read_input(spark, data_dir, "energy"), STUDY_PERIOD)
 
 
+def covered_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the calendar for the longest run of days whose readings are numerous and plausible."""
+    period = audits.well_covered_period(daily_coverage(spark, data_dir))
+    return build_calendar(spark, period) if period else build_calendar(spark, STUDY_PERIOD).limit(0)
+
+
+def energy_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every delivery: loaded, superseded by another version, or rejected and why."""
+    return audits.load_outcomes(read_input(spark, data_dir, "energy"), STUDY_PERIOD)
+
+
 def household_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each household's meter repeats, contradicts or delays its readings."""
     return audits.delivery_audit(read_input(spark, data_dir, "energy"))
