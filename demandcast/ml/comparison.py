@@ -35,20 +35,18 @@ def _score(records: Sequence[Row], test_rows: DataFrame) -> DataFrame:
         )
         for record in records
     )
-    kept = ("household_id", "date", "consumption", "y_next")
+    kept = ("household_id", "consumption", "y_next")
     scored = test_rows.select(*kept, F.array(*forecasts).alias("forecasts")).select(*kept, F.inline("forecasts"))
 
-    household = Window.partitionBy("household_id", "model_id")
-    wins = metrics.mae().over(household) < metrics.baseline_mae().over(household)
-    is_first_row = F.col("date") == F.min("date").over(household)
+    # One aggregate scores each model overall and on every household, so no row is shuffled.
+    scores = {"n_test": F.count("*"), "mae": metrics.mae(), "baseline_mae": metrics.baseline_mae(), "r2": metrics.r2()}
+    is_overall = F.col("household_id").isNull()
     return (
-        scored.withColumn("counts_as_won", wins & is_first_row)
+        scored.groupingSets([["model_id"], ["model_id", "household_id"]], "model_id", "household_id")
+        .agg(*(score.alias(name) for name, score in scores.items()))
         .groupBy("model_id")
         .agg(
-            F.count("*").alias("n_test"),
-            metrics.mae().alias("mae"),
-            metrics.baseline_mae().alias("baseline_mae"),
-            metrics.r2().alias("r2"),
-            F.count_if("counts_as_won").alias("households_won"),
+            *(F.max(F.when(is_overall, F.col(name))).alias(name) for name in scores),
+            F.count_if(~is_overall & (F.col("mae") < F.col("baseline_mae"))).alias("households_won"),
         )
     )

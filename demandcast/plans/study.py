@@ -11,6 +11,7 @@ from demandcast.operators.calendar import build_calendar
 from demandcast.operators.readings import latest_readings, with_area
 from demandcast.operators.splits import with_roles
 from demandcast.period import STUDY_PERIOD, Period
+from demandcast.plans.warehouse import Warehouse
 from demandcast.schemas import AREA, HOUSEHOLD
 from demandcast.sources.inputs import read_input
 
@@ -85,3 +86,9 @@ class Study:
     def saved_model(self) -> Forecaster:
         """The newest of the models handed over for scoring."""
         return newest_model(self.raw("saved_models"))
+
+
+def workspace(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Study, Warehouse]:
+    """A warehouse to write to, and the raw inputs limited to the days that it accepts."""
+    warehouse = Warehouse(spark, output_dir)
+    return Study(spark, data_dir, warehouse.period), warehouse

@@ -28,19 +28,22 @@ _LAYOUTS = {
 class Warehouse:
     """Tables in `folder`, or in a new folder below the session's shared one.
 
-    With a `database`, every published table and the view also get a name in the SQL catalog.
+    Tables may hold the days of `period`: by default those of the stored calendar, or of the
+    study period while there is none. With a `database`, every published table and the view
+    also get a name in the SQL catalog.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None = None,
-        period: Period = STUDY_PERIOD,
+        period: Period | None = None,
         database: str | None = None,
     ):
         self.spark = spark
         self.folder = work_folder(spark, folder)
-        self.period = period
+        has_calendar = bool(self.table("calendar").folders())
+        self.period = period or (Period.of(self.read("calendar")) if has_calendar else STUDY_PERIOD)
         self._catalog = Catalog(spark, database, self.folder) if database else None
 
     def table(self, name: str) -> Table:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.ml.segments import cluster_profiles, weekly_profiles
 from demandcast.operators import estimates, reports
-from demandcast.plans.study import Study
-from demandcast.plans.warehouse import Warehouse
+from demandcast.plans.study import Study, workspace
 from demandcast.schemas import AREA, HOUSEHOLD
 
 
@@ -54,8 +53,9 @@ def household_temperature_response(spark: SparkSession, data_dir: str) -> DataFr
 
 def household_profile_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group households by the shape of their week, and store each group's mean profile."""
-    segments = cluster_profiles(weekly_profiles(Study(spark, data_dir).readings))
-    Warehouse(spark, output_dir).publish("profile_centres", segments.centres)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    segments = cluster_profiles(weekly_profiles(study.readings))
+    warehouse.publish("profile_centres", segments.centres)
     return segments.members
 
 

@@ -9,35 +9,38 @@ from demandcast.ml.scaling import Scaler, fit_scalers
 from demandcast.operators import features
 from demandcast.operators.evaluation import input_correlations
 from demandcast.operators.splits import FIT, TEST, VALIDATION, in_roles
-from demandcast.plans.study import Study
-from demandcast.plans.warehouse import Warehouse, expose_model_input
+from demandcast.plans.study import Study, workspace
+from demandcast.plans.warehouse import expose_model_input
 from demandcast.schemas import AREA, DAY, HOUSEHOLD, READING_KEY
 from demandcast.session import materialize
 
 
 def model_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace `features_daily` with the city's training table: target, history, weather, seasons."""
-    view = expose_model_input(Study(spark, data_dir).city_input)
-    return Warehouse(spark, output_dir).publish("features_daily", features.model_features(view), DAY)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    view = expose_model_input(study.city_input)
+    return warehouse.publish("features_daily", features.model_features(view), DAY)
 
 
 def warehouse_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace `features_daily` with the warehouse's variant, which has decimal values and day flags."""
-    rows = features.warehouse_features(Study(spark, data_dir).city_input)
-    return Warehouse(spark, output_dir).publish("features_daily", rows, DAY)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    rows = features.warehouse_features(study.city_input)
+    return warehouse.publish("features_daily", rows, DAY)
 
 
 def household_model_input(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every household reading with its day's weather and calendar columns."""
-    study = Study(spark, data_dir)
+    study, warehouse = workspace(spark, data_dir, output_dir)
     rows = features.model_input(study.household_series, study.weather, study.calendar, HOUSEHOLD)
-    return Warehouse(spark, output_dir).publish("household_model_input", rows)
+    return warehouse.publish("household_model_input", rows)
 
 
 def household_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training table of every household."""
-    rows = Study(spark, data_dir).household_features
-    return Warehouse(spark, output_dir).publish("household_features", rows, READING_KEY)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    rows = study.household_features
+    return warehouse.publish("household_features", rows, READING_KEY)
 
 
 def household_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,8 @@ def household_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training table of every area, from its own mean consumption and weather."""
-    return Warehouse(spark, output_dir).publish("area_features", Study(spark, data_dir).area_features, (*AREA, *DAY))
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    return warehouse.publish("area_features", study.area_features, (*AREA, *DAY))
 
 
 def dataset_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +66,16 @@ def household_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store a standard scaler for every household, on its training rows only."""
-    training = in_roles(Study(spark, data_dir).household_split, FIT, VALIDATION)
-    return Warehouse(spark, output_dir).publish("household_scalers", fit_scalers(training, HOUSEHOLD))
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    training = in_roles(study.household_split, FIT, VALIDATION)
+    return warehouse.publish("household_scalers", fit_scalers(training, HOUSEHOLD))
 
 
 def household_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardise all households' inputs with one stored scaler, fitted on training rows only."""
-    rows = materialize(in_roles(Study(spark, data_dir).household_split, FIT, VALIDATION, TEST))
-    fitted = Warehouse(spark, output_dir).publish("pooled_scaler", fit_scalers(in_roles(rows, FIT, VALIDATION)))
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    rows = materialize(in_roles(study.household_split, FIT, VALIDATION, TEST))
+    fitted = warehouse.publish("pooled_scaler", fit_scalers(in_roles(rows, FIT, VALIDATION)))
     scaler = Scaler.from_table(fitted)
     vector = scaler.vector() if scaler else F.lit(None).cast("array<double>")
     matrix = rows.select(*READING_KEY, "role", vector.alias("features"), "y_next", "y_delta")

@@ -13,7 +13,7 @@ from demandcast.operators.evaluation import chart_rows
 from demandcast.operators.splits import TEST, in_roles, with_roles
 from demandcast.period import Period
 from demandcast.plans import training
-from demandcast.plans.study import Study
+from demandcast.plans.study import Study, workspace
 from demandcast.plans.warehouse import Warehouse
 from demandcast.queries import feature_tables
 from demandcast.schemas import AREA, DAY, HOUSEHOLD, READING_KEY
@@ -49,38 +49,43 @@ def city_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Try several layer sizes and learning rates for the city's network, and save the best."""
-    scores = training.tune_city_network(Warehouse(spark, output_dir), Study(spark, data_dir).city_split)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    scores = training.tune_city_network(warehouse, study.city_split)
     return scores.withColumn("start_rate", F.col("start_rate").cast("decimal(4,3)"))
 
 
 def area_networks_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a network for every area with enough history, and predict its held-out days."""
-    split = with_roles(Study(spark, data_dir).area_features, AREA)
-    forecasts = training.train_each_series(Warehouse(spark, output_dir), "area", split, AREA)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    split = with_roles(study.area_features, AREA)
+    forecasts = training.train_each_series(warehouse, "area", split, AREA)
     return forecasts.where(F.col("method") == "network").drop("method")
 
 
 def household_networks_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a network for every household; those with little history get persistence."""
-    split = Study(spark, data_dir).household_split
-    forecasts = training.train_each_series(Warehouse(spark, output_dir), "household", split, HOUSEHOLD)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    split = study.household_split
+    forecasts = training.train_each_series(warehouse, "household", split, HOUSEHOLD)
     return forecasts.select(*READING_KEY, "method", "consumption", "y_next", "y_pred")
 
 
 def pooled_network_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train one network on all households together, resumably, and predict their held-out days."""
-    return training.train_pooled_network(Warehouse(spark, output_dir), Study(spark, data_dir).household_split)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    return training.train_pooled_network(warehouse, study.household_split)
 
 
 def saved_model_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go on training the newest saved network on all households, and store it as a new version."""
-    study = Study(spark, data_dir)
-    return training.retrain_saved_model(Warehouse(spark, output_dir), study.raw("saved_models"), study.household_split)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    return training.retrain_saved_model(warehouse, study.raw("saved_models"), study.household_split)
 
 
 def pooled_linear_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a linear model of the next-day change over all households, as a readable benchmark."""
-    return training.train_linear_model(Warehouse(spark, output_dir), Study(spark, data_dir).household_split)
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    return training.train_linear_model(warehouse, study.household_split)
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ time may write to a table.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -71,14 +72,16 @@ class Table:
         self.path = path
         self.layout = layout
         self._root = Location(spark, path)
-        self._commits = self._root / "commits"
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._head()["version"]
+        """The number of commits so far, found by bisection since a stream leaves very many."""
+        limit = 1
+        while self._commit_file(limit).exists():
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=lambda n: not self._commit_file(n).exists())
 
     def notes(self) -> dict[str, Any]:
         """What writers recorded along with their commits, such as their progress."""
@@ -92,11 +95,13 @@ class Table:
         }
 
     def superseded_folders(self) -> list[str]:
-        """Writes that the current version does not use, for a retention policy to expire."""
-        current = self._head()["folders"].values()
-        used = {folder.split("/")[0] for folders in current for folder in folders}
-        unused = (name for name in self._root.names() if name.startswith("rows-") and name not in used)
-        return [f"{self._root.path}/{name}" for name in unused]
+        """Folders that the current version does not use, for a retention policy to expire."""
+        used = {folder for folders in self.folders().values() for folder in folders}
+        found = []
+        for write in (self._root / name for name in self._root.names() if name.startswith("rows-")):
+            partitions = [f"{write.path}/{name}" for name in write.names() if name.startswith(f"{PARTITION_COLUMN}=")]
+            found += partitions or [write.path]
+        return [folder for folder in found if folder not in used]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
@@ -175,7 +180,7 @@ class Table:
         for partition, folder in staged.folders.items():
             folders[partition] = [*folders.get(partition, []), folder]
         version = head["version"] + 1
-        (self._commits / f"{version:010d}.json").create_json(
+        self._commit_file(version).create_json(
             {
                 "version": version,
                 "schema": staged.schema.jsonValue(),
@@ -198,7 +203,8 @@ class Table:
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
     def _head(self) -> dict[str, Any]:
-        commits = self._commits.names()
-        if not commits:
-            return {"version": 0, "folders": {}, "notes": {}}
-        return (self._commits / commits[-1]).read_json()
+        version = self.version()
+        return self._commit_file(version).read_json() if version else {"version": 0, "folders": {}, "notes": {}}
+
+    def _commit_file(self, version: int) -> Location:
+        return self._root / f"commits/{version:010d}.json"

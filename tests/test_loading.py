@@ -152,6 +152,12 @@ def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, query):
     assert_same_rows(query(spark, odd_dir, str(tmp_path)), first, tolerance=0)
 
 
+def test_withdrawn_dates_stay_out_of_later_loads(spark, odd_dir, study, tmp_path):
+    loads.calendar_cascade_delete(spark, odd_dir, str(tmp_path))
+    lost = study.readings.exceptAll(loads.energy_load(spark, odd_dir, str(tmp_path)))
+    assert {row.date for row in lost.collect()} == {date(2012, 2, 11), date(2012, 4, 16)}
+
+
 def test_reissued_forecasts_add_no_rows(spark, odd_dir, warehouse):
     for _ in range(2):
         issued = forecasts.next_day_forecast(spark, odd_dir, warehouse.folder)
