@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast import queries
+from demandcast.operators.profiling import with_inferred_types
 from demandcast.period import STUDY_PERIOD, Period
 from demandcast.plans import csv_files, loading
 from demandcast.plans.database_sync import sync_features
@@ -16,7 +17,7 @@ from demandcast.plans.end_to_end import ForecastRun
 from demandcast.plans.warehouse import MODEL_INPUT_VIEW, Warehouse
 from demandcast.schemas import METER_CSV
 from demandcast.session import build_session
-from demandcast.sources.csv import stream_csv
+from demandcast.sources.csv import read_csv, stream_csv
 from demandcast.sources.jdbc import Database
 from demandcast.streaming.readings import CsvIngest
 
@@ -59,6 +60,11 @@ def _profile(spark: SparkSession, options: Options) -> DataFrame:
     return csv_files.profile_csv(spark, {options.source: options.source})
 
 
+def _read_csv(spark: SparkSession, options: Options) -> DataFrame:
+    """Read a CSV input with its inferred types."""
+    return with_inferred_types(read_csv(spark, options.source))
+
+
 def _reformat_dates(spark: SparkSession, options: Options) -> None:
     """Copy a CSV with ISO dates in place of yyyyMMdd numbers."""
     csv_files.reformat_csv_dates(spark, options.source, options.destination, options.date_column)
@@ -66,7 +72,7 @@ def _reformat_dates(spark: SparkSession, options: Options) -> None:
 
 def _trim(spark: SparkSession, options: Options) -> None:
     """Keep a CSV's rows strictly between two dates, in place unless a destination is given."""
-    names = ("after", "before", "destination", "date_format", "multiline")
+    names = ("after", "before", "destination", "date_format")
     csv_files.trim_csv(spark, options.source, options.date_column, **{name: getattr(options, name) for name in names})
 
 
@@ -78,8 +84,8 @@ def _calendar(spark: SparkSession, options: Options) -> None:
 
 def _load_meters(spark: SparkSession, options: Options) -> DataFrame:
     """Replace a warehouse's readings from a trimmed meter CSV."""
-    warehouse = Warehouse(spark, options.warehouse_dir, _period(options))
-    return loading.load_meter_csv(warehouse, options.source, strict=options.strict, multiline=options.multiline)
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    return loading.load_meter_csv(warehouse, options.source, strict=options.strict)
 
 
 def _build_warehouse(spark: SparkSession, options: Options) -> DataFrame:
@@ -93,6 +99,12 @@ def _show_table(spark: SparkSession, options: Options) -> DataFrame:
     return Warehouse(spark, options.warehouse_dir).read(options.table)
 
 
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """List the folders of a stored table that its current version no longer uses."""
+    for folder in Warehouse(spark, options.warehouse_dir).table(options.table).superseded_folders():
+        print(folder)
+
+
 def _sync_features(spark: SparkSession, options: Options) -> DataFrame:
     """Replace a relational database's feature table, computed from its model input."""
     database = Database(options.url, dict(setting.split("=", 1) for setting in options.property))
@@ -131,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
 
     forecast = command("forecast", _forecast, "input_dir", "output_dir")
     command("profile", _profile, "source")
+    command("read-csv", _read_csv, "source")
     reformat = command("reformat-dates", _reformat_dates, "source", "destination")
     calendar = command("calendar", _calendar, "load_dir")
 
@@ -146,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build-warehouse", _build_warehouse, "load_dir", "warehouse_dir")
     build.add_argument("--database", help="also declare the tables and the view in this SQL database")
     command("show-table", _show_table, "warehouse_dir", "table")
+    command("superseded", _superseded, "warehouse_dir", "table")
 
     sync = command("sync-features", _sync_features, "url")
     sync.add_argument("--source", default=MODEL_INPUT_VIEW)
@@ -155,12 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "landing_dir", "output_dir")
     ingest.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
 
-    for dated in (forecast, calendar, load, ingest):
+    for dated in (forecast, calendar, ingest):
         dated.add_argument("--first", type=date.fromisoformat, default=STUDY_PERIOD.first, help="first day kept")
         dated.add_argument("--last", type=date.fromisoformat, default=STUDY_PERIOD.last, help="last day kept")
     for rewriting in (reformat, trim):
         rewriting.add_argument("--date-column", default="date")
-    for reading in (trim, load):
-        promise = "no field holds a line break, so several tasks may share a large file"
-        reading.add_argument("--single-line", dest="multiline", action="store_false", help=promise)
     return parser

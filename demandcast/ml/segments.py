@@ -73,9 +73,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 8,
 
 
 def _best_run(points: DataFrame, clusters: int, seeds: range) -> KMeansModel:
-    @inheritable_thread_target(points.sparkSession)
     def run(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, tol=1e-9, predictionCol="label").fit(points)
 
-    with ThreadPoolExecutor(len(seeds)) as pool:
-        return min(pool.map(run, seeds), key=lambda model: model.summary.trainingCost)
+    points.persist()
+    try:
+        with ThreadPoolExecutor(len(seeds)) as pool:
+            runs = [pool.submit(inheritable_thread_target(points.sparkSession)(run), seed) for seed in seeds]
+        return min((finished.result() for finished in runs), key=lambda model: model.summary.trainingCost)
+    finally:
+        points.unpersist()

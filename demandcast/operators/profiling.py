@@ -7,7 +7,7 @@ from demandcast.functions.dates import DAY_PATTERN, TIME_PATTERN
 from demandcast.functions.numbers import NUMBER_PATTERN, strict_cast
 from demandcast.operators.cleaning import column_named
 
-# One bit for each type that a text can be read as, in order of preference.
+# One bit for each type that a text can be read as, narrowest first.
 _INTEGER, _DOUBLE, _DATE, _TIMESTAMP = 1, 2, 4, 8
 _TYPE_NAMES = {_INTEGER: "integer", _DOUBLE: "double", _DATE: "date", _TIMESTAMP: "timestamp"}
 _SPARK_TYPES = {"integer": "bigint", "timestamp": "timestamp_ntz"}

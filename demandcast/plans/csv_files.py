@@ -30,14 +30,13 @@ def trim_csv(
     before: date | None = None,
     destination: str | None = None,
     date_format: str | None = None,
-    multiline: bool = True,
 ) -> None:
     """Keep a CSV's rows strictly between two bounds, with their dates as 'yyyy-MM-dd'.
 
     Without a destination the result takes the place of the source, once it is complete.
     """
     recover_csv(spark, source)
-    rows = read_csv(spark, source, multiline=multiline)
+    rows = read_csv(spark, source)
     write_csv(trim_by_date(rows, date_column, after, before, date_format), destination or source)
 
 

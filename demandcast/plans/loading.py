@@ -45,13 +45,13 @@ def load_readings(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     return warehouse.publish("energy", latest_readings(deliveries, warehouse.period), READING_KEY)
 
 
-def load_meter_csv(warehouse: Warehouse, path: str, *, strict: bool = False, multiline: bool = True) -> DataFrame:
+def load_meter_csv(warehouse: Warehouse, path: str, *, strict: bool = False) -> DataFrame:
     """Replace `energy` from a trimmed meter CSV, keeping the greatest value of each key.
 
     Every input row is either loaded or quarantined. In strict mode, a single row that would
     be quarantined fails the load instead, and nothing changes.
     """
-    rows = read_csv_leniently(warehouse.spark, path, METER_CSV, multiline=multiline)
+    rows = read_csv_leniently(warehouse.spark, path, METER_CSV)
     # The checkpoint fixes the row numbers, and spares a second parse.
     numbered = materialize(
         meter_text.parse_rows(rows, warehouse.period).withColumn("row_id", F.monotonically_increasing_id())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandcast.ml.importance import most_important, permutation_importance
 from demandcast.ml.linear import backtest
+from demandcast.ml.series import score_per_series
 from demandcast.operators.evaluation import chart_rows
 from demandcast.operators.splits import TEST, in_roles, with_roles
 from demandcast.period import Period
@@ -62,6 +63,15 @@ def area_networks_train(spark: SparkSession, data_dir: str, output_dir: str | No
     return forecasts.where(F.col("method") == "network").drop("method")
 
 
+def area_networks_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict every area feature row with the area's own saved network, training those first if need be."""
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    features = materialize(study.area_features)
+    if not warehouse.table("area_models").exists():
+        training.train_each_series(warehouse, "area", with_roles(features, AREA), AREA)
+    return score_per_series(features, warehouse.read("area_models"), AREA)
+
+
 def household_networks_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a network for every household; those with little history get persistence."""
     study, warehouse = workspace(spark, data_dir, output_dir)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.schemas import MALFORMED
 from demandcast.sources.files import Location
 
-# Files with quoted line breaks cannot be split, so each written file stays task-sized.
+# A file that may hold quoted line breaks is read by one task, so written files stay task-sized.
 ROWS_PER_FILE = 5_000_000
+LARGE_FILE_BYTES = 512 * 1024**2
 
 # RFC 4180 quoting, with spaces kept and an empty field meaning null.
 _DIALECT = {
@@ -24,30 +26,23 @@ _DIALECT = {
 _KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, *, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a CSV file or folder; a row that does not fit fails the job.
 
     A schema binds by position, whatever the header says. Without one, columns take the
-    header's names and stay text. Pass `multiline=False` for very large files that have no
-    line breaks inside fields, so that several tasks can share one file.
+    header's names and stay text.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=not _should_split(spark, path))
     return reader.csv(path, schema=schema)
 
 
-def read_csv_leniently(
-    spark: SparkSession, path: str, schema: str, *, multiline: bool = True
-) -> DataFrame:
+def read_csv_leniently(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Like `read_csv`, but rows that do not fit are kept and marked in `MALFORMED`."""
-    reader = spark.read.options(**_DIALECT, **_KEEP_MALFORMED, multiLine=multiline)
+    reader = spark.read.options(**_DIALECT, **_KEEP_MALFORMED, multiLine=not _should_split(spark, path))
     return reader.csv(path, schema=f"{schema}, {MALFORMED} string")
 
 
-def stream_csv(
-    spark: SparkSession, folder: str, schema: str, *, files_per_batch: int = 10_000
-) -> DataFrame:
+def stream_csv(spark: SparkSession, folder: str, schema: str, *, files_per_batch: int = 10_000) -> DataFrame:
     """The rows of `read_csv_leniently`, as a stream of the files that land in a folder."""
     reader = spark.readStream.options(
         **_DIALECT, **_KEEP_MALFORMED, multiLine=True, maxFilesPerTrigger=files_per_batch
@@ -81,3 +76,15 @@ def recover_csv(spark: SparkSession, path: str) -> None:
     if outgoing.exists():
         replaced = target.sibling(f"replaced-{uuid.uuid4().hex}")
         outgoing.move_to(replaced if target.exists() else target)
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and every line is a whole row.
+
+    A line break inside a field leaves its line with an odd number of quotes. That is only
+    looked for, in a parallel scan, if there is a large file.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

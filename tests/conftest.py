@@ -4,8 +4,9 @@ import pytest
 
 from demandcast.plans.study import Study
 from demandcast.plans.warehouse import Warehouse
+from demandcast.schemas import RAW_TABLES
 from demandcast.session import build_session, materialize
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import model_row, write_odd_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, far from UTC, exposes any dependence on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -40,6 +42,14 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in RAW_TABLES:
+        write_table(folder, name, [model_row(1, 1)] if name == "saved_models" else [])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def household_split(spark, small_dir):
     return materialize(Study(spark, small_dir).household_split)

@@ -85,7 +85,8 @@ def _energy(chance: random.Random) -> list[tuple]:
     rows += [("brief", day, 1.0 + day.day % 3, _at(day)) for day in DAYS[20:29]]
     rows += [("valueless", day, None, _at(day)) for day in DAYS[10:14:2]]
     rows += [(name, DAYS[40], 2.5, _at(DAYS[40])) for name in (*AWKWARD_IDS, OVERLONG_ID, "", None)]
-    rows += [("codes", day, value, _at(day)) for day, value in zip(DAYS[50:], (INF, -INF, 1e9, 4294967295.0, -3.0, 0.0))]
+    codes = (INF, -INF, 1e9, 4294967295.0, -3.0, 0.0)
+    rows += [("codes", day, value, _at(day)) for day, value in zip(DAYS[50:56], codes, strict=True)]
     rows += [
         ("H1", DAYS[30], None, _at(DAYS[30], 9)),
         ("H1", DAYS[31], 99.0, None),

@@ -50,6 +50,17 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, rows):
     assert rows_in(spark, path) == Counter(rows)
 
 
+@pytest.mark.parametrize(("field", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
+def test_a_large_file_is_shared_by_tasks_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, field, is_split):
+    monkeypatch.setattr("demandcast.sources.csv.LARGE_FILE_BYTES", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    (tmp_path / "large.csv").write_text("id,note\n" + " a ,\n,\n" * 500 + f'b,"{field}"\n')
+    rows = read_csv(session, str(tmp_path / "large.csv"))
+    assert Counter(rows.collect()) == {(" a ", None): 500, (None, None): 500, ("b", field.replace('""', '"')): 1}
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_trim_compares_moments_and_leaves_the_source_alone(spark, meters, tmp_path):
     before = contents(meters)
     for _ in range(2):
@@ -61,7 +72,7 @@ def test_trim_compares_moments_and_leaves_the_source_alone(spark, meters, tmp_pa
 
 
 def test_trim_takes_a_single_bound_and_a_single_file(spark, meters):
-    trim_csv(spark, str(meters / "export.csv"), "Date", before=date(2012, 1, 1), multiline=False)
+    trim_csv(spark, str(meters / "export.csv"), "Date", before=date(2012, 1, 1))
     assert {row[0] for row in rows_in(spark, meters / "export.csv")} == {"a", "b"}
 
 

@@ -39,7 +39,7 @@ def raw_dir(spark, odd_dir, tmp_path_factory):
     return str(folder)
 
 
-def test_a_stopped_run_resumes_at_its_stage_and_ends_like_an_unbroken_one(spark, odd_dir, raw_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, odd_dir, raw_dir, tmp_path, monkeypatch):
     cli.main(["--save", f"{tmp_path}/summary", "forecast", raw_dir, f"{tmp_path}/unbroken"], spark)
     unbroken = spark.read.parquet(f"{tmp_path}/summary")
     assert_same_rows(unbroken.drop("model_mae", "r2"), run_sql(sql.expand(SUMMARY_SQL), odd_dir))
@@ -73,6 +73,7 @@ def test_the_single_commands_build_a_warehouse(spark, odd_dir, raw_dir, tmp_path
     load, bounds = f"{tmp_path}/load", "--after 2011-12-31 --before 2014-02-28"
     commands = [
         f"profile {raw_dir}/weather",
+        f"read-csv {raw_dir}/weather",
         f"reformat-dates {raw_dir}/weather {load}/weather",
         f"trim {load}/weather {bounds}",
         f"trim {raw_dir}/energy --date-column Date {bounds} --destination {load}/energy",
@@ -80,6 +81,7 @@ def test_the_single_commands_build_a_warehouse(spark, odd_dir, raw_dir, tmp_path
         f"build-warehouse {load} {tmp_path}/warehouse",
         f"load-meters {load}/energy {tmp_path}/warehouse",
         f"--save {tmp_path}/weather show-table {tmp_path}/warehouse weather",
+        f"superseded {tmp_path}/warehouse energy",
         f"ingest {raw_dir}/energy {tmp_path}/ingested",
         f"show-table {tmp_path}/ingested quarantine",
         f"query weekday_vs_weekend {odd_dir}",
@@ -88,7 +90,7 @@ def test_the_single_commands_build_a_warehouse(spark, odd_dir, raw_dir, tmp_path
         cli.main(command.split(), spark)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/weather"), run_sql(sql.statement("weather_load"), odd_dir))
     printed = capsys.readouterr().out
-    assert all(word in printed for word in ("inferred_type", "is_holiday", "bad_number", "Weekend"))
+    assert all(word in printed for word in ("inferred_type", "is_holiday", "energy/rows-", "bad_number", "Weekend"))
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -72,8 +72,8 @@ def test_compact_dates_need_eight_digits_and_a_real_day(evaluate):
 
 
 def test_moments_ignore_the_session_zone_and_are_never_guessed(evaluate):
-    skipped_hour = datetime(2012, 3, 11, 2, 30)
-    sound = {" 2012-03-11 02:30:00 ": skipped_hour, "2012-03-11T02:30:00": skipped_hour, "2012-01-05": datetime(2012, 1, 5)}
+    skipped_hour, midnight = datetime(2012, 3, 11, 2, 30), datetime(2012, 1, 5)
+    sound = {" 2012-03-11 02:30:00 ": skipped_hour, "2012-03-11T02:30:00": skipped_hour, "2012-01-05": midnight}
     faulty = ["2012-02-30", "2012-1-5", "2012", "2012-01-05 24:00:00", "2012-01-05 10:00", "05/01/2012", "2012-01-05\n"]
     assert evaluate(dates.parse_moment, [*sound, *faulty], "string") == [*sound.values()] + [None] * len(faulty)
 

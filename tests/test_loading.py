@@ -67,7 +67,8 @@ def files(spark, tmp_path):
 
 
 def test_every_csv_row_is_loaded_or_quarantined(warehouse, files):
-    loaded = sorted((row.household_id, row.date.day, row.kwhr) for row in loading.load_meter_csv(warehouse, files.energy).collect())
+    rows = loading.load_meter_csv(warehouse, files.energy).collect()
+    loaded = sorted((row.household_id, row.date.day, row.kwhr) for row in rows)
     assert loaded == [("a", 1, 2.5), ("a", 2, -4.0), ("a", 4, 6.0), ("b", 1, None)]
     single_faults = ("outside_calendar", "missing_id", "long_id", "bad_date", "bad_number", "malformed_row")
     assert reasons(warehouse, "energy") == {"repeated_key": 3, **dict.fromkeys(single_faults, 1)}
@@ -87,8 +88,8 @@ def test_a_rebuild_over_a_half_built_warehouse_gives_the_same_tables(spark, tmp_
     warehouse = Warehouse(spark, str(tmp_path / "it's here"), database="rebuilt")
     names = [*WAREHOUSE_TABLES, "features_daily", MODEL_INPUT_VIEW]
 
-    view = loading.build_warehouse(warehouse, files)
-    assert sorted((row.date.day, row.consumption, row.cloud_cover) for row in view.collect()) == [(1, 2.5, 2), (2, -4, 3.5)]
+    view = loading.build_warehouse(warehouse, files).collect()
+    assert sorted((row.date.day, row.consumption, row.cloud_cover) for row in view) == [(1, 2.5, 2), (2, -4, 3.5)]
     assert reasons(warehouse, "energy")["outside_calendar"] == 2
     assert reasons(warehouse, "weather") == {"malformed_row": 1}
     first = {name: spark.table(f"rebuilt.{name}").toArrow() for name in names}

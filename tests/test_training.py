@@ -138,19 +138,27 @@ def test_a_households_network_does_not_depend_on_the_others(household_split):
     assert_same_rows(alone, together, tolerance=0)
 
 
-def test_area_networks_beat_persistence(spark, small_dir):
-    rows = models.area_networks_train(spark, small_dir).toPandas()
+def test_area_networks_beat_persistence_and_score_again_as_saved(spark, small_dir, warehouse):
+    rows = models.area_networks_train(spark, small_dir, warehouse.folder).toPandas()
+    rescored = models.area_networks_score(spark, small_dir, warehouse.folder).toPandas()
+    assert warehouse.table("area_models").version() == 1
+    assert rows[["area_id", "date"]].merge(rescored).y_pred.tolist() == pytest.approx(rows.y_pred.tolist())
     assert rows.model_mae.mean() < rows.baseline_mae.mean()
     for _, area in rows.groupby("area_id"):
         assert area.model_mae.tolist() == pytest.approx([mae(area)] * len(area))
 
 
-def test_shards_hold_every_training_row_once(household_split):
+def test_shards_hold_every_training_row_once_even_if_their_cache_is_lost(household_split):
+    def column_sums(fit, validation):
+        return np.concatenate([fit.sum(axis=0), validation.sum(axis=0)])
+
     rows = household_split.toPandas()
     expected = [rows[rows.role == role][["lag_7", "y_delta"]].sum() for role in (FIT, VALIDATION)]
     with packed_shards(household_split, ["lag_7"], 42, MANY_SHARDS) as shards:
         assert shards.count > MANY_SHARDS.fan_in**2
-        totals = shards.total(lambda fit, validation: np.concatenate([fit.sum(axis=0), validation.sum(axis=0)]))
+        totals = shards.total(column_sums)
+        shards.blocks.unpersist(blocking=True)
+        assert (shards.total(column_sums) == totals).all()
     assert totals == pytest.approx(np.concatenate(expected))
 
 
@@ -186,6 +194,11 @@ def test_pooled_training_agrees_to_the_bit_after_a_stop_and_in_any_layout(househ
     assert len(list(tmp_path.glob("stopped/*/epoch-*"))) == BRIEF.max_epochs
 
 
+def test_pooled_training_copes_with_fewer_rows_than_shards(household_split, tmp_path):
+    few = in_roles(household_split, FIT).limit(1).union(in_roles(household_split, VALIDATION).limit(3))
+    assert np.isfinite(train_pooled(materialize(few), str(tmp_path), BRIEF).model.network.weights).all()
+
+
 def test_pooled_training_starts_afresh_on_other_rows_or_settings(household_split, tmp_path):
     one_epoch = replace(BRIEF, max_epochs=1)
     runs = [
@@ -207,7 +220,8 @@ def test_retraining_adds_a_better_version_and_keeps_the_earlier_ones(spark, smal
 
 def test_retraining_keeps_the_starting_weights_if_no_epoch_beats_them(spark, odd_dir, warehouse, household_split):
     diverging = replace(BRIEF, start_rate=50.0, max_epochs=1)
-    rows = training.retrain_saved_model(warehouse, read_input(spark, odd_dir, "saved_models"), household_split, diverging)
+    saved = read_input(spark, odd_dir, "saved_models")
+    rows = training.retrain_saved_model(warehouse, saved, household_split, diverging)
     assert rows.where("new_pred <> old_pred").isEmpty()
 
 
