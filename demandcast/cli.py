@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast import queries
 from demandcast.operators.profiling import with_inferred_types
-from demandcast.period import STUDY_PERIOD, Period
+from demandcast.period import FIRST_DAY_SETTING, LAST_DAY_SETTING, STUDY_PERIOD, session_period
 from demandcast.plans import csv_files, loading
 from demandcast.plans.database_sync import sync_features
 from demandcast.plans.end_to_end import ForecastRun
@@ -37,7 +37,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("demandcast").setLevel(logging.INFO)
-    result = options.run(spark or build_session(options.master), options)
+    spark = spark or build_session(options.master)
+    for setting, day in ((FIRST_DAY_SETTING, options.first), (LAST_DAY_SETTING, options.last)):
+        if day:
+            spark.conf.set(setting, day.isoformat())
+    result = options.run(spark, options)
     if result is not None and options.save:
         result.write.parquet(options.save)
     elif result is not None:
@@ -52,7 +56,7 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 def _forecast(spark: SparkSession, options: Options) -> DataFrame:
     """Go from raw CSV files to a saved and scored model; resumes after a stop."""
-    return ForecastRun(options.input_dir, options.output_dir, _period(options)).run(spark)
+    return ForecastRun(options.input_dir, options.output_dir).run(spark)
 
 
 def _profile(spark: SparkSession, options: Options) -> DataFrame:
@@ -79,7 +83,7 @@ def _trim(spark: SparkSession, options: Options) -> None:
 def _calendar(spark: SparkSession, options: Options) -> None:
     """Write the calendar and date_definitions CSV files into a load folder."""
     files = loading.LoadFiles.in_folder(options.load_dir)
-    csv_files.write_calendar_csv(spark, _period(options), files.date_definitions, files.calendar)
+    csv_files.write_calendar_csv(spark, session_period(spark), files.date_definitions, files.calendar)
 
 
 def _load_meters(spark: SparkSession, options: Options) -> DataFrame:
@@ -113,14 +117,10 @@ def _sync_features(spark: SparkSession, options: Options) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Append meter CSV files to a typed log as they land in a folder."""
-    job = CsvIngest(spark, options.output_dir, _period(options))
+    job = CsvIngest(spark, options.output_dir)
     job.start(stream_csv(spark, options.landing_dir, METER_CSV), every=options.every).awaitTermination()
 
 
-def _period(options: Options) -> Period:
-    return Period(options.first, options.last)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="demandcast", description="Electricity demand analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
@@ -169,9 +169,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "landing_dir", "output_dir")
     ingest.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
 
-    for dated in (forecast, calendar, ingest):
-        dated.add_argument("--first", type=date.fromisoformat, default=STUDY_PERIOD.first, help="first day kept")
-        dated.add_argument("--last", type=date.fromisoformat, default=STUDY_PERIOD.last, help="last day kept")
+    parser.set_defaults(first=None, last=None)
+    for dated in (query, forecast, calendar, load, ingest):
+        dated.add_argument("--first", type=date.fromisoformat, help=f"first day kept, by default {STUDY_PERIOD.first}")
+        dated.add_argument("--last", type=date.fromisoformat, help=f"last day kept, by default {STUDY_PERIOD.last}")
     for rewriting in (reformat, trim):
         rewriting.add_argument("--date-column", default="date")
     return parser

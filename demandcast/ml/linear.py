@@ -101,7 +101,9 @@ def monthly_moments(features: DataFrame) -> dict[date, Moments]:
 
     rows = features.select(F.trunc("date", "month").alias("month"), *MODEL_INPUTS, residual().alias("y_delta"))
     partials = rows.mapInArrow(lambda batches: _encode(_merge(summarise(batches))), _MOMENTS_SCHEMA)
-    merged = partials.repartition(_MERGE_TASKS).mapInArrow(merge_batches, _MOMENTS_SCHEMA)
+    # Unlike a round-robin shuffle, this sends a retried task's results where the first ones went.
+    routed = partials.withColumn("task", F.spark_partition_id()).repartitionById(_MERGE_TASKS, "task")
+    merged = routed.mapInArrow(merge_batches, _MOMENTS_SCHEMA)
     return _merge(_decode(merged.collect()))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 WARMUP, FIT, VALIDATION, TEST = "warmup", "fit", "validation", "test"
 
-# A random order is ranked in 2**16 independent slices of the hash range.
-_SLICE_BITS = 16
+# A random order is ranked in at most 2**20 slices, which bounds the table of their offsets.
+_MAX_SLICE_BITS = 20
 
 
 def residual() -> Column:
@@ -59,10 +59,13 @@ def with_random_position(frame: DataFrame, key: Sequence[str], seed: int) -> Dat
     """Add `position`, which numbers all rows from 0 in an order fixed by `seed` and their key.
 
     No task sees all rows: each slice of the hash range is ranked on its own and shifted by
-    the size of the slices before it. The frame is read twice, so it should be materialized.
+    the size of the slices before it, so the number of slices does not change the result. The
+    frame is read twice and should be materialized.
     """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_bits = min((8 * partitions).bit_length(), _MAX_SLICE_BITS)
     drawn = frame.withColumn("draw", F.xxhash64(F.lit(seed), *key))
-    drawn = drawn.withColumn("slice", F.shiftrightunsigned("draw", 64 - _SLICE_BITS))
+    drawn = drawn.withColumn("slice", F.shiftrightunsigned("draw", 64 - slice_bits))
     before = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
     offsets = drawn.groupBy("slice").count().select("slice", before.alias("offset"))
     rank = F.row_number().over(Window.partitionBy("slice").orderBy("draw", *key))

@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A century of daily weather or calendar rows is a few megabytes.
 MAX_BROADCAST_DAYS = 36_600
+FIRST_DAY_SETTING, LAST_DAY_SETTING = "spark.demandcast.firstDay", "spark.demandcast.lastDay"
 
 
 @dataclass(frozen=True)
@@ -77,3 +78,12 @@ class Period:
 
 # Few households report before 2012, and on 2014-02-28 meters sent register totals.
 STUDY_PERIOD = Period(date(2012, 1, 1), date(2014, 2, 27))
+
+
+def session_period(spark: SparkSession) -> Period:
+    """The period for jobs that are given none: the study period, unless the session moves its ends."""
+    first, last = (spark.conf.get(setting, None) for setting in (FIRST_DAY_SETTING, LAST_DAY_SETTING))
+    return Period(
+        date.fromisoformat(first) if first else STUDY_PERIOD.first,
+        date.fromisoformat(last) if last else STUDY_PERIOD.last,
+    )

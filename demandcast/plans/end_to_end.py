@@ -14,7 +14,7 @@ from demandcast.ml.schedule import TrainingSettings
 from demandcast.operators import reports
 from demandcast.operators.features import model_features
 from demandcast.operators.splits import FIT, VALIDATION, in_roles, with_roles
-from demandcast.period import STUDY_PERIOD, Period
+from demandcast.period import Period, session_period
 from demandcast.plans.csv_files import reformat_csv_dates, trim_csv_to_period, write_calendar_csv
 from demandcast.plans.loading import LoadFiles, build_warehouse
 from demandcast.plans.training import train_and_evaluate
@@ -35,17 +35,18 @@ class ForecastRun:
 
     input_dir: str
     output_dir: str
-    period: Period = STUDY_PERIOD
+    period: Period | None = None
     settings: TrainingSettings = TrainingSettings()
 
     def run(self, spark: SparkSession) -> DataFrame:
         """Run the stages that are not finished yet, and return a one-row summary.
 
         A stage counts as finished once its marker exists, and it publishes only whole outputs,
-        so one that was stopped halfway is simply run again.
+        so one that was stopped halfway is simply run again. If the input files or the settings
+        have changed since, the run is refused rather than mixed with the earlier one.
         """
-        warehouse = Warehouse(spark, f"{self.output_dir}/warehouse", self.period)
-        identity = repr((self.input_dir, self.period, self.settings))
+        warehouse = Warehouse(spark, f"{self.output_dir}/warehouse", self.period or session_period(spark))
+        identity = repr((self._input_digest(spark), warehouse.period, self.settings))
         for name, stage in self.stages(warehouse).items():
             marker = Location(spark, f"{self.output_dir}/progress/{name}.json")
             if not marker.exists():
@@ -57,7 +58,7 @@ class ForecastRun:
         return _summary(warehouse)
 
     def stages(self, warehouse: Warehouse) -> dict[str, Callable[[], object]]:
-        spark, period = warehouse.spark, self.period
+        spark, period = warehouse.spark, warehouse.period
         files = LoadFiles.in_folder(f"{self.output_dir}/csv")
         reformatted = f"{self.output_dir}/csv/weather_reformatted"
         return {
@@ -71,6 +72,11 @@ class ForecastRun:
             "training": lambda: train_and_evaluate(warehouse, self.settings),
         }
 
+    def _input_digest(self, spark: SparkSession) -> int:
+        """A hash of the input files' names, sizes and times; their contents are not read."""
+        files = spark.read.format("binaryFile").load([f"{self.input_dir}/{name}" for name in ("energy", "weather")])
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
 
 def publish_reports(warehouse: Warehouse) -> None:
     """Store the monthly, extremes and weekday reports of a built warehouse."""

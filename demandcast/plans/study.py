@@ -1,6 +1,5 @@
 """How the main tables derive from a folder of raw inputs."""
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +9,19 @@ from demandcast.operators import features, reports, weather
 from demandcast.operators.calendar import build_calendar
 from demandcast.operators.readings import latest_readings, with_area
 from demandcast.operators.splits import with_roles
-from demandcast.period import STUDY_PERIOD, Period
+from demandcast.period import Period, session_period
 from demandcast.plans.warehouse import Warehouse
 from demandcast.schemas import AREA, HOUSEHOLD
 from demandcast.sources.inputs import read_input
 
 
-@dataclass(frozen=True)
 class Study:
     """Lazy frames over the raw tables. Nothing is stored, so Spark optimizes each use as a whole."""
 
-    spark: SparkSession
-    data_dir: str
-    period: Period = STUDY_PERIOD
+    def __init__(self, spark: SparkSession, data_dir: str, period: Period | None = None):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.period = period or session_period(spark)
 
     def raw(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from demandcast.operators.features import model_input, warehouse_features
 from demandcast.operators.integrity import table_rules
-from demandcast.period import STUDY_PERIOD, Period
+from demandcast.period import Period, session_period
 from demandcast.schemas import WAREHOUSE_TABLES
 from demandcast.session import work_folder
 from demandcast.sources.catalog import Catalog
@@ -29,7 +29,7 @@ class Warehouse:
     """Tables in `folder`, or in a new folder below the session's shared one.
 
     Tables may hold the days of `period`: by default those of the stored calendar, or of the
-    study period while there is none. With a `database`, every published table and the view
+    session's period while there is none. With a `database`, every published table and the view
     also get a name in the SQL catalog.
     """
 
@@ -43,7 +43,7 @@ class Warehouse:
         self.spark = spark
         self.folder = work_folder(spark, folder)
         has_calendar = bool(self.table("calendar").folders())
-        self.period = period or (Period.of(self.read("calendar")) if has_calendar else STUDY_PERIOD)
+        self.period = period or (Period.of(self.read("calendar")) if has_calendar else session_period(spark))
         self._catalog = Catalog(spark, database, self.folder) if database else None
 
     def table(self, name: str) -> Table:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from demandcast.ml.linear import backtest
 from demandcast.ml.series import score_per_series
 from demandcast.operators.evaluation import chart_rows
 from demandcast.operators.splits import TEST, in_roles, with_roles
-from demandcast.period import Period
 from demandcast.plans import training
 from demandcast.plans.study import Study, workspace
 from demandcast.plans.warehouse import Warehouse
@@ -20,7 +17,7 @@ from demandcast.queries import feature_tables
 from demandcast.schemas import AREA, DAY, HOUSEHOLD, READING_KEY
 from demandcast.session import materialize
 
-BACKTEST_PERIOD = Period(date(2013, 3, 1), date(2014, 2, 28))
+BACKTEST_MONTHS = 12
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,5 +97,6 @@ def pooled_linear_model(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the linear model before each of the last twelve months, and score it on that month."""
-    months = [month.first for month in BACKTEST_PERIOD.months().values()]
-    return backtest(materialize(Study(spark, data_dir).household_features), months)
+    study = Study(spark, data_dir)
+    months = [month.first.replace(day=1) for month in study.period.months().values()]
+    return backtest(materialize(study.household_features), months[-BACKTEST_MONTHS:])

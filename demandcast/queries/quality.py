@@ -7,7 +7,7 @@ from demandcast.functions.dates import parse_compact_date
 from demandcast.operators import audits, estimates, gaps, integrity
 from demandcast.operators.calendar import build_calendar, date_spine
 from demandcast.operators.features import feature_fates
-from demandcast.period import STUDY_PERIOD
+from demandcast.period import session_period
 from demandcast.plans.study import Study
 from demandcast.schemas import DAY, READING_KEY
 from demandcast.sources.inputs import read_input
@@ -22,7 +22,8 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw meter and weather rows whose date is not in the calendar."""
-    calendar = STUDY_PERIOD.lookup(date_spine(spark, STUDY_PERIOD))
+    period = session_period(spark)
+    calendar = period.lookup(date_spine(spark, period))
     energy = read_input(spark, data_dir, "energy")
     weather = read_input(spark, data_dir, "weather").withColumn("day", parse_compact_date(F.col("date")))
     return _by_table(integrity.outside_calendar(energy, calendar), integrity.outside_calendar(weather, calendar, "day"))
@@ -38,18 +39,18 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many households reported on each date, to choose the period worth keeping."""
-    return audits.daily_coverage(read_input(spark, data_dir, "energy"), STUDY_PERIOD)
+    return audits.daily_coverage(read_input(spark, data_dir, "energy"), session_period(spark))
 
 
 def covered_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar for the longest run of days whose readings are numerous and plausible."""
     period = audits.well_covered_period(daily_coverage(spark, data_dir))
-    return build_calendar(spark, period) if period else build_calendar(spark, STUDY_PERIOD).limit(0)
+    return build_calendar(spark, period) if period else build_calendar(spark, session_period(spark)).limit(0)
 
 
 def energy_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivery: loaded, superseded by another version, or rejected and why."""
-    return audits.load_outcomes(read_input(spark, data_dir, "energy"), STUDY_PERIOD)
+    return audits.load_outcomes(read_input(spark, data_dir, "energy"), session_period(spark))
 
 
 def household_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def household_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_average_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far late and replaced readings moved each day's mean after it was first known."""
-    return audits.mean_revisions(read_input(spark, data_dir, "energy"), STUDY_PERIOD)
+    return audits.mean_revisions(read_input(spark, data_dir, "energy"), session_period(spark))
 
 
 def household_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def feature_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many households reported in each week, each month and the whole period."""
-    return estimates.active_households(read_input(spark, data_dir, "energy"), STUDY_PERIOD)
+    return estimates.active_households(read_input(spark, data_dir, "energy"), session_period(spark))
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:

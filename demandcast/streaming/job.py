@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.errors import ResumeError
 from demandcast.functions.dates import on_days
-from demandcast.period import STUDY_PERIOD, Period
+from demandcast.period import Period, session_period
 from demandcast.session import work_folder
 from demandcast.sources.tables import Layout, Table, by_month
 
@@ -38,10 +38,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, period: Period = STUDY_PERIOD):
+    def __init__(self, spark: SparkSession, folder: str | None = None, period: Period | None = None):
         self.spark = spark
         self.folder = work_folder(spark, folder)
-        self.period = period
+        self.period = period or session_period(spark)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming plan itself."""

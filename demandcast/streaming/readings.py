@@ -13,7 +13,7 @@ from demandcast.operators import meter_text
 from demandcast.operators.audits import arrival_counts
 from demandcast.operators.readings import accepted_deliveries, newest_versions, rejected_deliveries, with_area
 from demandcast.operators.reports import daily_means
-from demandcast.period import STUDY_PERIOD, Period
+from demandcast.period import Period
 from demandcast.schemas import CITY_MEAN
 from demandcast.streaming.job import Batch, Ledger, StreamJob
 
@@ -78,7 +78,7 @@ class AreaWeeks(StreamJob):
     span_days = 7
 
     def __init__(
-        self, spark: SparkSession, households: DataFrame, folder: str | None = None, period: Period = STUDY_PERIOD
+        self, spark: SparkSession, households: DataFrame, folder: str | None = None, period: Period | None = None
     ):
         super().__init__(spark, folder, period)
         self.households = households

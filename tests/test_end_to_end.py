@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -67,6 +68,9 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, odd_dir, raw
     assert published == []
     with pytest.raises(ResumeError):
         replace(job, period=Period(date(2012, 2, 1), date(2012, 4, 1))).run(spark)
+    Path(raw_dir, "energy", "late.csv").write_text("household_id,Date,kwhr\n")
+    with pytest.raises(ResumeError):
+        job.run(spark)
 
 
 def test_the_single_commands_build_a_warehouse(spark, odd_dir, raw_dir, tmp_path, capsys):
@@ -93,6 +97,13 @@ def test_the_single_commands_build_a_warehouse(spark, odd_dir, raw_dir, tmp_path
     assert all(word in printed for word in ("inferred_type", "is_holiday", "energy/rows-", "bad_number", "Weekend"))
 
 
+@pytest.mark.parametrize("name", ["daily_model_input", "daily_average", "stream_daily_average"])
+def test_queries_follow_the_chosen_period(spark, odd_dir, tmp_path, name):
+    command = f"--save {tmp_path}/days query {name} {odd_dir} --first 2011-12-30 --last 2012-01-02"
+    cli.main(command.split(), spark.newSession())
+    assert sorted(row.date.day for row in spark.read.parquet(f"{tmp_path}/days").collect()) == [1, 2, 30, 31]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

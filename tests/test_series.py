@@ -110,7 +110,9 @@ def test_roles_at_the_size_thresholds(spark):
 
 def test_random_positions_are_a_repeatable_permutation(spark):
     def positions(partitions, seed):
-        frame = with_random_position(spark.range(100_000, numPartitions=partitions), ["id"], seed)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        frame = with_random_position(session.range(100_000, numPartitions=partitions), ["id"], seed)
         return frame.toPandas().set_index("id").position.sort_index()
 
     first = positions(1, seed=1)
