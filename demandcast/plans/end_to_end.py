@@ -29,8 +29,8 @@ log = logging.getLogger(__name__)
 class ForecastRun:
     """The whole chain for one period.
 
-    `input_dir` holds the CSV files or folders `energy` (date column `Date`) and `weather`
-    (yyyyMMdd dates). `output_dir` receives `csv/`, `warehouse/` and `progress/`.
+    `input_dir` holds `energy` (date column `Date`) and `weather` (yyyyMMdd dates), each a folder
+    or a `.csv` file. `output_dir` receives `csv/`, `warehouse/` and `progress/`.
     """
 
     input_dir: str
@@ -59,12 +59,13 @@ class ForecastRun:
 
     def stages(self, warehouse: Warehouse) -> dict[str, Callable[[], object]]:
         spark, period = warehouse.spark, warehouse.period
+        energy, weather = self._inputs(spark)
         files = LoadFiles.in_folder(f"{self.output_dir}/csv")
         reformatted = f"{self.output_dir}/csv/weather_reformatted"
         return {
-            "reformat_weather": lambda: reformat_csv_dates(spark, f"{self.input_dir}/weather", reformatted),
+            "reformat_weather": lambda: reformat_csv_dates(spark, weather, reformatted),
             "calendar": lambda: write_calendar_csv(spark, period, files.date_definitions, files.calendar),
-            "trim_energy": lambda: trim_csv_to_period(spark, f"{self.input_dir}/energy", files.energy, "Date", period),
+            "trim_energy": lambda: trim_csv_to_period(spark, energy, files.energy, "Date", period),
             "trim_weather": lambda: trim_csv_to_period(spark, reformatted, files.weather, "date", period),
             "warehouse": lambda: build_warehouse(warehouse, files),
             "reports": lambda: publish_reports(warehouse),
@@ -72,9 +73,13 @@ class ForecastRun:
             "training": lambda: train_and_evaluate(warehouse, self.settings),
         }
 
+    def _inputs(self, spark: SparkSession) -> list[str]:
+        folders = (Location(spark, f"{self.input_dir}/{name}") for name in ("energy", "weather"))
+        return [folder.path if folder.exists() else f"{folder.path}.csv" for folder in folders]
+
     def _input_digest(self, spark: SparkSession) -> int:
         """A hash of the input files' names, sizes and times; their contents are not read."""
-        files = spark.read.format("binaryFile").load([f"{self.input_dir}/{name}" for name in ("energy", "weather")])
+        files = spark.read.format("binaryFile").load(self._inputs(spark))
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 

@@ -72,8 +72,7 @@ def area_networks_score(spark: SparkSession, data_dir: str, output_dir: str | No
 def household_networks_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a network for every household; those with little history get persistence."""
     study, warehouse = workspace(spark, data_dir, output_dir)
-    split = study.household_split
-    forecasts = training.train_each_series(warehouse, "household", split, HOUSEHOLD)
+    forecasts = training.train_each_series(warehouse, "household", study.household_split, HOUSEHOLD)
     return forecasts.select(*READING_KEY, "method", "consumption", "y_next", "y_pred")
 
 

@@ -84,7 +84,7 @@ class Table:
         return bisect_left(range(1, limit), True, lo=limit // 2, key=lambda n: not self._commit_file(n).exists())
 
     def notes(self) -> dict[str, Any]:
-        """What writers recorded along with their commits, such as their progress."""
+        """What writers recorded along with their commits, such as their progress, since the last replace."""
         return self._head()["notes"]
 
     def folders(self) -> dict[str, list[str]]:
@@ -118,11 +118,11 @@ class Table:
 
     def recreate(self, schema: StructType) -> None:
         """Make this an empty table of the given columns, whatever it was before."""
-        self.commit(Staged(schema, {}), replacing=self.folders())
+        self.commit(Staged(schema, {}), replacing=self.folders(), notes={})
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         """Replace all rows and columns, and return the table as read back."""
-        self.commit(self.stage(rows, check), replacing=self.folders())
+        self.commit(self.stage(rows, check), replacing=self.folders(), notes={})
         return self.read()
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
@@ -168,10 +168,8 @@ class Table:
                 check(self._scan(rows.schema, folders.values()))
         return Staged(rows.schema, folders)
 
-    def commit(
-        self, staged: Staged, replacing: Collection[str] = (), notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """In one step, drop the partitions in `replacing` and add the staged files."""
+    def commit(self, staged: Staged, replacing: Collection[str] = (), notes: Mapping[str, Any] | None = None) -> None:
+        """In one step, drop the partitions in `replacing`, add the staged files and set any new notes."""
         head = self._head()
         folders = {name: kept for name, kept in head["folders"].items() if name not in replacing}
         layout = self.layout.partition_sql if self.layout else None
@@ -186,7 +184,7 @@ class Table:
                 "schema": staged.schema.jsonValue(),
                 "layout": layout,
                 "folders": folders,
-                "notes": {**head["notes"], **(notes or {})},
+                "notes": head["notes"] if notes is None else notes,
             }
         )
 

@@ -36,7 +36,7 @@ FROM (${roles_of_features})
 def raw_dir(spark, odd_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("raw")
     write_csv(read_input(spark, odd_dir, "energy_text").withColumnRenamed("date", "Date"), f"{folder}/energy")
-    write_csv(read_input(spark, odd_dir, "weather"), f"{folder}/weather")
+    write_csv(read_input(spark, odd_dir, "weather"), f"{folder}/weather.csv")
     return str(folder)
 
 
@@ -76,9 +76,9 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, odd_dir, raw
 def test_the_single_commands_build_a_warehouse(spark, odd_dir, raw_dir, tmp_path, capsys):
     load, bounds = f"{tmp_path}/load", "--after 2011-12-31 --before 2014-02-28"
     commands = [
-        f"profile {raw_dir}/weather",
-        f"read-csv {raw_dir}/weather",
-        f"reformat-dates {raw_dir}/weather {load}/weather",
+        f"profile {raw_dir}/weather.csv",
+        f"read-csv {raw_dir}/weather.csv",
+        f"reformat-dates {raw_dir}/weather.csv {load}/weather",
         f"trim {load}/weather {bounds}",
         f"trim {raw_dir}/energy --date-column Date {bounds} --destination {load}/energy",
         f"calendar {load}",

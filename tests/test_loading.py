@@ -144,6 +144,10 @@ def test_backfill_resumes_without_showing_or_rewriting_anything_twice(spark, war
     assert loading.backfill_readings(warehouse, study.raw("energy")) == runs
     assert (table.version(), table.superseded_folders()) == state
 
+    warehouse.recreate()
+    assert set(loading.backfill_readings(warehouse, study.raw("energy")).values()) == {1}
+    assert_same_rows(table.read(), study.readings)
+
 
 @pytest.mark.parametrize(
     "query", [loads.energy_merge_corrections, loads.household_features_refresh, loads.calendar_cascade_delete]

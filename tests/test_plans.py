@@ -70,6 +70,12 @@ def test_the_chart_report_scores_only_the_rows_it_shows(spark, small_dir, plan_o
     assert not re.search(GATHERING, plan)
 
 
+def test_area_demand_joins_a_large_register_without_moving_the_features(spark, small_dir, plan_of):
+    plan = plan_of(queries.available()["area_demand_forecast"](spark, small_dir))
+    register, *features = household_shuffles(plan)
+    assert (register, features) == (BY_HOUSEHOLD, [READINGS, BY_HOUSEHOLD])
+
+
 def test_the_city_window_sees_only_daily_means(spark, small_dir, plan_of):
     plan = plan_of(Study(spark, small_dir).city_split)
     assert plan.count("SinglePartition") == 1
