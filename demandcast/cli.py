@@ -14,6 +14,7 @@ from demandcast.period import FIRST_DAY_SETTING, LAST_DAY_SETTING, STUDY_PERIOD,
 from demandcast.plans import csv_files, loading
 from demandcast.plans.database_sync import sync_features
 from demandcast.plans.end_to_end import ForecastRun
+from demandcast.plans.study import WAREHOUSE_SETTING
 from demandcast.plans.warehouse import MODEL_INPUT_VIEW, Warehouse
 from demandcast.schemas import METER_CSV
 from demandcast.session import build_session
@@ -50,6 +51,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one of the ready-made queries on a folder of raw Parquet tables."""
+    if options.from_warehouse:
+        spark.conf.set(WAREHOUSE_SETTING, options.from_warehouse)
     extra = {"output_dir": options.output_dir} if options.output_dir else {}
     return queries.available()[options.name](spark, options.data_dir, **extra)
 
@@ -140,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries.available(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output-dir", help="where the query keeps its tables, models and progress")
+    query.add_argument("--from-warehouse", metavar="DIR", help="reuse the tables already loaded there")
 
     forecast = command("forecast", _forecast, "input_dir", "output_dir")
     command("profile", _profile, "source")

@@ -1,8 +1,10 @@
 """How the main tables derive from a folder of raw inputs."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.ml.forecaster import Forecaster, newest_model
 from demandcast.operators import features, reports, weather
@@ -11,17 +13,25 @@ from demandcast.operators.readings import latest_readings, with_area
 from demandcast.operators.splits import with_roles
 from demandcast.period import Period, session_period
 from demandcast.plans.warehouse import Warehouse
-from demandcast.schemas import AREA, HOUSEHOLD
+from demandcast.schemas import AREA, HOUSEHOLD, READING_KEY
 from demandcast.sources.inputs import read_input
 
+WAREHOUSE_SETTING = "spark.demandcast.warehouse"
+
 
 class Study:
-    """Lazy frames over the raw tables. Nothing is stored, so Spark optimizes each use as a whole."""
+    """Lazy frames over the raw tables, which Spark optimizes as a whole for each use.
+
+    If the session names a warehouse in `WAREHOUSE_SETTING`, the readings, weather, daily means
+    and household features stored there are read in place of deriving them again.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, period: Period | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.period = period or session_period(spark)
+        folder = spark.conf.get(WAREHOUSE_SETTING, None)
+        self._source = Warehouse(spark, folder) if folder else None
+        self.period = period or (self._source.period if self._source else session_period(spark))
 
     def raw(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
@@ -34,15 +44,17 @@ class Study:
     @cached_property
     def weather(self) -> DataFrame:
         """The city's weather, ready to be joined to a table of any size."""
-        return self.period.lookup(weather.city_weather(self.raw("weather"), self.period).accepted)
+        days = self._stored_or("weather", lambda: weather.city_weather(self.raw("weather"), self.period).accepted)
+        return self.period.lookup(days)
 
     @cached_property
     def readings(self) -> DataFrame:
-        return latest_readings(self.raw("energy"), self.period)
+        rows = self._stored_or("energy", lambda: latest_readings(self.raw("energy"), self.period))
+        return rows.select(*READING_KEY, "kwhr")
 
     @cached_property
     def city_series(self) -> DataFrame:
-        return reports.city_average(self.readings)
+        return self._stored_or("avg_consumption", lambda: reports.city_average(self.readings))
 
     @cached_property
     def city_input(self) -> DataFrame:
@@ -75,7 +87,7 @@ class Study:
 
     @cached_property
     def household_features(self) -> DataFrame:
-        return features.household_features(self.readings, self.weather)
+        return self._stored_or("household_features", lambda: features.household_features(self.readings, self.weather))
 
     @cached_property
     def household_split(self) -> DataFrame:
@@ -86,8 +98,15 @@ class Study:
         """The newest of the models handed over for scoring."""
         return newest_model(self.raw("saved_models"))
 
+    def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        if self._source and self._source.table(name).exists():
+            return self._source.read(name).where(self.period.contains(F.col("date")))
+        return derive()
+
 
 def workspace(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Study, Warehouse]:
-    """A warehouse to write to, and the raw inputs limited to the days that it accepts."""
+    """A warehouse to write to, and the inputs for it; its calendar, if any, sets the period of both."""
     warehouse = Warehouse(spark, output_dir)
-    return Study(spark, data_dir, warehouse.period), warehouse
+    study = Study(spark, data_dir, warehouse.calendar_period())
+    warehouse.period = study.period
+    return study, warehouse

@@ -42,8 +42,7 @@ class Warehouse:
     ):
         self.spark = spark
         self.folder = work_folder(spark, folder)
-        has_calendar = bool(self.table("calendar").folders())
-        self.period = period or (Period.of(self.read("calendar")) if has_calendar else session_period(spark))
+        self.period = period or self.calendar_period() or session_period(spark)
         self._catalog = Catalog(spark, database, self.folder) if database else None
 
     def table(self, name: str) -> Table:
@@ -52,6 +51,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def calendar_period(self) -> Period | None:
+        """The days of the stored calendar, if it has been loaded."""
+        return Period.of(self.read("calendar")) if self.table("calendar").folders() else None
+
     def publish(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as read back.
 

@@ -153,20 +153,7 @@ class Table:
 
     def stage(self, rows: DataFrame, check: Check | None = None) -> Staged:
         """Write rows out of the readers' sight, and run `check` on what was written."""
-        with (self._root / "rows").staging() as target:
-            name = target.path.rpartition("/")[2]
-            if self.layout:
-                # The rebalance hint splits a partition that is too large for one task.
-                spread = rows.withColumn(PARTITION_COLUMN, self.layout.label()).hint("rebalance", PARTITION_COLUMN)
-                ordered = spread.sortWithinPartitions(PARTITION_COLUMN, *self.layout.order)
-                ordered.write.partitionBy(PARTITION_COLUMN).parquet(target.path)
-                folders = {entry.partition("=")[2]: f"{name}/{entry}" for entry in target.names()}
-            else:
-                rows.write.parquet(target.path)
-                folders = {_WHOLE: name}
-            if check:
-                check(self._scan(rows.schema, folders.values()))
-        return Staged(rows.schema, folders)
+        return self._write(self._grouped(rows), check)
 
     def commit(self, staged: Staged, replacing: Collection[str] = (), notes: Mapping[str, Any] | None = None) -> None:
         """In one step, drop the partitions in `replacing`, add the staged files and set any new notes."""
@@ -191,10 +178,36 @@ class Table:
     def _rewrite(self, keys: DataFrame, rows: DataFrame | None) -> None:
         touched = self.layout.partitions_of(keys) if self.layout else [_WHOLE]
         stored = self.read(touched)
-        content = stored.join(broadcast_if_few(keys), keys.columns, "left_anti").select(stored.columns)
+        lookup = broadcast_if_few(keys)
+        content = stored.join(lookup, keys.columns, "left_anti").select(stored.columns)
+        # A broadcast join leaves the kept rows grouped as they were read, so they need no shuffle.
+        if lookup is keys:
+            content = self._grouped(content)
         if rows is not None:
-            content = content.unionByName(rows, allowMissingColumns=True)
-        self.commit(self.stage(content), replacing=touched)
+            content = content.unionByName(self._grouped(rows), allowMissingColumns=True)
+        self.commit(self._write(content), replacing=touched)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together; Spark splits one that is too large for a task."""
+        if not self.layout:
+            return rows
+        labelled = rows.withColumn(PARTITION_COLUMN, self.layout.label())
+        return labelled.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
+
+    def _write(self, rows: DataFrame, check: Check | None = None) -> Staged:
+        with (self._root / "rows").staging() as target:
+            name = target.path.rpartition("/")[2]
+            if self.layout:
+                labelled = rows.withColumn(PARTITION_COLUMN, self.layout.label())
+                ordered = labelled.sortWithinPartitions(PARTITION_COLUMN, *self.layout.order)
+                ordered.write.partitionBy(PARTITION_COLUMN).parquet(target.path)
+                folders = {entry.partition("=")[2]: f"{name}/{entry}" for entry in target.names()}
+            else:
+                rows.write.parquet(target.path)
+                folders = {_WHOLE: name}
+            if check:
+                check(self._scan(rows.schema, folders.values()))
+        return Staged(rows.schema, folders)
 
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         paths = [f"{self._root.path}/{folder}" for folder in folders]

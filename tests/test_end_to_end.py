@@ -104,6 +104,15 @@ def test_queries_follow_the_chosen_period(spark, odd_dir, tmp_path, name):
     assert sorted(row.date.day for row in spark.read.parquet(f"{tmp_path}/days").collect()) == [1, 2, 30, 31]
 
 
+def test_queries_on_a_loaded_warehouse_need_no_raw_tables(spark, odd_dir, tmp_path):
+    session, stored = spark.newSession(), f"--from-warehouse {tmp_path}/warehouse"
+    for name in ("energy_load", "weather_load", "daily_average", "household_features"):
+        cli.main(f"query {name} {odd_dir} {stored} --output-dir {tmp_path}/warehouse".split(), session)
+    for name in ("monthly_summary", "household_extremes", "household_persistence_scores"):
+        cli.main(f"--save {tmp_path}/{name} query {name} {tmp_path}/nothing {stored}".split(), session)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(sql.statement(name), odd_dir))
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
