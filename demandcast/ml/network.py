@@ -10,6 +10,8 @@ import numpy as np
 
 # Adam's decay rates and the constant that keeps its divisor from zero (Kingma and Ba, 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
+# Gradient steps need no more precision than this. Validation and scoring use doubles.
+TRAINING_FLOAT = np.float32
 
 
 @dataclass(frozen=True)
@@ -68,12 +70,15 @@ class Learner:
         return np.concatenate([self.network.weights, self.momentum, self.variance, [self.steps, self.loss, self.mae]])
 
     def after_epoch(self, inputs: np.ndarray, targets: np.ndarray, batch_size: int, rate: float) -> Learner:
-        """The state after one pass over the rows in their order, descending the squared error."""
-        network = Network(self.network.sizes, self.network.weights.copy())
+        """The state after one pass over the rows in their order, descending the squared error.
+
+        The pass runs in the precision of `inputs`.
+        """
+        network = Network(self.network.sizes, self.network.weights.astype(inputs.dtype))
         slopes = Network(self.network.sizes, np.empty_like(network.weights))
         weights, gradient = network.weights, slopes.weights
         layers, slope_layers = network.layers(), slopes.layers()
-        momentum, variance, steps = self.momentum.copy(), self.variance.copy(), self.steps
+        momentum, variance, steps = self.momentum.astype(inputs.dtype), self.variance.astype(inputs.dtype), self.steps
         errors = np.empty(len(targets))
 
         for start in range(0, len(targets), batch_size):
@@ -85,7 +90,7 @@ class Learner:
             step_size = rate * math.sqrt(1 - _BETA_2**steps) / (1 - _BETA_1**steps)
             weights -= step_size * momentum / (np.sqrt(variance) + _EPSILON)
 
-        return Learner(network, momentum, variance, steps, *mean_errors(errors))
+        return Learner(Network(network.sizes, weights.astype(float)), momentum, variance, steps, *mean_errors(errors))
 
 
 def backpropagate(layers: list, inputs: np.ndarray, targets: np.ndarray, slopes: list) -> np.ndarray:
@@ -94,10 +99,11 @@ def backpropagate(layers: list, inputs: np.ndarray, targets: np.ndarray, slopes:
     errors = activations.pop()[:, 0] - targets
     signal = errors[:, None] * (2 / len(targets))
     for depth in reversed(range(len(layers))):
-        np.matmul(activations[depth].T, signal, out=slopes[depth][0])
+        np.dot(activations[depth].T, signal, out=slopes[depth][0])
         signal.sum(axis=0, out=slopes[depth][1])
         if depth:
-            signal = (signal @ layers[depth][0].T) * (activations[depth] > 0)
+            signal = np.dot(signal, layers[depth][0].T)
+            signal *= activations[depth] > 0
     return errors
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from demandcast.errors import ModelError
 from demandcast.ml.forecaster import newest_model
 from demandcast.ml.pooled import POOLED_SETTINGS, train_pooled
+from demandcast.ml.scaling import Scaler
 from demandcast.ml.schedule import Schedule
 from demandcast.ml.series import held_out_forecasts, score_per_series, train_per_series
-from demandcast.ml.shards import Sharding, packed_shards
+from demandcast.ml.shards import Sharding, Shards
 from demandcast.operators.features import MODEL_INPUTS
 from demandcast.operators.splits import FIT, TEST, VALIDATION, in_roles
 from demandcast.plans import training
@@ -154,12 +155,14 @@ def test_shards_hold_every_training_row_once_even_if_their_cache_is_lost(househo
 
     rows = household_split.toPandas()
     expected = [rows[rows.role == role][["lag_7", "y_delta"]].sum() for role in (FIT, VALIDATION)]
-    with packed_shards(household_split, ["lag_7"], 42, MANY_SHARDS) as shards:
-        assert shards.count > MANY_SHARDS.fan_in**2
+    packed = Shards.pack(household_split, ["lag_7"], 42, MANY_SHARDS)
+    assert packed.count > MANY_SHARDS.fan_in**2
+    assert packed.total(column_sums) == pytest.approx(np.concatenate(expected))
+    with packed.standardised(Scaler(("lag_7",), np.zeros(1), np.full(1, 4.0))) as shards:
         totals = shards.total(column_sums)
         shards.blocks.unpersist(blocking=True)
         assert (shards.total(column_sums) == totals).all()
-    assert totals == pytest.approx(np.concatenate(expected))
+    assert totals * [4, 1, 4, 1] == pytest.approx(np.concatenate(expected), rel=1e-4)
 
 
 def test_the_pooled_network_clearly_beats_persistence(warehouse, household_split):
