@@ -1,16 +1,15 @@
 """Segments of households whose weeks have a similar shape."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import exact_sum
-from demandcast.session import materialize, small_frame
+from demandcast.session import materialize, side_by_side, small_frame
 
 WEEKDAYS = range(7)
 CENTRES_SCHEMA = "cluster int, n_households bigint, centre array<double>"
@@ -78,8 +77,7 @@ def _best_run(points: DataFrame, clusters: int, seeds: range) -> KMeansModel:
 
     points.persist()
     try:
-        with ThreadPoolExecutor(len(seeds)) as pool:
-            runs = [pool.submit(inheritable_thread_target(points.sparkSession)(run), seed) for seed in seeds]
-        return min((finished.result() for finished in runs), key=lambda model: model.summary.trainingCost)
+        runs = side_by_side(points.sparkSession, *(partial(run, seed) for seed in seeds))
+        return min(runs, key=lambda model: model.summary.trainingCost)
     finally:
         points.unpersist()

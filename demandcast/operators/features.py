@@ -102,7 +102,9 @@ def household_features(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """
     history = with_row_history(household_series(readings, weather), HOUSEHOLD)
     days = _with_seasonal_terms(with_date_parts(weather)).dropna()
-    return history.dropna().join(days, "date").select(*HOUSEHOLD, *FEATURE_COLUMNS)
+    # Where the lags exist, so do the rolling statistics; not testing those lets Spark skip unused ones.
+    complete = history.dropna(subset=["consumption", "y_next", *(f"lag_{n}" for n in LAGS)])
+    return complete.join(days, "date").select(*HOUSEHOLD, *FEATURE_COLUMNS)
 
 
 def latest_inputs(readings: DataFrame, weather: DataFrame) -> DataFrame:

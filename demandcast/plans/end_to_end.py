@@ -86,9 +86,11 @@ class ForecastRun:
 def publish_reports(warehouse: Warehouse) -> None:
     """Store the monthly, extremes and weekday reports of a built warehouse."""
     daily, weather, calendar = map(warehouse.read, ("avg_consumption", "weather", "date_definitions"))
-    warehouse.publish("monthly_summary", reports.city_months(daily, weather))
-    warehouse.publish("consumption_extremes", reports.city_extremes(daily, weather, calendar))
-    warehouse.publish("weekday_vs_weekend", reports.city_day_types(daily))
+    warehouse.publish_all(
+        monthly_summary=reports.city_months(daily, weather),
+        consumption_extremes=reports.city_extremes(daily, weather, calendar),
+        weekday_vs_weekend=reports.city_day_types(daily),
+    )
 
 
 def _summary(warehouse: Warehouse) -> DataFrame:

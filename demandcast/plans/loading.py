@@ -6,7 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.errors import IntegrityError
@@ -19,7 +19,7 @@ from demandcast.operators.reports import city_average
 from demandcast.period import Period
 from demandcast.plans.warehouse import Warehouse
 from demandcast.schemas import AREA, DAY, METER_CSV, READING_KEY, WAREHOUSE_TABLES, WEATHER_CSV
-from demandcast.session import materialize
+from demandcast.session import materialize, side_by_side
 from demandcast.sources.csv import read_csv, read_csv_leniently
 
 _PROGRESS = "loaded_in_run"
@@ -64,14 +64,20 @@ def load_meter_csv(warehouse: Warehouse, path: str, *, strict: bool = False) ->
     return warehouse.publish("energy", chosen.drop("row_id"), READING_KEY)
 
 
-def load_weather(warehouse: Warehouse, raw: DataFrame, *, iso_dates: bool = False) -> DataFrame:
-    """Replace `weather` from raw rows whose dates are yyyyMMdd numbers, or ISO text."""
-    day = parse_moment(F.col("date")).cast("date") if iso_dates else None
+def load_weather(warehouse: Warehouse, raw: DataFrame, day: Column | None = None) -> DataFrame:
+    """Replace `weather` from raw rows, whose dates are yyyyMMdd unless `day` parses them otherwise."""
     screened = weather.city_weather(raw, warehouse.period, day)
     warehouse.quarantine("weather", screened.rejected)
     return warehouse.publish("weather", screened.accepted, DAY)
 
 
+def load_weather_csv(warehouse: Warehouse, path: str) -> DataFrame:
+    """Replace `weather` from a CSV with ISO dates."""
+    # Spark notices a malformed field only in the columns it reads, so all are read once.
+    rows = materialize(read_csv_leniently(warehouse.spark, path, WEATHER_CSV))
+    return load_weather(warehouse, rows, parse_moment(F.col("date")).cast("date"))
+
+
 def load_area_weather(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace `area_weather`, with missing measures filled from the neighbouring days."""
     screened = weather.area_weather(raw, warehouse.period)
@@ -91,11 +97,14 @@ def build_warehouse(warehouse: Warehouse, files: LoadFiles) -> DataFrame:
     warehouse.period = Period.of(calendar)
     warehouse.recreate()
 
-    warehouse.publish("calendar", calendar, DAY)
-    warehouse.publish("date_definitions", definitions, DAY)
-    load_weather(warehouse, materialize(read_csv_leniently(spark, files.weather, WEATHER_CSV)), iso_dates=True)
-    readings = load_meter_csv(warehouse, files.energy)
-    warehouse.publish("avg_consumption", city_average(readings), DAY)
+    side_by_side(
+        spark,
+        lambda: warehouse.publish("calendar", calendar, DAY),
+        lambda: warehouse.publish("date_definitions", definitions, DAY),
+        lambda: load_weather_csv(warehouse, files.weather),
+        lambda: load_meter_csv(warehouse, files.energy),
+    )
+    warehouse.publish("avg_consumption", city_average(warehouse.read("energy")), DAY)
 
     view = warehouse.create_view()
     warehouse.publish("features_daily", warehouse_features(view), DAY)

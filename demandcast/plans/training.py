@@ -51,17 +51,17 @@ def train_and_evaluate(warehouse: Warehouse, settings: TrainingSettings = Traini
     split = materialize(with_roles(coerce_types(warehouse.read("features_daily")).dropna()))
     trained = fit_city_network(split, settings)
     model = save_model(warehouse.table("city_models"), trained.model)
-    warehouse.publish("city_history", trained.history)
 
     test_rows = in_roles(split, TEST)
-    importance = permutation_importance(model, test_rows, DAY, settings.seed)
-    warehouse.publish("city_importance", most_important(importance))
-
     scored = materialize(model.score(test_rows).select("date", "consumption", "y_next", "y_pred"))
-    warehouse.publish("city_chart", chart_rows(scored))
     scores = accuracy(scored).drop("n_test").first().asDict()
-    scored = scored.withColumns({name: F.lit(score).cast("double") for name, score in scores.items()})
-    return warehouse.publish("city_predictions", scored)
+    warehouse.publish_all(
+        city_history=trained.history,
+        city_importance=most_important(permutation_importance(model, test_rows, DAY, settings.seed)),
+        city_chart=chart_rows(scored),
+        city_predictions=scored.withColumns({name: F.lit(score).cast("double") for name, score in scores.items()}),
+    )
+    return warehouse.read("city_predictions")
 
 
 def tune_city_network(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +12,7 @@ from demandcast.operators.features import model_input, warehouse_features
 from demandcast.operators.integrity import table_rules
 from demandcast.period import Period, session_period
 from demandcast.schemas import WAREHOUSE_TABLES
-from demandcast.session import work_folder
+from demandcast.session import side_by_side, work_folder
 from demandcast.sources.catalog import Catalog
 from demandcast.sources.tables import Table, by_month
 
@@ -65,6 +66,10 @@ class Warehouse:
         self.declare(name)
         return stored
 
+    def publish_all(self, **tables: DataFrame) -> None:
+        """Replace several independent tables side by side."""
+        side_by_side(self.spark, *(partial(self.publish, name, rows) for name, rows in tables.items()))
+
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep the rows that the latest load of a table rejected."""
         return self.table(f"quarantine/{name}").replace(rows)
