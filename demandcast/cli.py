@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast import queries
+from demandcast.errors import IntegrityError, ModelError, ResumeError
 from demandcast.operators.profiling import with_inferred_types
 from demandcast.period import FIRST_DAY_SETTING, LAST_DAY_SETTING, STUDY_PERIOD, session_period
 from demandcast.plans import csv_files, loading
@@ -42,7 +43,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     for setting, day in ((FIRST_DAY_SETTING, options.first), (LAST_DAY_SETTING, options.last)):
         if day:
             spark.conf.set(setting, day.isoformat())
-    result = options.run(spark, options)
+    try:
+        result = options.run(spark, options)
+    except (IntegrityError, ModelError, ResumeError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if result is not None and options.save:
         result.write.parquet(options.save)
     elif result is not None:

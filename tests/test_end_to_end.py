@@ -113,6 +113,12 @@ def test_queries_on_a_loaded_warehouse_need_no_raw_tables(spark, odd_dir, tmp_pa
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), run_sql(sql.statement(name), odd_dir))
 
 
+def test_a_missing_table_ends_the_command_with_a_plain_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["show-table", str(tmp_path), "energy"], spark)
+    assert capsys.readouterr().err == f"demandcast: no table at {tmp_path}/energy\n"
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()
