@@ -1,7 +1,5 @@
 """When to lower the learning rate and when to stop, judged by validation MAE."""
 
-from __future__ import annotations
-
 import math
 from dataclasses import dataclass
 from typing import NamedTuple

@@ -1,7 +1,5 @@
 """General clean-up of rows that come from text files or other databases."""
 
-from __future__ import annotations
-
 import operator
 from collections.abc import Sequence
 from datetime import date

@@ -1,7 +1,5 @@
 """Key, calendar and range rules as data-quality checks, since Parquet enforces none."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 

@@ -5,8 +5,6 @@ resolved by an aggregate, which every task applies before the shuffle, and not b
 Afterwards each household has at most one row per day and is safe to window or group by.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -1,7 +1,5 @@
 """Jobs that prepare CSV files for loading."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce

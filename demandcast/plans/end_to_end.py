@@ -1,7 +1,5 @@
 """From raw CSV files to a saved and scored model, in stages that survive a stop."""
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass

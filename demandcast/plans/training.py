@@ -1,7 +1,5 @@
 """Jobs that train forecasters and store the models with their evaluation."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product

@@ -1,7 +1,5 @@
 """The warehouse: named, checked tables under one folder."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from functools import partial
 

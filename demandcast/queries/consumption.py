@@ -1,7 +1,5 @@
 """Consumption reports for the city, its areas and single households."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.ml.segments import cluster_profiles, weekly_profiles

@@ -1,7 +1,5 @@
 """Feature tables, and their preparation for training."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

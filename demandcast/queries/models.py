@@ -1,7 +1,5 @@
 """Training forecasters: for the city, per area, per household and pooled."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

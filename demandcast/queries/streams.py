@@ -1,7 +1,5 @@
 """Streams over the raw tables' files. Called again with the same `output_dir`, they read only new files."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.plans.study import Study

@@ -1,6 +1,4 @@
-"""Spark session defaults and the shared folder for intermediate results."""
-
-from __future__ import annotations
+"""Spark session defaults, the shared folder for intermediate results, and small job helpers."""
 
 import tempfile
 import uuid
@@ -31,9 +29,7 @@ _DEFAULTS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("demandcast").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

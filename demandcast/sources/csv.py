@@ -1,7 +1,5 @@
 """CSV files with a header, read and written so that any text survives the round trip."""
 
-from __future__ import annotations
-
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +28,11 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     """Read a CSV file or folder; a row that does not fit fails the job.
 
     A schema binds by position, whatever the header says. Without one, columns take the
-    header's names and stay text.
+    header's names and stay text, and all files of a folder must have the same header.
     """
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=not _should_split(spark, path))
-    return reader.csv(path, schema=schema)
+    ignore_headers = bool(schema) or Location(spark, path).is_file()
+    return reader.csv(path, schema=schema, enforceSchema=ignore_headers)
 
 
 def read_csv_leniently(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -44,9 +43,7 @@ def read_csv_leniently(spark: SparkSession, path: str, schema: str) -> DataFrame
 
 def stream_csv(spark: SparkSession, folder: str, schema: str, *, files_per_batch: int = 10_000) -> DataFrame:
     """The rows of `read_csv_leniently`, as a stream of the files that land in a folder."""
-    reader = spark.readStream.options(
-        **_DIALECT, **_KEEP_MALFORMED, multiLine=True, maxFilesPerTrigger=files_per_batch
-    )
+    reader = spark.readStream.options(**_DIALECT, **_KEEP_MALFORMED, multiLine=True, maxFilesPerTrigger=files_per_batch)
     return reader.csv(folder, schema=f"{schema}, {MALFORMED} string")
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.schemas import RAW_TABLES
 from demandcast.sources.files import Location
 
-DEFAULT_BATCH_BYTES = 128 * 1024**3
+# Every batch recomputes the dates that its late rows reach, so a backlog is best taken in few steps.
+DEFAULT_BATCH_BYTES = 8 * 1024**4
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -126,6 +126,13 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Insert rows. They must have an existing table's columns, and are cast to its types."""
+        head = self._head()
+        if head["version"]:
+            schema = StructType.fromJson(head["schema"]).toNullable()
+            if set(rows.columns) != set(schema.names):
+                raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
+            rows = rows.to(schema)
         self.commit(self.stage(rows), notes=notes)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:

@@ -1,7 +1,5 @@
 """Streams that issue forecasts and score them."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -1,7 +1,5 @@
 """Streams that keep readings and their summaries current."""
 
-from __future__ import annotations
-
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession

@@ -71,6 +71,19 @@ def test_trim_compares_moments_and_leaves_the_source_alone(spark, meters, tmp_pa
     assert contents(meters) == before
 
 
+def test_files_with_their_columns_in_another_order_are_not_mixed(spark, meters):
+    (meters / "other.csv").write_text("kWh.day,Date,id\n1,2012-01-01,z\n")
+    before = contents(meters)
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        trim_csv(spark, str(meters), "Date")
+    assert contents(meters) == before
+
+
+def test_files_from_spreadsheets_may_have_a_byte_order_mark_and_crlf(spark, meters):
+    (meters / "other.csv").write_bytes("id,Date,kWh.day\r\nz,2012-01-01,1\r\n".encode("utf-8-sig"))
+    assert rows_in(spark, meters)["z", "2012-01-01", "1"] == 1
+
+
 def test_trim_takes_a_single_bound_and_a_single_file(spark, meters):
     trim_csv(spark, str(meters / "export.csv"), "Date", before=date(2012, 1, 1))
     assert {row[0] for row in rows_in(spark, meters / "export.csv")} == {"a", "b"}
