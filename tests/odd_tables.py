@@ -83,6 +83,7 @@ def _energy(chance: random.Random) -> list[tuple]:
             rows += [("flat", day, 0.1, _at(day)), ("twin", day, 0.1, None)]
             rows += [("H0", day, round(chance.uniform(0, 30), 2), _at(day, chance.randint(-1, 4))) for _ in range(4)]
     rows += [("brief", day, 1.0 + day.day % 3, _at(day)) for day in DAYS[20:29]]
+    rows += [("late hole", day, None if day == DAYS[27] else 4.0, _at(day)) for day in DAYS[20:32]]
     rows += [("valueless", day, None, _at(day)) for day in DAYS[10:14:2]]
     rows += [(name, DAYS[40], 2.5, _at(DAYS[40])) for name in (*AWKWARD_IDS, OVERLONG_ID, "", None)]
     codes = (INF, -INF, 1e9, 4294967295.0, -3.0, 0.0)
