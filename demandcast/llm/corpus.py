@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from demandcast.llm.expressions import uniform
 from demandcast.session import broadcast_if_few, materialize, small_frame
@@ -27,6 +28,11 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(document_key().alias("document"), whole_text().alias("text"), *others)
 
 
+def with_fields(carried: DataFrame, fields: str) -> StructType:
+    """The schema of a task that hands on the columns of `carried` and adds these."""
+    return StructType([*carried.schema, *StructType.fromDDL(fields)])
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose key is not a `document` of `rejected`."""
     keys = broadcast_if_few(materialize(rejected.select("document")))

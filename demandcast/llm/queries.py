@@ -6,9 +6,21 @@ Each is a function of a session and that folder, and applies one operator to all
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm import decontamination, line_dedup, mixing, quality_rules, secret_scan
+from demandcast.llm import (
+    decontamination,
+    jaccard_join,
+    language_model,
+    line_crf,
+    line_dedup,
+    mixing,
+    packing,
+    quality_rules,
+    secret_scan,
+    toxicity,
+)
 from demandcast.llm.corpus import read_corpus
-from demandcast.session import materialize
+from demandcast.llm.tokenizer import Vocabulary
+from demandcast.session import materialize, work_folder
 
 # The weights that sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -21,6 +33,11 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return docs.select("source").distinct().select("source", weight.alias("weight"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as token ids, packed into sequences of 2,048."""
+    return packing.write_packed(read_corpus(spark, data_dir), Vocabulary.load(), work_folder(spark, output_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of each document a mix of the corpus's own size takes."""
     docs = read_corpus(spark, data_dir)
@@ -30,6 +47,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies", "rate")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality line by line, with a quarter of the labels held out."""
+    docs, held_out = read_corpus(spark, data_dir), _fold(4) == 2
+    field = line_crf.fit_line_crf(docs, _labels(spark, data_dir, "quality").where(~held_out))
+    return line_crf.score_quality(docs, field).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.size(F.filter("line_scores", lambda score: score < 0.5)).cast("long").alias("n_bad_lines"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by rules whose accuracies are learned without labels."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -37,6 +67,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "p_good")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    classes = jaccard_join.near_duplicate_classes(read_corpus(spark, data_dir), width=3, similarity=0.9)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials and random-looking tokens in every document."""
     docs = read_corpus(spark, data_dir)
@@ -70,7 +106,41 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with a fifth of the labels held out, and flag it by its language."""
+    held_out = _fold(5) == 0
+    flagged = toxicity.flag_toxic(read_corpus(spark, data_dir), _labels(spark, data_dir, "toxic").where(~held_out))
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return flagged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by context-tree weighting and by word counts, learned from six sevenths of them."""
+    docs, held_out = read_corpus(spark, data_dir), _fold(7) == 2
+    by_bytes = language_model.context_tree_scores(docs, ~held_out).dropDuplicates(["document"])
+    both = language_model.unigram_scores(docs, ~held_out).join(by_bytes, "document")
+    return both.withColumn("doc_id", F.col("document.doc_id")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
+    )
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten or more documents share, and give a digest of what each keeps."""
     cleaned = line_dedup.drop_common_lines(read_corpus(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    """The document's fold, by the CRC-32 of its id as text. A null id counts as empty text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
