@@ -65,3 +65,8 @@ def exact_mean(value: Column, result: DecimalType) -> Column:
 def mean_of_pair(left: Column, right: Column) -> Column:
     """The mean of two values, or the one that is not null."""
     return F.coalesce((left + right) / 2, left, right)
+
+
+def reversible(value: Column) -> Column:
+    """A usable value or a difference of two as a decimal, which a running total can take back exactly."""
+    return value.cast("decimal(25,15)")

@@ -34,10 +34,15 @@ def standing_forecasts(counting: DataFrame) -> DataFrame:
     )
 
 
+def paired(standing: DataFrame, readings: DataFrame) -> DataFrame:
+    """The forecasts whose reading has a value, beside it."""
+    return standing.join(readings.dropna(subset="kwhr"), list(READING_KEY))
+
+
 def score_forecasts(standing: DataFrame, readings: DataFrame, *groups: str | Column) -> DataFrame:
     """Pair forecasts with the measured values, and score each desk within `groups`."""
     return (
-        standing.join(readings.dropna(subset="kwhr"), list(READING_KEY))
+        paired(standing, readings)
         .groupBy("forecaster", *groups)
         .agg(
             F.count("*").alias("n_pairs"),

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from demandcast.schemas import RAW_TABLES
 from demandcast.sources.files import Location
 
-# Every batch recomputes the dates that its late rows reach, so a backlog is best taken in few steps.
-DEFAULT_BATCH_BYTES = 8 * 1024**4
+# Large enough to keep a cluster busy with a backlog, small enough that a failed batch is cheap to repeat.
+DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

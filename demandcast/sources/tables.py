@@ -29,10 +29,15 @@ _WHOLE = "all"
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is cut into partitions, and how rows are ordered inside its files."""
+    """How a table is cut into partitions, and how rows are ordered inside its files.
+
+    With `regroup`, a shuffle gathers each partition's rows into few files. Without it, every task
+    writes its own share of each partition, which suits wide rows that come from a shuffle anyway.
+    """
 
     partition_sql: str
     order: tuple[str, ...] = ()
+    regroup: bool = True
 
     def label(self) -> Column:
         return F.expr(self.partition_sql).cast("string")
@@ -42,9 +47,9 @@ class Layout:
         return sorted(row[0] for row in rows.select(self.label()).distinct().collect())
 
 
-def by_month(day: str = "date") -> Layout:
+def by_month(day: str = "date", regroup: bool = True) -> Layout:
     """A layout for tables whose changes cluster in time; its order lets scans skip other days."""
-    return Layout(f"substring(cast({day} AS string), 1, 7)", order=(day,))
+    return Layout(f"substring(cast({day} AS string), 1, 7)", order=(day,), regroup=regroup)
 
 
 def by_household(buckets: int) -> Layout:
@@ -162,6 +167,9 @@ class Table:
         """Write rows out of the readers' sight, and run `check` on what was written."""
         return self._write(self._grouped(rows), check)
 
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self._scan(staged.schema, staged.folders.values())
+
     def commit(self, staged: Staged, replacing: Collection[str] = (), notes: Mapping[str, Any] | None = None) -> None:
         """In one step, drop the partitions in `replacing`, add the staged files and set any new notes."""
         head = self._head()
@@ -196,7 +204,7 @@ class Table:
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits one that is too large for a task."""
-        if not self.layout:
+        if not self.layout or not self.layout.regroup:
             return rows
         labelled = rows.withColumn(PARTITION_COLUMN, self.layout.label())
         return labelled.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)

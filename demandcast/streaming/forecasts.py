@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.functions.dates import on_days
+from demandcast.functions.numbers import reversible
 from demandcast.ml.forecaster import Forecaster
 from demandcast.ml.outlook import next_day
 from demandcast.operators.features import HISTORY_ROWS, latest_inputs
-from demandcast.operators.forecast_log import counting_forecasts, score_forecasts, standing_forecasts
+from demandcast.operators.forecast_log import counting_forecasts, paired, standing_forecasts
 from demandcast.operators.readings import accepted_deliveries, newest_versions
 from demandcast.operators.splits import latest_rows
 from demandcast.period import Period
-from demandcast.schemas import HOUSEHOLD
-from demandcast.session import broadcast_if_few, materialize
+from demandcast.schemas import HOUSEHOLD, READING_KEY
+from demandcast.session import materialize
 from demandcast.sources.tables import by_household
-from demandcast.streaming.job import Batch, Ledger, StreamJob
+from demandcast.streaming.job import Batch, Ledger, StreamJob, signed
 
 
 class NextDayForecasts(StreamJob):
@@ -22,7 +22,7 @@ class NextDayForecasts(StreamJob):
 
     Readings are replaced but never removed, so a day that has dropped out of a household's
     latest rows cannot matter again. Only those rows are kept as state, in `buckets`
-    partitions, and only the households in a batch are forecast anew.
+    partitions. A batch forecasts only its own households anew, and writes only their rows.
     """
 
     def __init__(
@@ -37,31 +37,27 @@ class NextDayForecasts(StreamJob):
         super().__init__(spark, folder, period)
         self.model = model
         self.weather = weather
-        self.tails = self.table("tails", by_household(buckets))
-        self.forecasts = self.table("forecasts", by_household(buckets))
+        self.tails = Ledger(self.table("tails", by_household(buckets)), _tails)
+        self.forecasts = Ledger(self.table("forecasts", by_household(buckets)), _latest_issued)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted_deliveries(stream, self.period)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        tails = materialize(_tails(rows.join(self.weather.select("date"), "date", "left_semi")))
-        if self.tails.exists():
-            senders = materialize(tails.select(*HOUSEHOLD).distinct())
-            stored = self.tails.read(self.tails.layout.partitions_of(senders))
-            known = stored.join(broadcast_if_few(senders), "household_id", "left_semi")
-            tails = materialize(_tails(known.unionByName(tails).withColumn("n_deliveries", F.lit(1))))
-        self.tails.upsert(tails, HOUSEHOLD)
-        self.forecasts.upsert(next_day(self.model, latest_inputs(tails, self.weather)).drop("recent"), HOUSEHOLD)
+        with self.tails.upserting(rows.join(self.weather.select("date"), "date", "left_semi"), batch) as arrived:
+            _, tails = self.tails.before_and_after(arrived, arrived.select(*HOUSEHOLD).distinct())
+            issued = next_day(self.model, latest_inputs(tails, self.weather)).drop("recent")
+            self.forecasts.upsert(issued.withColumn("batch", F.lit(batch.number).cast("bigint")), batch)
 
     def result(self) -> DataFrame:
-        return self.forecasts.read()
+        return self.forecasts.read().drop("batch")
 
 
 class ForecastScores(StreamJob):
     """Keeps each desk's error per target date, from the streams of deliveries and forecasts.
 
     A stream-to-stream join could not take back a pair once either side is replaced, so both
-    sides are stored, and the dates that a batch touches are scored again.
+    sides are stored, and a batch moves the exact error totals by its new less its replaced pairs.
     """
 
     def prepare(self, deliveries: DataFrame, log: DataFrame) -> DataFrame:
@@ -71,17 +67,37 @@ class ForecastScores(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         readings = Ledger.of(self, "readings", newest_versions)
         forecasts = Ledger.of(self, "forecasts", standing_forecasts)
-        is_forecast = F.col("forecaster").isNotNull()
-        readings.upsert(rows.where(~is_forecast), batch)
-        forecasts.upsert(rows.where(is_forecast), batch)
-
-        days = self.period.dates_in(forecasts.read(self.period.dates_in(rows)))
-        scores = score_forecasts(forecasts.read(days), readings.read(days), F.col("date").alias("target_date"))
-        self.table("scores").replace_where(on_days("target_date", days), scores.drop("r2"))
+        rows, is_forecast = materialize(rows), F.col("forecaster").isNotNull()
+        with (
+            readings.upserting(rows.where(~is_forecast), batch) as measured,
+            forecasts.upserting(rows.where(is_forecast), batch) as issued,
+        ):
+            keys = measured.select(*READING_KEY).union(issued.select(*READING_KEY))
+            pairs = map(paired, forecasts.before_and_after(issued, keys), readings.before_and_after(measured, keys))
+            sign, error = F.col("sign"), F.col("predicted") - F.col("kwhr")
+            by_desk_and_day = signed(*pairs).groupBy("forecaster", F.col("date").alias("target_date"))
+            changes = by_desk_and_day.agg(
+                F.sum(sign).alias("n_pairs"),
+                F.sum(reversible(sign * F.abs(error))).alias("absolute_errors"),
+                F.sum(reversible(sign * error)).alias("errors"),
+            )
+            batch.update_once(self.table("scores"), changes, self._add_up)
 
     def result(self) -> DataFrame:
-        return self.table("scores").read()
+        return self.table("scores").read().drop("absolute_errors", "errors")
+
+    @staticmethod
+    def _add_up(parts: DataFrame) -> DataFrame:
+        means = {"mae": "absolute_errors", "bias": "errors"}
+        sums = (F.sum(name).alias(name) for name in ("n_pairs", *means.values()))
+        totals = parts.groupBy("forecaster", "target_date").agg(*sums).where(F.col("n_pairs") > 0)
+        return totals.withColumns({mean: F.col(name).cast("double") / F.col("n_pairs") for mean, name in means.items()})
 
 
 def _tails(versions: DataFrame) -> DataFrame:
-    return latest_rows(newest_versions(versions).drop("n_deliveries"), HISTORY_ROWS, HOUSEHOLD)
+    return latest_rows(newest_versions(versions), HISTORY_ROWS, HOUSEHOLD)
+
+
+def _latest_issued(forecasts: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*forecasts.columns), "batch").alias("latest")
+    return forecasts.groupBy(*HOUSEHOLD).agg(latest).select("latest.*")

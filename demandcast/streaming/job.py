@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandcast.errors import ResumeError
 from demandcast.functions.dates import on_days
 from demandcast.period import Period, session_period
-from demandcast.session import work_folder
-from demandcast.sources.tables import Layout, Table, by_month
+from demandcast.session import broadcast_if_few, materialize, work_folder
+from demandcast.sources.tables import Layout, Staged, Table, by_month
 
 
 @dataclass(frozen=True)
@@ -24,13 +26,25 @@ class Batch:
     query: str
     number: int
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
-        """Append this batch's rows to a table, unless an earlier attempt already did."""
+    def is_new_to(self, table: Table) -> bool:
+        """False if an earlier attempt at this batch already changed the table."""
         last = table.notes()
         if last.get("query", self.query) != self.query:
             raise ResumeError(f"{table.path} was written by another stream, or its checkpoint was lost")
-        if last.get("batch", -1) < self.number:
-            table.append(rows, notes={"query": self.query, "batch": self.number})
+        return last.get("batch", -1) < self.number
+
+    def commit(self, table: Table, staged: Staged, replacing: Collection[str] = ()) -> None:
+        table.commit(staged, replacing, notes={"query": self.query, "batch": self.number})
+
+    def append_once(self, table: Table, rows: DataFrame) -> None:
+        if self.is_new_to(table):
+            self.commit(table, table.stage(rows))
+
+    def update_once(self, table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a small table of running totals by what `merge` makes of its rows and the changes."""
+        if self.is_new_to(table):
+            rows = changes.unionByName(table.read(), allowMissingColumns=True) if table.exists() else changes
+            self.commit(table, table.stage(merge(rows)), replacing=table.folders())
 
 
 class StreamJob(ABC):
@@ -76,35 +90,67 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table keyed by date and more, upserted at the cost of the batch and not of the table.
+    """A keyed table that is upserted at the cost of the batch and not of the table.
 
-    A few late rows in each batch would otherwise force a rewrite of every month they reach.
+    A few late rows in each batch would otherwise force a rewrite of every partition they reach.
     So a batch is only appended, and reads resolve the versions of a key with `collapse`, which
-    must accept its own output. A month is rewritten once `max_pieces` batches have reached it.
+    must accept its own output. A partition is rewritten once `max_pieces` batches have reached it.
     """
 
     table: Table
     collapse: Callable[[DataFrame], DataFrame]
-    max_pieces: int = 16
+    max_pieces: int = 32
 
     @classmethod
     def of(cls, job: StreamJob, name: str, collapse: Callable[[DataFrame], DataFrame]) -> Ledger:
+        """A ledger whose keys include the date, kept by month."""
         return cls(job.table(name, by_month()), collapse)
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         batch.append_once(self.table, self.collapse(rows))
-        crowded = [month for month, pieces in self.table.folders().items() if len(pieces) >= self.max_pieces]
-        if crowded:
-            self.table.commit(self.table.stage(self.collapse(self.table.read(crowded))), replacing=crowded)
+        self._compact()
+
+    @contextmanager
+    def upserting(self, rows: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+        """`upsert`, with a block that gets the batch as written while the ledger is still without it."""
+        staged = self.table.stage(self.collapse(rows))
+        yield self.table.read_staged(staged)
+        if batch.is_new_to(self.table):
+            batch.commit(self.table, staged)
+        self._compact()
+
+    def before_and_after(self, arrived: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of some keys as stored, and as they stand with the collapsed rows that `arrived`.
+
+        Only the partitions and days of the keys are scanned. While the keys are few enough to be
+        broadcast, only their own rows are shuffled.
+        """
+        if not self.table.folders():
+            return arrived.limit(0), arrived
+        stored = self.table.read(self.table.layout.partitions_of(keys))
+        if "date" in keys.columns:
+            stored = stored.where(on_days("date", (row.date for row in keys.select("date").distinct().collect())))
+        before = materialize(self.collapse(stored.join(broadcast_if_few(keys), keys.columns, "left_semi")))
+        return before, self.collapse(before.unionByName(arrived))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """One row per key, for all days or only for some."""
-        months = self.table.folders()
+        """One row per key; of a ledger kept by month, only those of some days if given."""
+        partitions = self.table.folders()
         if days is not None:
             wanted = {day.isoformat()[:7] for day in days}
-            months = {month: pieces for month, pieces in months.items() if month in wanted}
-        patched = {month for month, pieces in months.items() if len(pieces) > 1}
-        rows = self.table.read(months.keys() - patched)
+            partitions = {month: pieces for month, pieces in partitions.items() if month in wanted}
+        patched = {name for name, pieces in partitions.items() if len(pieces) > 1}
+        rows = self.table.read(partitions.keys() - patched)
         if patched:
             rows = rows.unionByName(self.collapse(self.table.read(patched)))
         return rows if days is None else rows.where(on_days("date", days))
+
+    def _compact(self) -> None:
+        crowded = [name for name, pieces in self.table.folders().items() if len(pieces) >= self.max_pieces]
+        if crowded:
+            self.table.commit(self.table.stage(self.collapse(self.table.read(crowded))), replacing=crowded)
+
+
+def signed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Both sets of rows, with the `sign` by which each moves a running total."""
+    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))

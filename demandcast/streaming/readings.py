@@ -1,19 +1,19 @@
 """Streams that keep readings and their summaries current."""
 
-from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import on_days
-from demandcast.functions.numbers import strict_cast
+from demandcast.functions.numbers import exact_sum, reversible, rounded_quotient, strict_cast
 from demandcast.operators import meter_text
 from demandcast.operators.audits import arrival_counts
 from demandcast.operators.readings import accepted_deliveries, newest_versions, rejected_deliveries, with_area
-from demandcast.operators.reports import daily_means
 from demandcast.period import Period
-from demandcast.schemas import CITY_MEAN
-from demandcast.streaming.job import Batch, Ledger, StreamJob
+from demandcast.schemas import CITY_MEAN, GROUP_MEAN, READING_KEY
+from demandcast.session import materialize
+from demandcast.streaming.job import Batch, Ledger, StreamJob, signed
 
 
 class CsvIngest(StreamJob):
@@ -50,27 +50,40 @@ class ReadingsUpsert(StreamJob):
 
 
 class DailyAverage(StreamJob):
-    """Keeps the city's daily mean, recomputing only the dates that a batch touches."""
+    """Keeps the city's daily mean. A batch moves each day's exact total by its new less its replaced readings."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted_deliveries(stream, self.period)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         readings = Ledger.of(self, "readings", newest_versions)
-        readings.upsert(rows, batch)
-        days = self.period.dates_in(rows)
-        self.table("daily").replace_where(on_days("date", days), daily_means(readings.read(days)))
+        with readings.upserting(rows, batch) as arrived:
+            sign, value = F.col("sign"), F.col("kwhr")
+            by_day = signed(*readings.before_and_after(arrived, arrived.select(*READING_KEY))).groupBy("date")
+            changes = by_day.agg(
+                exact_sum(sign * value).alias("total"),
+                F.sum(sign).alias("n_households"),
+                F.sum(sign * value.isNotNull().cast("int")).alias("n_values"),
+            )
+            batch.update_once(self.table("daily"), changes, self._add_up)
 
     def result(self) -> DataFrame:
         # The stored means are wider, since a spike that a later delivery replaces must not stop the stream.
         narrowed = strict_cast(F.col("consumption"), CITY_MEAN.simpleString(), "the mean")
-        return self.table("daily").read().withColumn("consumption", narrowed)
+        return self.table("daily").read().select("date", narrowed.alias("consumption"), "n_households", "n_values")
+
+    @staticmethod
+    def _add_up(parts: DataFrame) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("n_households", "n_values"))
+        days = parts.groupBy("date").agg(F.sum("total").cast("decimal(28,9)").alias("total"), *counts)
+        return days.withColumn("consumption", rounded_quotient(F.col("total"), F.col("n_values"), GROUP_MEAN))
 
 
 class AreaWeeks(StreamJob):
-    """Keeps each area's mean and peak over every span of seven days.
+    """Keeps each area's mean and peak over every span of seven days, for an unchanging register.
 
-    Readings are reduced to one row per area and day first; only those fan out into weeks.
+    A batch moves the totals of each area and day by its new less its replaced readings; only those
+    totals fan out into weeks. A day is read again only if the reading that was its peak went down.
     """
 
     span_days = 7
@@ -80,43 +93,57 @@ class AreaWeeks(StreamJob):
     ):
         super().__init__(spark, folder, period)
         self.households = households
+        self.readings = Ledger.of(self, "readings", newest_versions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return accepted_deliveries(stream, self.period)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        readings = Ledger.of(self, "readings", newest_versions)
-        readings.upsert(rows, batch)
-        days = self.period.dates_in(rows)
-
-        area_days = self.table("area_days")
-        totals = (
-            with_area(readings.read(days), self.households)
-            .where(F.col("area_id").isNotNull() & F.col("kwhr").isNotNull())
-            .groupBy("area_id", "date")
-            .agg(F.count("*").alias("n_values"), F.sum("kwhr").alias("total"), F.max("kwhr").alias("peak"))
-        )
-        area_days.replace_where(on_days("date", days), totals)
+        area_days, sign, value = self.table("area_days"), F.col("sign"), F.col("kwhr")
+        with self.readings.upserting(rows, batch) as arrived:
+            before, after = self.readings.before_and_after(arrived, arrived.select(*READING_KEY))
+            changes = self._by_area_and_day(signed(before, after)).agg(
+                F.sum(sign).alias("n_values"),
+                F.sum(reversible(sign * value)).alias("total"),
+                F.max(F.when(sign > 0, value)).alias("peak"),
+                F.max(F.when(sign < 0, value)).alias("replaced"),
+            )
+            lowered = F.when(F.col("peak").isNull() | (F.col("peak") < F.col("replaced")), F.col("replaced"))
+            batch.update_once(area_days, changes.withColumn("lowered", lowered), partial(self._add_up, after))
 
-        week_ends = {day + timedelta(days=ahead) for day in days for ahead in range(self.span_days)}
-        touched = on_days("week_end", sorted(week_ends))
         ends_of_day = F.array(*(F.date_add("date", ahead) for ahead in range(self.span_days)))
-        weeks = (
-            area_days.read()
-            .withColumn("week_end", F.explode(ends_of_day))
-            .where(touched)
-            .groupBy("area_id", "week_end")
-            .agg(
+        by_week = area_days.read().withColumn("week_end", F.explode(ends_of_day)).groupBy("area_id", "week_end")
+        self.table("weeks").replace(
+            by_week.agg(
                 F.sum("n_values").alias("n_values"),
-                (F.sum("total") / F.sum("n_values")).alias("mean_kwhr"),
+                (F.sum("total").cast("double") / F.sum("n_values")).alias("mean_kwhr"),
                 F.max("peak").alias("peak_kwhr"),
             )
         )
-        self.table("weeks").replace_where(touched, weeks)
 
     def result(self) -> DataFrame:
         return self.table("weeks").read()
 
+    def _by_area_and_day(self, readings: DataFrame) -> GroupedData:
+        return with_area(readings, self.households).dropna(subset=["area_id", "kwhr"]).groupBy("area_id", "date")
+
+    def _add_up(self, revised: DataFrame, parts: DataFrame) -> DataFrame:
+        totals = materialize(
+            parts.groupBy("area_id", "date")
+            .agg(
+                F.sum("n_values").alias("n_values"),
+                F.sum("total").alias("total"),
+                F.nullif(F.max("peak"), F.max("lowered")).alias("peak"),
+            )
+            .where(F.col("n_values") > 0)
+        )
+        days = self.period.dates_in(totals.where(F.col("peak").isNull()))
+        if not days:
+            return totals
+        standing = newest_versions(self.readings.read(days).unionByName(revised.where(on_days("date", days))))
+        found = totals.join(self._by_area_and_day(standing).agg(F.max("kwhr").alias("found")), ["area_id", "date"], "left")
+        return found.withColumn("peak", F.coalesce("peak", "found")).drop("found")
+
 
 class ArrivalMonitor(StreamJob):
     """Counts deliveries by day of arrival. Spark keeps the state, one row per day."""
