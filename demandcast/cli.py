@@ -15,7 +15,7 @@ from demandcast.period import FIRST_DAY_SETTING, LAST_DAY_SETTING, STUDY_PERIOD,
 from demandcast.plans import csv_files, loading
 from demandcast.plans.database_sync import sync_features
 from demandcast.plans.end_to_end import ForecastRun
-from demandcast.plans.study import WAREHOUSE_SETTING
+from demandcast.plans.study import MODEL_SETTING, WAREHOUSE_SETTING
 from demandcast.plans.warehouse import MODEL_INPUT_VIEW, Warehouse
 from demandcast.schemas import METER_CSV
 from demandcast.session import build_session
@@ -57,52 +57,62 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one of the ready-made queries on a folder of raw Parquet tables."""
     if options.from_warehouse:
         spark.conf.set(WAREHOUSE_SETTING, options.from_warehouse)
+    if options.model:
+        spark.conf.set(MODEL_SETTING, options.model)
     extra = {"output_dir": options.output_dir} if options.output_dir else {}
     return queries.available()[options.name](spark, options.data_dir, **extra)
 
 
 def _forecast(spark: SparkSession, options: Options) -> DataFrame:
     """Go from raw CSV files to a saved and scored model; resumes after a stop."""
-    return ForecastRun(options.input_dir, options.output_dir).run(spark)
+    return ForecastRun(options.input_dir, options.output_dir, multiline=options.multiline).run(spark)
 
 
 def _profile(spark: SparkSession, options: Options) -> DataFrame:
     """Report the type that each column of a CSV input allows."""
-    return csv_files.profile_csv(spark, {options.source: options.source})
+    return csv_files.profile_csv(spark, {options.source: options.source}, multiline=options.multiline)
 
 
 def _read_csv(spark: SparkSession, options: Options) -> DataFrame:
     """Read a CSV input with its inferred types."""
-    return with_inferred_types(read_csv(spark, options.source))
+    return with_inferred_types(read_csv(spark, options.source, multiline=options.multiline))
 
 
 def _reformat_dates(spark: SparkSession, options: Options) -> None:
     """Copy a CSV with ISO dates in place of yyyyMMdd numbers."""
-    csv_files.reformat_csv_dates(spark, options.source, options.destination, options.date_column)
+    paths = options.source, options.destination
+    csv_files.reformat_csv_dates(spark, *paths, options.date_column, multiline=options.multiline)
 
 
 def _trim(spark: SparkSession, options: Options) -> None:
     """Keep a CSV's rows strictly between two dates, in place unless a destination is given."""
-    names = ("after", "before", "destination", "date_format")
+    names = ("after", "before", "destination", "date_format", "multiline")
     csv_files.trim_csv(spark, options.source, options.date_column, **{name: getattr(options, name) for name in names})
 
 
+def _intake(spark: SparkSession, options: Options) -> DataFrame:
+    """Trim a ragged CSV export to the period, and tell what became of each of its lines."""
+    return csv_files.take_in_csv(spark, options.source, options.destination, options.date_column, session_period(spark))
+
+
 def _calendar(spark: SparkSession, options: Options) -> None:
     """Write the calendar and date_definitions CSV files into a load folder."""
     files = loading.LoadFiles.in_folder(options.load_dir)
-    csv_files.write_calendar_csv(spark, session_period(spark), files.date_definitions, files.calendar)
+    holidays = read_csv(spark, options.holidays, "date date") if options.holidays else None
+    csv_files.write_calendar_csv(spark, session_period(spark), files.date_definitions, files.calendar, holidays)
 
 
 def _load_meters(spark: SparkSession, options: Options) -> DataFrame:
     """Replace a warehouse's readings from a trimmed meter CSV."""
     warehouse = Warehouse(spark, options.warehouse_dir)
-    return loading.load_meter_csv(warehouse, options.source, strict=options.strict)
+    return loading.load_meter_csv(warehouse, options.source, strict=options.strict, multiline=options.multiline)
 
 
 def _build_warehouse(spark: SparkSession, options: Options) -> DataFrame:
     """Build all warehouse tables from a load folder's energy, weather, calendar and date_definitions."""
     warehouse = Warehouse(spark, options.warehouse_dir, database=options.database)
-    return loading.build_warehouse(warehouse, loading.LoadFiles.in_folder(options.load_dir))
+    files = loading.LoadFiles.in_folder(options.load_dir)
+    return loading.build_warehouse(warehouse, files, multiline=options.multiline)
 
 
 def _show_table(spark: SparkSession, options: Options) -> DataFrame:
@@ -124,8 +134,8 @@ def _sync_features(spark: SparkSession, options: Options) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Append meter CSV files to a typed log as they land in a folder."""
-    job = CsvIngest(spark, options.output_dir)
-    job.start(stream_csv(spark, options.landing_dir, METER_CSV), every=options.every).awaitTermination()
+    arriving = stream_csv(spark, options.landing_dir, METER_CSV, multiline=options.multiline)
+    CsvIngest(spark, options.output_dir).start(arriving, every=options.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -148,12 +158,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--output-dir", help="where the query keeps its tables, models and progress")
     query.add_argument("--from-warehouse", metavar="DIR", help="reuse the tables already loaded there")
+    query.add_argument("--model", metavar="TABLE", help="score with the newest model in this table of that warehouse")
 
     forecast = command("forecast", _forecast, "input_dir", "output_dir")
-    command("profile", _profile, "source")
-    command("read-csv", _read_csv, "source")
+    profile = command("profile", _profile, "source")
+    read = command("read-csv", _read_csv, "source")
+    intake = command("intake", _intake, "source", "destination")
     reformat = command("reformat-dates", _reformat_dates, "source", "destination")
     calendar = command("calendar", _calendar, "load_dir")
+    calendar.add_argument("--holidays", metavar="CSV", help="a list of dates to flag in place of the rule days")
 
     trim = command("trim", _trim, "source")
     trim.add_argument("--after", type=date.fromisoformat)
@@ -178,9 +191,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
 
     parser.set_defaults(first=None, last=None)
-    for dated in (query, forecast, calendar, load, ingest):
+    for dated in (query, forecast, intake, calendar, load, ingest):
         dated.add_argument("--first", type=date.fromisoformat, help=f"first day kept, by default {STUDY_PERIOD.first}")
         dated.add_argument("--last", type=date.fromisoformat, help=f"last day kept, by default {STUDY_PERIOD.last}")
-    for rewriting in (reformat, trim):
+    for rewriting in (reformat, trim, intake):
         rewriting.add_argument("--date-column", default="date")
+    for reading in (forecast, profile, read, reformat, trim, load, build, ingest):
+        reading.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks; one task per file")
     return parser

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,6 +16,7 @@ from demandcast.ml.batches import rows_of
 from demandcast.ml.network import Network
 from demandcast.ml.scaling import Scaler
 from demandcast.ml.schedule import TrainingSettings
+from demandcast.operators.cleaning import column_named
 from demandcast.operators.features import MODEL_INPUTS
 from demandcast.schemas import MODEL_FIELDS
 from demandcast.session import small_frame
@@ -32,14 +33,19 @@ class Forecaster:
     network: Network
 
     @classmethod
-    def from_record(cls, record: Mapping[str, Any], hidden: tuple[int, int] | None = None) -> Forecaster:
-        """Validate a stored model. Without `hidden`, its biases tell the layer sizes."""
+    def from_record(
+        cls, record: Mapping[str, Any], hidden: tuple[int, int] | None = None, inputs: Collection[str] | None = None
+    ) -> Forecaster:
+        """Validate a stored model. Without `hidden`, its biases tell the layer sizes.
+
+        It may read any of the columns in `inputs`; without them, it must read the standard inputs.
+        """
         first, second = hidden or (len(record["b1"] or ()), len(record["b2"] or ()))
-        width = len(MODEL_INPUTS)
         names = tuple(record["feature_names"] or ())
+        width = len(MODEL_INPUTS) if inputs is None else max(len(set(names)), 1)
         if len(names) != width:
             raise ModelError(f"feature_names has {len(names)} entries, not {width}")
-        if unknown := [name for name in names if name not in MODEL_INPUTS]:
+        if unknown := [name for name in names if name not in (inputs or MODEL_INPUTS)]:
             raise ModelError(f"unknown inputs: {unknown}")
 
         def numbers(field: str, length: int) -> np.ndarray:
@@ -77,19 +83,23 @@ class Forecaster:
         def predicted_change(inputs: pa.Array) -> pa.Array:
             return pa.array(self.change(rows_of(inputs)), from_pandas=True)
 
-        return F.col("consumption") + predicted_change(F.array(*self.scaler.names))
+        return F.col("consumption") + predicted_change(F.array(*map(column_named, self.scaler.names)))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `y_pred`. It takes no shuffle, and later filters still run before it."""
         return features.withColumn("y_pred", self.prediction())
 
 
-def newest_model(saved_models: DataFrame, hidden: tuple[int, int] | None = TrainingSettings.hidden) -> Forecaster:
-    """The model with the greatest `model_id`."""
+def newest_model(
+    saved_models: DataFrame,
+    hidden: tuple[int, int] | None = TrainingSettings.hidden,
+    inputs: Collection[str] | None = None,
+) -> Forecaster:
+    """The model with the greatest `model_id`, validated as by `Forecaster.from_record`."""
     row = saved_models.orderBy(F.desc("model_id")).first()
     if row is None:
         raise ModelError("there is no saved model")
-    return Forecaster.from_record(row, hidden)
+    return Forecaster.from_record(row, hidden, inputs)
 
 
 def save_model(registry: Table, model: Forecaster) -> Forecaster:
@@ -98,4 +108,4 @@ def save_model(registry: Table, model: Forecaster) -> Forecaster:
     row = small_frame(registry.spark, [model.record()], MODEL_FIELDS)
     model_id = F.lit((latest or 0) + 1).cast("bigint")
     registry.append(row.select(model_id.alias("model_id"), F.localtimestamp().alias("saved_at"), "*"))
-    return newest_model(registry.read(), hidden=None)
+    return newest_model(registry.read(), hidden=None, inputs=model.scaler.names)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from demandcast.ml.batches import matrix_of, rows_of
 from demandcast.ml.forecaster import Forecaster
+from demandcast.operators.cleaning import column_named
 from demandcast.operators.features import MODEL_INPUTS
 from demandcast.operators.splits import with_random_position
 from demandcast.session import materialize
@@ -21,23 +22,23 @@ def permutation_importance(model: Forecaster, rows: DataFrame, key: Sequence[str
     a uniform permutation of the whole table. Each input in turn is then taken from the donor,
     so one join serves them all. The consumption that the change is added to stays the row's own.
     """
-    rows = materialize(rows.select(*key, "consumption", "y_next", F.array(*MODEL_INPUTS).alias("own")))
+    names = model.scaler.names
+    rows = materialize(rows.select(*key, "consumption", "y_next", F.array(*map(column_named, names)).alias("own")))
     donors = with_random_position(rows, key, seed + 1).select("position", F.col("own").alias("donated"))
     pairs = with_random_position(rows, key, seed).drop(*key).join(donors, "position")
-    model_order = [MODEL_INPUTS.index(name) for name in model.scaler.names]
 
     def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The first mask swaps nothing; each of the others swaps one input.
-        masks = np.eye(len(MODEL_INPUTS) + 1, dtype=bool)[:, 1:]
+        masks = np.eye(len(names) + 1, dtype=bool)[:, 1:]
         for batch in batches:
             own, donated = rows_of(batch["own"]), rows_of(batch["donated"])
             today, actual = matrix_of(batch, ("consumption", "y_next")).T
-            forecasts = (today + model.change(np.where(mask, donated, own)[:, model_order]) for mask in masks)
+            forecasts = (today + model.change(np.where(mask, donated, own)) for mask in masks)
             intact, *shuffled = (float(np.abs(actual - forecast).sum()) for forecast in forecasts)
             yield pa.RecordBatch.from_pylist(
                 [
                     {"feature": name, "n_rows": batch.num_rows, "intact": intact, "shuffled": error}
-                    for name, error in zip(MODEL_INPUTS, shuffled, strict=True)
+                    for name, error in zip(names, shuffled, strict=True)
                 ]
             )
 
@@ -52,9 +53,9 @@ def permutation_importance(model: Forecaster, rows: DataFrame, key: Sequence[str
     )
 
 
-def most_important(importances: DataFrame, count: int = 10) -> DataFrame:
-    """The inputs of greatest importance with their `rank`; ties keep the input order."""
-    order = (F.desc("importance"), F.array_position(F.lit(list(MODEL_INPUTS)), F.col("feature")))
+def most_important(importances: DataFrame, count: int = 10, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """The inputs of greatest importance with their `rank`; ties keep the order of `inputs`."""
+    order = (F.desc("importance"), F.array_position(F.lit(list(inputs)), F.col("feature")))
     rank = F.row_number().over(Window.orderBy(*order))
     top = importances.orderBy(*order).limit(count)
     return top.select(rank.alias("rank"), "feature", "importance", "shuffled_mae", "model_mae")

@@ -39,9 +39,9 @@ class Scaler:
     scale: np.ndarray
 
     @classmethod
-    def of(cls, mean: np.ndarray, deviation: np.ndarray) -> Scaler:
-        """A scaler for the standard inputs, given their statistics."""
-        return cls(MODEL_INPUTS, mean, np.where(deviation < MIN_SCALE, 1.0, deviation))
+    def of(cls, mean: np.ndarray, deviation: np.ndarray, names: Sequence[str] = MODEL_INPUTS) -> Scaler:
+        """A scaler for the named inputs, given their statistics."""
+        return cls(tuple(names), mean, np.where(deviation < MIN_SCALE, 1.0, deviation))
 
     @classmethod
     def from_table(cls, fitted: DataFrame) -> Scaler | None:

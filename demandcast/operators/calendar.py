@@ -35,8 +35,13 @@ def date_spine(spark: SparkSession, period: Period) -> DataFrame:
     return days.where(period.contains(F.col("date")))
 
 
-def build_calendar(spark: SparkSession, period: Period) -> DataFrame:
-    """Every day of the period with its date parts and its weekend and holiday flags."""
+def build_calendar(spark: SparkSession, period: Period, holidays: DataFrame | None = None) -> DataFrame:
+    """Every day of the period with its date parts and its weekend and holiday flags.
+
+    The holidays are the dates in `holidays`, or else the days that the rules give.
+    """
+    if holidays is not None:
+        return with_holiday_flag(with_date_parts(date_spine(spark, period)), holidays, period)
     whole_year = F.sequence(_in_year(1, 1), _in_year(12, 31))
     days = _holidays_by_year(spark, period).select(F.explode(whole_year).alias("date"), "holidays")
     return (
@@ -46,6 +51,21 @@ def build_calendar(spark: SparkSession, period: Period) -> DataFrame:
     )
 
 
+def with_holiday_flag(days: DataFrame, holidays: DataFrame, period: Period, name: str = "is_holiday") -> DataFrame:
+    """Add a flag: 1 on the period's dates that occur in `holidays`, however often, and else 0."""
+    dates = holidays.select("date").where(period.contains(F.col("date"))).distinct()
+    return days.join(period.lookup(dates.withColumn(name, F.lit(1))), "date", "left").fillna({name: 0})
+
+
+def revised_calendar(calendar: DataFrame, changes: DataFrame) -> DataFrame:
+    """A calendar after the hand-kept changes: holidays added or removed (removal wins), withdrawn days gone."""
+    kind = F.col("change_type")
+    flag = F.min(F.when(kind == "add_holiday", 1).when(kind == "remove_holiday", 0)).alias("revised")
+    kept = calendar.join(withdrawn_dates(changes), "date", "left_anti")
+    flagged = kept.join(changes.groupBy("date").agg(flag), "date", "left")
+    return flagged.withColumn("is_holiday", F.coalesce("revised", "is_holiday")).select(calendar.columns)
+
+
 def holidays(changes: DataFrame, period: Period) -> DataFrame:
     """The period's holidays by rule, plus added days, less removed ones (removal wins)."""
     by_rule = _holidays_by_year(changes.sparkSession, period).select(

@@ -54,9 +54,16 @@ def trim_by_date(
     The time of day counts in the comparison, so 10:00 on the day of `after` stays. Rows with
     unreadable dates go if there is a bound; without any they stay, with a null date.
     """
-    moment = parse_moment(column_named(date_column), date_format)
-    kept = drop_empty_rows(text_rows).where(strictly_between(moment, after, before))
-    return kept.withColumn(date_column, iso_day(moment))
+    kept = text_rows.where(survives_trim(text_rows.columns, date_column, after, before, date_format))
+    return kept.withColumn(date_column, iso_day(parse_moment(column_named(date_column), date_format)))
+
+
+def survives_trim(
+    names: Sequence[str], date_column: str, after: date | None, before: date | None, date_format: str | None = None
+) -> Column:
+    """True for the rows of these columns that `trim_by_date` keeps."""
+    inside = strictly_between(parse_moment(column_named(date_column), date_format), after, before)
+    return F.coalesce(*map(column_named, names)).isNotNull() & inside
 
 
 def reformat_compact_dates(text_rows: DataFrame, date_column: str = "date") -> DataFrame:

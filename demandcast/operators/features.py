@@ -79,13 +79,17 @@ def seasonal_terms(dow: Column, doy: Column) -> dict[str, Column]:
     return terms
 
 
+def with_inputs(inputs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """All rows of `model_input`, complete or not, with `y_next` and every model input."""
+    return _with_seasonal_terms(with_row_history(coerce_types(inputs, keys), keys))
+
+
 def model_features(inputs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The training table, from the rows of `model_input`.
 
     Incomplete rows are dropped last, so they still feed their neighbours' lags and means.
     """
-    rows = _with_seasonal_terms(with_row_history(coerce_types(inputs, keys), keys))
-    return rows.select(*keys, *FEATURE_COLUMNS).dropna()
+    return with_inputs(inputs, keys).select(*keys, *FEATURE_COLUMNS).dropna()
 
 
 def household_series(readings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -101,7 +105,7 @@ def household_features(readings: DataFrame, weather: DataFrame) -> DataFrame:
     is computed once per day and attached afterwards.
     """
     history = with_row_history(household_series(readings, weather), HOUSEHOLD)
-    days = _with_seasonal_terms(with_date_parts(weather)).dropna()
+    days = day_inputs(weather).dropna()
     # Where the lags exist, so do the rolling statistics; not testing those lets Spark skip unused ones.
     complete = history.dropna(subset=["consumption", "y_next", *(f"lag_{n}" for n in LAGS)])
     return complete.join(days, "date").select(*HOUSEHOLD, *FEATURE_COLUMNS)
@@ -115,10 +119,23 @@ def latest_inputs(readings: DataFrame, weather: DataFrame) -> DataFrame:
     # Values are wrapped in structs because a collected list would skip the null ones.
     recent = F.collect_list(F.struct("consumption")).over(whole).consumption
     rows = with_row_history(tail, HOUSEHOLD).withColumns({"recent": recent, "next_date": F.lead("date").over(ordered)})
-    days = _with_seasonal_terms(with_date_parts(weather))
+    days = day_inputs(weather)
     return rows.where(F.col("next_date").isNull()).join(days, "date").select(*READING_KEY, *MODEL_INPUTS, "recent")
 
 
+def rows_to_forecast(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """The rows of `household_features` and each household's latest row, which has no `y_next`, in one pass."""
+    is_latest = F.lead("date").over(Window.partitionBy(*HOUSEHOLD).orderBy("date")).isNull()
+    history = with_row_history(household_series(readings, weather), HOUSEHOLD).withColumn("is_latest", is_latest)
+    rows = history.join(day_inputs(weather), "date").where(F.col("is_latest") | ~any_null(FEATURE_COLUMNS))
+    return rows.select(*HOUSEHOLD, *FEATURE_COLUMNS)
+
+
+def day_inputs(weather: DataFrame) -> DataFrame:
+    """The weather with the other inputs that depend on the day alone."""
+    return _with_seasonal_terms(with_date_parts(weather))
+
+
 def warehouse_features(inputs: DataFrame) -> DataFrame:
     """The warehouse's variant: decimal values, day flags, and only unlabelled rows dropped."""
     ordered = Window.orderBy("date")

@@ -8,7 +8,7 @@ from demandcast.functions.numbers import parse_number
 from demandcast.operators.cleaning import drop_empty_rows, strictly_between
 from demandcast.operators.readings import key_fault
 from demandcast.period import Period
-from demandcast.schemas import MALFORMED
+from demandcast.schemas import MALFORMED, READING_KEY
 
 
 def parse_rows(text_rows: DataFrame, period: Period) -> DataFrame:
@@ -40,20 +40,25 @@ def faulty_rows(parsed: DataFrame) -> DataFrame:
     return parsed.dropna(subset="reason").drop("day", "value")
 
 
-def greatest_per_key(numbered: DataFrame) -> DataFrame:
-    """From parsed rows with a unique `row_id`: the sound row of greatest value for each key."""
-    return (
-        numbered.where(F.col("reason").isNull())
-        .groupBy("household_id", "day")
-        .agg(F.max(F.struct("value", "row_id")).alias("chosen"))
-        .select("household_id", F.col("day").alias("date"), F.col("chosen.value").alias("kwhr"), "chosen.row_id")
-    )
+def greatest_per_key(parsed: DataFrame) -> DataFrame:
+    """The greatest `kwhr` among each key's sound rows, and their number, `n_rows`."""
+    return accepted_rows(parsed).groupBy(*READING_KEY).agg(F.max("kwhr").alias("kwhr"), F.count("*").alias("n_rows"))
 
 
-def unchosen_rows(numbered: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Every row that `greatest_per_key` left out, with its `reason`.
+def doubtful_rows(parsed: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+    """The parsed rows that have a fault or one of the repeated keys."""
+    marks = repeated_keys.select("household_id", F.col("date").alias("day"), F.lit(True).alias("is_repeated"))
+    marked = parsed.join(marks, ["household_id", "day"], "left")
+    return marked.where(F.col("reason").isNotNull() | F.col("is_repeated")).select(parsed.columns)
 
-    The join is on the row number and not on the key, so a much-repeated key cannot skew it.
+
+def unchosen_rows(doubtful: DataFrame) -> DataFrame:
+    """All doubtful rows but one of greatest value for each key, with their `reason`.
+
+    Both steps aggregate before they shuffle, so a much-repeated key cannot skew them.
     """
-    left_out = numbered.join(chosen.select("row_id"), "row_id", "left_anti").drop("row_id")
+    others = [name for name in doubtful.columns if name != "value"]
+    by_key = doubtful.where(F.col("reason").isNull()).groupBy("household_id", "day")
+    chosen = by_key.agg(F.max(F.struct("value", *others)).alias("chosen")).select("chosen.*")
+    left_out = doubtful.exceptAll(chosen.select(doubtful.columns))
     return faulty_rows(left_out.fillna({"reason": "repeated_key"}))

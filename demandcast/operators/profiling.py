@@ -10,8 +10,8 @@ from demandcast.operators.cleaning import column_named
 # One bit for each type that a text can be read as, narrowest first.
 _INTEGER, _DOUBLE, _DATE, _TIMESTAMP = 1, 2, 4, 8
 _TYPE_NAMES = {_INTEGER: "integer", _DOUBLE: "double", _DATE: "date", _TIMESTAMP: "timestamp"}
-_SPARK_TYPES = {"integer": "bigint", "timestamp": "timestamp_ntz"}
-_FRACTION_AND_ZONE = r"(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})?"
+_ZONE = r"(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9])"
+_FRACTION_AND_ZONE = rf"(?:\.[0-9]+)?{_ZONE}?"
 
 
 def infer_column_types(text_rows: DataFrame) -> DataFrame:
@@ -23,13 +23,11 @@ def infer_column_types(text_rows: DataFrame) -> DataFrame:
     entries = []
     for position, name in enumerate(text_rows.columns, start=1):
         text = column_named(name)
-        common = F.bit_and(_fitting_types(text))
-        choices = (F.when(common.bitwiseAND(bit) > 0, label) for bit, label in _TYPE_NAMES.items())
         entries.append(
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.lit(position).alias("position"),
-                F.coalesce(*choices, F.lit("string")).alias("inferred_type"),
+                _narrowest_type(text).alias("inferred_type"),
                 F.count("*").alias("n_rows"),
                 F.count_if(text.isNull()).alias("n_empty"),
             )
@@ -38,11 +36,27 @@ def infer_column_types(text_rows: DataFrame) -> DataFrame:
 
 
 def with_inferred_types(text_rows: DataFrame) -> DataFrame:
-    """Cast each column to its inferred type, at the cost of one extra pass."""
-    inferred = infer_column_types(text_rows).select("column_name", "inferred_type").collect()
-    return text_rows.withColumns(
-        {name: strict_cast(column_named(name), _SPARK_TYPES.get(kind, kind), name) for name, kind in inferred}
-    )
+    """Cast each column to its inferred type, at the cost of one extra pass.
+
+    No value is lost: integers beyond 64 bits become decimals or stay text, and a column in which
+    a time has a zone offset holds instants.
+    """
+    names = text_rows.columns
+    types = text_rows.agg(*(_spark_type(column_named(name)) for name in names)).first()
+    return text_rows.withColumns({name: strict_cast(column_named(name), kind, name) for name, kind in zip(names, types)})
+
+
+def _narrowest_type(text: Column) -> Column:
+    common = F.bit_and(_fitting_types(text))
+    return F.coalesce(*(F.when(common.bitwiseAND(bit) > 0, name) for bit, name in _TYPE_NAMES.items()), F.lit("string"))
+
+
+def _spark_type(text: Column) -> Column:
+    holds_all = (F.when(F.count(text.try_cast(kind)) == F.count(text), kind) for kind in ("bigint", "decimal(38,0)"))
+    moment = F.when(F.bool_or(text.rlike(rf"{_ZONE} *\z")), "timestamp").otherwise("timestamp_ntz")
+    inferred = _narrowest_type(text)
+    whole = F.when(inferred == "integer", F.coalesce(*holds_all, F.lit("string")))
+    return whole.when(inferred == "timestamp", moment).otherwise(inferred)
 
 
 def _fitting_types(text: Column) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from demandcast.functions.dates import day_type, weekend_flag
+from demandcast.functions.dates import day_type
 from demandcast.functions.numbers import exact_mean, exact_sum
 from demandcast.operators.weather import weather_key
+from demandcast.period import Period
 from demandcast.schemas import CITY_MEAN, GROUP_MEAN, MEAN_TEMPERATURE
 
 
@@ -59,9 +60,10 @@ def extremes(series: DataFrame, weather: DataFrame, calendar: DataFrame, keys: S
     )
 
 
-def weekday_vs_weekend(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Mean consumption and number of days on weekdays and at weekends."""
-    return series.groupBy(*keys, day_type(weekend_flag(F.col("date"))).alias("day_type")).agg(
+def weekday_vs_weekend(series: DataFrame, calendar: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Mean consumption and number of days on what the calendar calls weekdays and weekends."""
+    flagged = series.join(calendar.select("date", "is_weekend"), "date")
+    return flagged.groupBy(*keys, day_type(F.col("is_weekend")).alias("day_type")).agg(
         exact_mean(F.col("consumption"), _mean_type(keys)).alias("avg_consumption"),
         F.count("*").alias("total_days"),
     )
@@ -78,9 +80,33 @@ def city_extremes(daily: DataFrame, weather: DataFrame, calendar: DataFrame) ->
     return days.orderBy(F.desc("avg_kwh"), "type", "date")
 
 
-def city_day_types(daily: DataFrame) -> DataFrame:
+def city_day_types(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """The city's weekday and weekend means, weekdays first."""
-    return weekday_vs_weekend(daily).orderBy("day_type")
+    return weekday_vs_weekend(daily, calendar).orderBy("day_type")
+
+
+def holiday_effect(readings: DataFrame, calendar: DataFrame, period: Period, reach_days: int = 28) -> DataFrame:
+    """Each holiday's mean use beside what the same households use on comparable ordinary days.
+
+    Those are the calendar's other days, no holidays, with the same `dow` and at most `reach_days` away.
+    """
+    holidays = calendar.where(F.col("is_holiday") == 1).select(F.col("date").alias("holiday"), "dow", "is_weekend")
+    around = F.sequence(F.date_sub("holiday", reach_days), F.date_add("holiday", reach_days))
+    itself = F.col("date") == F.col("holiday")
+    days = holidays.withColumn("date", F.explode(around)).join(calendar.select("date", "dow", "is_holiday"), ["date", "dow"])
+    compared = period.lookup(days.where(itself | (F.col("is_holiday") == 0)))
+    households = (
+        readings.join(compared, "date")
+        .groupBy("holiday", "dow", "is_weekend", "household_id")
+        .agg(F.avg(F.when(itself, F.col("kwhr"))).alias("own"), F.avg(F.when(~itself, F.col("kwhr"))).alias("usual"))
+        .dropna(subset=["own", "usual"])
+    )
+    return households.groupBy(F.col("holiday").alias("date"), "dow", "is_weekend").agg(
+        F.count("*").alias("n_households"),
+        F.avg("own").alias("holiday_kwhr"),
+        F.avg("usual").alias("usual_kwhr"),
+        (F.avg("own") - F.avg("usual")).alias("extra_kwhr"),
+    )
 
 
 def temperature_response(readings: DataFrame, weather: DataFrame) -> DataFrame:

@@ -45,6 +45,11 @@ def with_roles(
     return numbered.withColumns({"role": role, "y_delta": residual()}).drop("n_rows")
 
 
+def input_names(split: DataFrame, keys: Sequence[str] = ()) -> list[str]:
+    """What a model learns from: all columns but the key, the target and those of `with_roles`."""
+    return [name for name in split.columns if name not in (*keys, "date", "y_next", "row_index", "role", "y_delta")]
+
+
 def in_roles(split: DataFrame, *roles: str) -> DataFrame:
     return split.where(F.col("role").isin(*roles))
 

@@ -1,22 +1,40 @@
-"""Jobs that prepare CSV files for loading."""
+"""Jobs that prepare CSV files for loading.
 
-from collections.abc import Mapping
+They take ragged exports: short lines are padded and blank ones skipped. Lines with too many fields
+or bad quotes go whole, with the reason, to a CSV named like the destination with `REJECTED_SUFFIX`.
+"""
+
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.operators.calendar import build_calendar, date_spine
-from demandcast.operators.cleaning import reformat_compact_dates, trim_by_date
+from demandcast.operators.cleaning import column_named, reformat_compact_dates, survives_trim, trim_by_date
 from demandcast.operators.profiling import infer_column_types
 from demandcast.period import Period
-from demandcast.sources.csv import read_csv, recover_csv, write_csv
+from demandcast.schemas import MALFORMED
+from demandcast.sources.csv import (
+    SHAPE,
+    read_csv,
+    read_csv_lines,
+    read_csv_shapes,
+    recover_csv,
+    replacing_csv,
+    write_csv,
+)
+from demandcast.sources.files import Location
+
+REJECTED_SUFFIX = "_rejected"
 
 
-def reformat_csv_dates(spark: SparkSession, source: str, destination: str, date_column: str = "date") -> None:
+def reformat_csv_dates(
+    spark: SparkSession, source: str, destination: str, date_column: str = "date", *, multiline: bool = False
+) -> None:
     """Copy a CSV with ISO dates in place of yyyyMMdd; an impossible date publishes nothing."""
-    write_csv(reformat_compact_dates(read_csv(spark, source), date_column), destination)
+    _rewrite(spark, source, destination, lambda rows: reformat_compact_dates(rows, date_column), multiline)
 
 
 def trim_csv(
@@ -28,30 +46,68 @@ def trim_csv(
     before: date | None = None,
     destination: str | None = None,
     date_format: str | None = None,
+    multiline: bool = False,
 ) -> None:
     """Keep a CSV's rows strictly between two bounds, with their dates as 'yyyy-MM-dd'.
 
     Without a destination the result takes the place of the source, once it is complete.
     """
-    recover_csv(spark, source)
-    rows = read_csv(spark, source)
-    write_csv(trim_by_date(rows, date_column, after, before, date_format), destination or source)
 
+    def trim(rows: DataFrame) -> DataFrame:
+        return trim_by_date(rows, date_column, after, before, date_format)
 
-def trim_csv_to_period(spark: SparkSession, source: str, destination: str, date_column: str, period: Period) -> None:
-    trim_csv(spark, source, date_column, after=period.day_before, before=period.day_after, destination=destination)
+    _rewrite(spark, source, destination or source, trim, multiline)
 
 
-def write_calendar_csv(spark: SparkSession, period: Period, definitions: str, dates: str) -> None:
+def trim_csv_to_period(
+    spark: SparkSession, source: str, destination: str, date_column: str, period: Period, *, multiline: bool = False
+) -> None:
+    bounds = {"after": period.day_before, "before": period.day_after}
+    trim_csv(spark, source, date_column, **bounds, destination=destination, multiline=multiline)
+
+
+def take_in_csv(spark: SparkSession, source: str, destination: str, date_column: str, period: Period) -> DataFrame:
+    """Trim a ragged export to the period, and account for every one of its data lines.
+
+    Each gets a row with its `shape`, its fields, the `raw_line` if it was rejected, and `is_kept`.
+    """
+    trim_csv_to_period(spark, source, destination, date_column, period)
+    lines = read_csv_lines(spark, source)
+    names = lines.drop(MALFORMED, SHAPE).columns
+    kept = survives_trim(names, date_column, period.day_before, period.day_after)
+    return lines.select(
+        F.col(SHAPE).alias("shape"),
+        *map(column_named, names),
+        F.col(MALFORMED).alias("raw_line"),
+        F.when(kept, 1).otherwise(0).alias("is_kept"),
+    )
+
+
+def write_calendar_csv(
+    spark: SparkSession, period: Period, definitions: str, dates: str, holidays: DataFrame | None = None
+) -> None:
     """Write the calendar with its day attributes, and the bare list of its dates."""
-    write_csv(build_calendar(spark, period), definitions)
+    write_csv(build_calendar(spark, period, holidays), definitions)
     write_csv(date_spine(spark, period), dates)
 
 
-def profile_csv(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+def profile_csv(spark: SparkSession, sources: Mapping[str, str], *, multiline: bool = False) -> DataFrame:
     """The inferred type of every column of several CSV inputs, given as name and path."""
     profiles = (
-        infer_column_types(read_csv(spark, path)).select(F.lit(name).alias("source"), "*")
+        infer_column_types(read_csv(spark, path, multiline=multiline)).select(F.lit(name).alias("source"), "*")
         for name, path in sources.items()
     )
     return reduce(DataFrame.union, profiles)
+
+
+def _rewrite(
+    spark: SparkSession, source: str, destination: str, transform: Callable[[DataFrame], DataFrame], multiline: bool
+) -> None:
+    """The source is read a second time only if there are lines to reject, or earlier ones to clear."""
+    recover_csv(spark, source)
+    rows, seen = read_csv_shapes(spark, source, multiline=multiline), Observation()
+    sound = rows.observe(seen, F.count(MALFORMED).alias("misfits")).where(F.col(MALFORMED).isNull())
+    rejected = Location(spark, destination.rstrip("/") + REJECTED_SUFFIX)
+    with replacing_csv(transform(sound.drop(MALFORMED, SHAPE)), destination):
+        if seen.get["misfits"] or (rejected.exists() and destination != source):
+            write_csv(rows.select(MALFORMED, SHAPE).toDF("line", "reason").dropna(), rejected.path)

@@ -28,13 +28,15 @@ class ForecastRun:
     """The whole chain for one period.
 
     `input_dir` holds `energy` (date column `Date`) and `weather` (yyyyMMdd dates), each a folder
-    or a `.csv` file. `output_dir` receives `csv/`, `warehouse/` and `progress/`.
+    or a `.csv` file. `output_dir` receives `csv/`, `warehouse/` and `progress/`. Set `multiline`
+    if their quoted fields may hold line breaks.
     """
 
     input_dir: str
     output_dir: str
     period: Period | None = None
     settings: TrainingSettings = TrainingSettings()
+    multiline: bool = False
 
     def run(self, spark: SparkSession) -> DataFrame:
         """Run the stages that are not finished yet, and return a one-row summary.
@@ -44,7 +46,7 @@ class ForecastRun:
         have changed since, the run is refused rather than mixed with the earlier one.
         """
         warehouse = Warehouse(spark, f"{self.output_dir}/warehouse", self.period or session_period(spark))
-        identity = repr((self._input_digest(spark), warehouse.period, self.settings))
+        identity = repr((self._input_digest(spark), warehouse.period, self.settings, self.multiline))
         for name, stage in self.stages(warehouse).items():
             marker = Location(spark, f"{self.output_dir}/progress/{name}.json")
             if not marker.exists():
@@ -60,10 +62,11 @@ class ForecastRun:
         energy, weather = self._inputs(spark)
         files = LoadFiles.in_folder(f"{self.output_dir}/csv")
         reformatted = f"{self.output_dir}/csv/weather_reformatted"
+        raw = {"multiline": self.multiline}
         return {
-            "reformat_weather": lambda: reformat_csv_dates(spark, weather, reformatted),
+            "reformat_weather": lambda: reformat_csv_dates(spark, weather, reformatted, **raw),
             "calendar": lambda: write_calendar_csv(spark, period, files.date_definitions, files.calendar),
-            "trim_energy": lambda: trim_csv_to_period(spark, energy, files.energy, "Date", period),
+            "trim_energy": lambda: trim_csv_to_period(spark, energy, files.energy, "Date", period, **raw),
             "trim_weather": lambda: trim_csv_to_period(spark, reformatted, files.weather, "date", period),
             "warehouse": lambda: build_warehouse(warehouse, files),
             "reports": lambda: publish_reports(warehouse),
@@ -87,7 +90,7 @@ def publish_reports(warehouse: Warehouse) -> None:
     warehouse.publish_all(
         monthly_summary=reports.city_months(daily, weather),
         consumption_extremes=reports.city_extremes(daily, weather, calendar),
-        weekday_vs_weekend=reports.city_day_types(daily),
+        weekday_vs_weekend=reports.city_day_types(daily, calendar),
     )
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from demandcast.errors import IntegrityError
 from demandcast.functions.dates import parse_moment
 from demandcast.operators import meter_text, weather
-from demandcast.operators.features import warehouse_features
+from demandcast.operators.features import model_input, warehouse_features
 from demandcast.operators.integrity import table_rules
 from demandcast.operators.readings import latest_readings, rejected_deliveries
 from demandcast.operators.reports import city_average
 from demandcast.period import Period
 from demandcast.plans.warehouse import Warehouse
 from demandcast.schemas import AREA, DAY, METER_CSV, READING_KEY, WAREHOUSE_TABLES, WEATHER_CSV
-from demandcast.session import materialize, side_by_side
+from demandcast.session import broadcast_if_few, materialize, side_by_side
 from demandcast.sources.csv import read_csv, read_csv_leniently
 
 _PROGRESS = "loaded_in_run"
@@ -45,23 +45,22 @@ def load_readings(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     return warehouse.publish("energy", latest_readings(deliveries, warehouse.period), READING_KEY)
 
 
-def load_meter_csv(warehouse: Warehouse, path: str, *, strict: bool = False) -> DataFrame:
+def load_meter_csv(warehouse: Warehouse, path: str, *, strict: bool = False, multiline: bool = False) -> DataFrame:
     """Replace `energy` from a trimmed meter CSV, keeping the greatest value of each key.
 
     Every input row is either loaded or quarantined. In strict mode, a single row that would
     be quarantined fails the load instead, and nothing changes.
     """
-    rows = read_csv_leniently(warehouse.spark, path, METER_CSV)
-    # The checkpoint fixes the row numbers, and spares a second parse.
-    numbered = materialize(
-        meter_text.parse_rows(rows, warehouse.period).withColumn("row_id", F.monotonically_increasing_id())
-    )
-    chosen = materialize(meter_text.greatest_per_key(numbered))
-    left_out = meter_text.unchosen_rows(numbered, chosen)
+    rows = read_csv_leniently(warehouse.spark, path, METER_CSV, multiline=multiline)
+    parsed = meter_text.parse_rows(rows, warehouse.period)
+    keys = materialize(meter_text.greatest_per_key(parsed))
+    repeated = broadcast_if_few(keys.where(F.col("n_rows") > 1))
+    left_out = meter_text.unchosen_rows(materialize(meter_text.doubtful_rows(parsed, repeated)))
     if strict and (faults := left_out.groupBy("reason").count().collect()):
         raise IntegrityError(f"{path} has rows that cannot be loaded: {dict(sorted(faults))}")
     warehouse.quarantine("energy", left_out)
-    return warehouse.publish("energy", chosen.drop("row_id"), READING_KEY)
+    # Parsing checked every id and date, and the aggregate made the keys unique.
+    return warehouse.publish("energy", keys.drop("n_rows"))
 
 
 def load_weather(warehouse: Warehouse, raw: DataFrame, day: Column | None = None) -> DataFrame:
@@ -71,10 +70,9 @@ def load_weather(warehouse: Warehouse, raw: DataFrame, day: Column | None = None
     return warehouse.publish("weather", screened.accepted, DAY)
 
 
-def load_weather_csv(warehouse: Warehouse, path: str) -> DataFrame:
+def load_weather_csv(warehouse: Warehouse, path: str, *, multiline: bool = False) -> DataFrame:
     """Replace `weather` from a CSV with ISO dates."""
-    # Spark notices a malformed field only in the columns it reads, so all are read once.
-    rows = materialize(read_csv_leniently(warehouse.spark, path, WEATHER_CSV))
+    rows = materialize(read_csv_leniently(warehouse.spark, path, WEATHER_CSV, multiline=multiline))
     return load_weather(warehouse, rows, parse_moment(F.col("date")).cast("date"))
 
 
@@ -85,30 +83,32 @@ def load_area_weather(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return warehouse.publish("area_weather", screened.accepted, (*AREA, *DAY))
 
 
-def build_warehouse(warehouse: Warehouse, files: LoadFiles) -> DataFrame:
+def build_warehouse(warehouse: Warehouse, files: LoadFiles, *, multiline: bool = False) -> DataFrame:
     """Rebuild every table from the CSV inputs, and return the model input view.
 
-    The loaded calendar decides which days the warehouse accepts from then on.
+    No table is replaced before all are written and checked, so a failed build leaves the earlier
+    ones readable. The loaded calendar decides which days the warehouse accepts from then on.
     """
-    spark = warehouse.spark
+    spark, earlier_period = warehouse.spark, warehouse.period
     calendar, definitions = (
         read_csv(spark, getattr(files, name), WAREHOUSE_TABLES[name]) for name in ("calendar", "date_definitions")
     )
     warehouse.period = Period.of(calendar)
-    warehouse.recreate()
-
-    side_by_side(
-        spark,
-        lambda: warehouse.publish("calendar", calendar, DAY),
-        lambda: warehouse.publish("date_definitions", definitions, DAY),
-        lambda: load_weather_csv(warehouse, files.weather),
-        lambda: load_meter_csv(warehouse, files.energy),
-    )
-    warehouse.publish("avg_consumption", city_average(warehouse.read("energy")), DAY)
-
-    view = warehouse.create_view()
-    warehouse.publish("features_daily", warehouse_features(view), DAY)
-    return view
+    try:
+        with warehouse.publishing_together():
+            _, days, conditions, readings = side_by_side(
+                spark,
+                lambda: warehouse.publish("calendar", calendar, DAY),
+                lambda: warehouse.publish("date_definitions", definitions, DAY),
+                lambda: load_weather_csv(warehouse, files.weather, multiline=multiline),
+                lambda: load_meter_csv(warehouse, files.energy, multiline=multiline),
+            )
+            daily = warehouse.publish("avg_consumption", city_average(readings), DAY, warehouse)
+            warehouse.publish("features_daily", warehouse_features(model_input(daily, conditions, days)), DAY)
+    except Exception:
+        warehouse.period = earlier_period
+        raise
+    return warehouse.create_view()
 
 
 def backfill_readings(

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcast.errors import ModelError
 from demandcast.ml.forecaster import Forecaster, newest_model
 from demandcast.operators import features, reports, weather
 from demandcast.operators.calendar import build_calendar
@@ -17,21 +18,23 @@ from demandcast.schemas import AREA, HOUSEHOLD, READING_KEY
 from demandcast.sources.inputs import read_input
 
 WAREHOUSE_SETTING = "spark.demandcast.warehouse"
+MODEL_SETTING = "spark.demandcast.modelTable"
 
 
 class Study:
     """Lazy frames over the raw tables, which Spark optimizes as a whole for each use.
 
-    If the session names a warehouse in `WAREHOUSE_SETTING`, the readings, weather, daily means
-    and household features stored there are read in place of deriving them again.
+    If the session names a warehouse in `WAREHOUSE_SETTING`, the readings, weather, day attributes,
+    daily means and household features stored there are read in place of deriving them again, unless
+    they have fallen behind the tables that they stem from.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, period: Period | None = None):
         self.spark = spark
         self.data_dir = data_dir
         folder = spark.conf.get(WAREHOUSE_SETTING, None)
-        self._source = Warehouse(spark, folder) if folder else None
-        self.period = period or (self._source.period if self._source else session_period(spark))
+        self.source = Warehouse(spark, folder) if folder else None
+        self.period = period or (self.source.period if self.source else session_period(spark))
 
     def raw(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
@@ -39,7 +42,8 @@ class Study:
     @cached_property
     def calendar(self) -> DataFrame:
         """The calendar, ready to be joined to a table of any size."""
-        return self.period.lookup(build_calendar(self.spark, self.period))
+        days = self._stored_or("date_definitions", lambda: build_calendar(self.spark, self.period))
+        return self.period.lookup(days)
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -95,13 +99,23 @@ class Study:
 
     @cached_property
     def saved_model(self) -> Forecaster:
-        """The newest of the models handed over for scoring."""
+        """The model to score with.
+
+        That is the newest in the warehouse table that `MODEL_SETTING` names, or else the warehouse's
+        promoted model, or else the newest of those handed over.
+        """
+        chosen = self.spark.conf.get(MODEL_SETTING, None)
+        if chosen and not self.source:
+            raise ModelError(f"name the warehouse that holds {chosen}")
+        if chosen or (self.source and self.source.is_current("promoted_model")):
+            return newest_model(self.source.read(chosen or "promoted_model"), hidden=None)
         return newest_model(self.raw("saved_models"))
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        if self._source and self._source.table(name).exists():
-            return self._source.read(name).where(self.period.contains(F.col("date")))
-        return derive()
+        if not self.source or not self.source.is_current(name):
+            return derive()
+        table = self.source.table(name)
+        return table.read(self.period.months() if table.layout else None).where(self.period.contains(F.col("date")))
 
 
 def workspace(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Study, Warehouse]:

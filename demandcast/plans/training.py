@@ -1,7 +1,8 @@
 """Jobs that train forecasters and store the models with their evaluation."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Row, Window
@@ -20,7 +21,8 @@ from demandcast.operators.evaluation import accuracy, chart_rows
 from demandcast.operators.splits import FIT, TEST, VALIDATION, in_roles, with_roles
 from demandcast.plans.warehouse import Warehouse
 from demandcast.schemas import DAY, READING_KEY
-from demandcast.session import materialize, small_frame
+from demandcast.session import materialize, side_by_side, small_frame
+from demandcast.sources.tables import Table
 
 TUNING_LAYERS = ((32, 16), (64, 32), (128, 64))
 TUNING_RATES = (0.001, 0.003, 0.01)
@@ -41,7 +43,7 @@ def fit_city_network(split: DataFrame, settings: TrainingSettings = TrainingSett
 
 
 def train_and_evaluate(warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
-    """Train on `features_daily`, and score the held-out days with the model as saved.
+    """Train on all inputs of `features_daily`, and score the held-out days with the model as saved.
 
     Publishes `city_models`, `city_history`, `city_chart`, `city_importance` and, as the
     result, `city_predictions`.
@@ -53,15 +55,37 @@ def train_and_evaluate(warehouse: Warehouse, settings: TrainingSettings = Traini
     test_rows = in_roles(split, TEST)
     scored = materialize(model.score(test_rows).select("date", "consumption", "y_next", "y_pred"))
     scores = accuracy(scored).drop("n_test").first().asDict()
+    importances = permutation_importance(model, test_rows, DAY, settings.seed)
     warehouse.publish_all(
         city_history=trained.history,
-        city_importance=most_important(permutation_importance(model, test_rows, DAY, settings.seed)),
+        city_importance=most_important(importances, inputs=model.scaler.names),
         city_chart=chart_rows(scored),
         city_predictions=scored.withColumns({name: F.lit(score).cast("double") for name, score in scores.items()}),
     )
     return warehouse.read("city_predictions")
 
 
+def train_feature_sets(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Train side by side on each named feature table's own columns, and forecast its held-out days.
+
+    Each network is saved to `<name>_models`, and scores as reloaded from there.
+    """
+
+    def train(name: str, features: DataFrame) -> DataFrame:
+        split = materialize(with_roles(coerce_types(features).dropna()))
+        model = save_model(warehouse.table(f"{name}_models"), fit_city_network(split, settings).model)
+        inputs = F.lit(list(model.scaler.names)).alias("inputs")
+        scored = model.score(in_roles(split, TEST))
+        return scored.select(F.lit(name).alias("feature_set"), "date", inputs, "consumption", "y_next", "y_pred")
+
+    forecasts = side_by_side(warehouse.spark, *(partial(train, *entry) for entry in tables.items()))
+    own = Window.partitionBy("feature_set")
+    errors = {"baseline_mae": metrics.baseline_mae().over(own), "model_mae": metrics.mae().over(own)}
+    return reduce(DataFrame.union, forecasts).withColumns(errors).drop("consumption")
+
+
 def tune_city_network(
     warehouse: Warehouse,
     split: DataFrame,
@@ -129,11 +153,11 @@ def train_pooled_network(
 
     A stopped run resumes when it is started again on the same warehouse.
     """
-    split = materialize(in_roles(split, FIT, VALIDATION, TEST))
-    trained = train_pooled(split, f"{warehouse.folder}/pooled_progress", settings)
+    rows = _store_by_role(warehouse, split)
+    trained = train_pooled(rows.read([FIT, VALIDATION]), f"{warehouse.folder}/pooled_progress", settings)
     warehouse.publish("pooled_history", small_frame(warehouse.spark, trained.schedule.history(), HISTORY_SCHEMA))
     model = save_model(warehouse.table("pooled_models"), trained.model)
-    return model.score(in_roles(split, TEST)).select(*READING_KEY, "consumption", "y_next", "y_pred")
+    return model.score(rows.read([TEST])).select(*READING_KEY, "consumption", "y_next", "y_pred")
 
 
 def retrain_saved_model(
@@ -144,31 +168,37 @@ def retrain_saved_model(
     The warehouse's `saved_models` starts as a copy of the given ones and gains one version.
     """
     old = newest_model(saved_models)
-    split = materialize(in_roles(split, FIT, VALIDATION, TEST))
-    trained = train_pooled(split, f"{warehouse.folder}/retrain_progress", settings, start=old)
+    rows = _store_by_role(warehouse, split)
+    trained = train_pooled(rows.read([FIT, VALIDATION]), f"{warehouse.folder}/retrain_progress", settings, start=old)
     warehouse.publish("retrain_history", small_frame(warehouse.spark, trained.schedule.history(), HISTORY_SCHEMA))
 
     registry = warehouse.table("saved_models")
     if not registry.exists():
         registry.replace(saved_models)
     new = save_model(registry, trained.model)
-    return in_roles(split, VALIDATION, TEST).select(
+    return rows.read([VALIDATION, TEST]).select(
         *READING_KEY, "role", "y_next", old.prediction().alias("old_pred"), new.prediction().alias("new_pred")
     )
 
 
 def train_linear_model(warehouse: Warehouse, split: DataFrame) -> DataFrame:
     """Fit and publish `linear_model`, and return its terms with the held-out errors."""
-    split = materialize(in_roles(split, FIT, VALIDATION, TEST))
-    model = fit_linear(in_roles(split, FIT, VALIDATION))
+    rows = _store_by_role(warehouse, split)
+    model = fit_linear(rows.read([FIT, VALIDATION]))
     terms, errors = small_frame(warehouse.spark, [], TERMS_SCHEMA), (None, None)
     if model:
         terms = warehouse.publish("linear_model", small_frame(warehouse.spark, model.terms(), TERMS_SCHEMA))
-        errors = model.score(in_roles(split, TEST)).agg(metrics.mae(), metrics.baseline_mae()).first()
+        errors = model.score(rows.read([TEST])).agg(metrics.mae(), metrics.baseline_mae()).first()
     test_mae, baseline_mae = (F.lit(error).cast("double") for error in errors)
     return terms.select("term", "coefficient", test_mae.alias("test_mae"), baseline_mae.alias("baseline_mae"))
 
 
+def _store_by_role(warehouse: Warehouse, split: DataFrame) -> Table:
+    """Compute the split once, as columns and by role, so that each later step reads only its own part."""
+    warehouse.publish("training_rows", in_roles(split, FIT, VALIDATION, TEST))
+    return warehouse.table("training_rows")
+
+
 def _require_models(outcomes: list[Row]) -> list[Row]:
     if not outcomes or outcomes[0].model is None:
         raise ModelError("there are no fit rows to train on")

@@ -1,6 +1,9 @@
 """The warehouse: named, checked tables under one folder."""
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +15,22 @@ from demandcast.period import Period, session_period
 from demandcast.schemas import WAREHOUSE_TABLES
 from demandcast.session import side_by_side, work_folder
 from demandcast.sources.catalog import Catalog
-from demandcast.sources.tables import Table, by_month
+from demandcast.sources.files import Location
+from demandcast.sources.tables import Layout, Staged, Table, by_month
 
 MODEL_INPUT_VIEW = "v_daily_model_input"
 
-# The tables that grow with the households and change in part; all others are written whole.
+# The tables that grow with the households and are changed or read in part; all others are written whole.
 _LAYOUTS = {
     "energy": by_month(),
-    "household_features": by_month(),
+    "merged_corrections": by_month(),
+    "household_features": by_month(regroup=False),
     "next_day_forecasts": by_month("forecast_date"),
+    "training_rows": Layout("role", regroup=False),
 }
+# The tables that are computed from others, and so can fall behind them.
+_SOURCES = {"avg_consumption": ("energy",), "household_features": ("energy", "weather")}
+_ORIGIN = "derived_from"
 
 
 class Warehouse:
@@ -41,6 +50,7 @@ class Warehouse:
     ):
         self.spark = spark
         self.folder = work_folder(spark, folder)
+        self._held_back: dict[str, tuple[Staged, Warehouse | None]] | None = None
         self.period = period or self.calendar_period() or session_period(spark)
         self._catalog = Catalog(spark, database, self.folder) if database else None
 
@@ -54,15 +64,44 @@ class Warehouse:
         """The days of the stored calendar, if it has been loaded."""
         return Period.of(self.read("calendar")) if self.table("calendar").folders() else None
 
-    def publish(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, key: Sequence[str] = (), origin: Warehouse | None = None
+    ) -> DataFrame:
         """Replace a table and return it as read back.
 
         With a `key`, the written rows must have it unique and non-null, and their dates in the
-        calendar. If they do not, or if writing fails, the earlier table stays as it was.
+        calendar. If they do not, or if writing fails, the earlier table stays as it was. `origin`
+        is the warehouse from whose present tables the rows were computed, if any.
         """
-        stored = self.table(name).replace(rows, table_rules(key, self.period) if key else None)
+        table = self.table(name)
+        staged = table.stage(rows, table_rules(key, self.period) if key else None)
+        if self._held_back is None:
+            self._commit(name, staged, origin)
+        else:
+            self._held_back[name] = staged, origin
+        return table.read_staged(staged)
+
+    @contextmanager
+    def publishing_together(self) -> Iterator[None]:
+        """Hold back the tables that a block publishes until all of them are written and checked."""
+        self._held_back = {}
+        try:
+            yield
+            for name, (staged, origin) in self._held_back.items():
+                self._commit(name, staged, origin)
+        finally:
+            self._held_back = None
+
+    def is_current(self, name: str) -> bool:
+        """Whether a table exists and stems from the present version of each stored table it depends on."""
+        table = self.table(name)
+        return table.exists() and table.notes().get(_ORIGIN) == _origin_note(name, self).get(_ORIGIN)
+
+    def note_origin(self, name: str, origin: Warehouse | None) -> None:
+        """Record the `origin`, as in `publish`, of a table that was changed in place."""
+        table = self.table(name)
+        table.commit(Staged(table.read().schema, {}), notes=_origin_note(name, origin))
         self.declare(name)
-        return stored
 
     def publish_all(self, **tables: DataFrame) -> None:
         """Replace several independent tables side by side."""
@@ -70,11 +109,11 @@ class Warehouse:
 
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep the rows that the latest load of a table rejected."""
-        return self.table(f"quarantine/{name}").replace(rows)
+        return self.publish(f"quarantine/{name}", rows)
 
     def declare(self, name: str) -> None:
         """Point the SQL catalog, if there is one, at a table's current version."""
-        if self._catalog:
+        if self._catalog and name.isidentifier():
             self._catalog.declare_table(name, self.table(name))
 
     def recreate(self) -> None:
@@ -94,6 +133,18 @@ class Warehouse:
             self._catalog.declare_view(MODEL_INPUT_VIEW, joined)
         return expose_model_input(model_input(*map(self.read, parts)))
 
+    def _commit(self, name: str, staged: Staged, origin: Warehouse | None) -> None:
+        table = self.table(name)
+        table.commit(staged, replacing=table.folders(), notes=_origin_note(name, origin))
+        self.declare(name)
+
+
+def _origin_note(name: str, origin: Warehouse | None) -> dict:
+    """The place and present version of each table in `origin` that the table `name` is computed from."""
+    sources = [origin.table(source) for source in _SOURCES.get(name, ())] if origin else []
+    versions = {Location(table.spark, table.path).qualified(): table.version() for table in sources if table.exists()}
+    return {_ORIGIN: versions} if versions else {}
+
 
 def expose_model_input(inputs: DataFrame) -> DataFrame:
     """Register a daily model input as the session's view, and return it as read from there."""

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.ml.segments import cluster_profiles, weekly_profiles
 from demandcast.operators import estimates, reports
+from demandcast.operators.calendar import revised_calendar
 from demandcast.plans.study import Study, workspace
-from demandcast.schemas import AREA, HOUSEHOLD
+from demandcast.schemas import AREA, DAY, HOUSEHOLD
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,16 @@ def consumption_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_vs_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the city's mean daily consumption on weekdays and at weekends."""
-    return reports.city_day_types(Study(spark, data_dir).city_series)
+    study = Study(spark, data_dir)
+    return reports.city_day_types(study.city_series, study.calendar)
+
+
+def holiday_effect(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the hand-kept changes to the stored calendar, and set each holiday's use against ordinary days."""
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    stored = warehouse.table("date_definitions")
+    revised = revised_calendar(stored.read() if stored.exists() else study.calendar, study.raw("calendar_changes"))
+    return reports.holiday_effect(study.readings, warehouse.publish("date_definitions", revised, DAY), study.period)
 
 
 def household_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +50,8 @@ def household_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_weekday_vs_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each household's mean consumption on weekdays and at weekends."""
-    return reports.weekday_vs_weekend(Study(spark, data_dir).household_series, HOUSEHOLD)
+    study = Study(spark, data_dir)
+    return reports.weekday_vs_weekend(study.household_series, study.calendar, HOUSEHOLD)
 
 
 def household_temperature_response(spark: SparkSession, data_dir: str) -> DataFrame:

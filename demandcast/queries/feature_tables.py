@@ -38,7 +38,7 @@ def household_features(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store the training table of every household."""
     study, warehouse = workspace(spark, data_dir, output_dir)
     rows = features.household_features(study.readings, study.weather)
-    return warehouse.publish("household_features", rows, READING_KEY)
+    return warehouse.publish("household_features", rows, READING_KEY, study.source)
 
 
 def household_day_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from demandcast.ml.importance import most_important, permutation_importance
 from demandcast.ml.linear import backtest
 from demandcast.ml.series import score_per_series
 from demandcast.operators.evaluation import chart_rows
+from demandcast.operators.features import model_features, rows_to_forecast
 from demandcast.operators.splits import TEST, in_roles, with_roles
-from demandcast.plans import training
+from demandcast.plans import forecasting, training
 from demandcast.plans.study import Study, workspace
 from demandcast.plans.warehouse import Warehouse
 from demandcast.queries import feature_tables
-from demandcast.schemas import AREA, DAY, HOUSEHOLD, READING_KEY
+from demandcast.schemas import AREA, DAY, HOUSEHOLD, READING_KEY, WEATHER_MEASURES
 from demandcast.session import materialize
 
 BACKTEST_MONTHS = 12
@@ -25,6 +26,25 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
     return training.train_and_evaluate(warehouse)
 
 
+def city_next_day_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast the city's next day with its saved network, training that first if need be."""
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    daily_input = materialize(study.city_input)
+    if not warehouse.table("city_models").exists():
+        warehouse.publish("features_daily", model_features(daily_input), DAY)
+        training.train_and_evaluate(warehouse)
+    return forecasting.forecast_city(warehouse, daily_input)
+
+
+def feature_sets_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the city's network on the standard inputs, without weather and with day flags, to show what each adds."""
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    standard = materialize(model_features(study.city_input))
+    flagged = standard.join(study.calendar.select("date", "is_weekend", "is_holiday"), "date")
+    tables = {"standard": standard, "no_weather": standard.drop(*WEATHER_MEASURES), "day_flags": flagged}
+    return training.train_feature_sets(warehouse, tables)
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every epoch of the city network's training, with its rate cuts and early stop."""
     return training.fit_city_network(Study(spark, data_dir).city_split).history
@@ -74,6 +94,15 @@ def household_networks_train(spark: SparkSession, data_dir: str, output_dir: str
     return forecasts.select(*READING_KEY, "method", "consumption", "y_next", "y_pred")
 
 
+def household_networks_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score each household's history and next day with its own saved network, training those first if need be."""
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    rows = rows_to_forecast(study.readings, study.weather)
+    if not warehouse.table("household_models").exists():
+        training.train_each_series(warehouse, "household", study.household_split, HOUSEHOLD)
+    return forecasting.score_households(warehouse, rows)
+
+
 def pooled_network_train(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train one network on all households together, resumably, and predict their held-out days."""
     study, warehouse = workspace(spark, data_dir, output_dir)
@@ -86,6 +115,18 @@ def saved_model_retrain(spark: SparkSession, data_dir: str, output_dir: str | No
     return training.retrain_saved_model(warehouse, study.raw("saved_models"), study.household_split)
 
 
+def model_promotion_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast with the best of the handed-over, pooled and retrained networks, training the last two if need be."""
+    study, warehouse = workspace(spark, data_dir, output_dir)
+    handed_over, rows = study.raw("saved_models"), materialize(rows_to_forecast(study.readings, study.weather))
+    split = with_roles(rows.dropna(subset="y_next"), HOUSEHOLD)
+    if not warehouse.table("pooled_models").exists():
+        training.train_pooled_network(warehouse, split)
+    if not warehouse.table("saved_models").exists():
+        training.retrain_saved_model(warehouse, handed_over, split)
+    return forecasting.promote_and_forecast(warehouse, handed_over, split, rows.where(F.col("y_next").isNull()))
+
+
 def pooled_linear_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a linear model of the next-day change over all households, as a readable benchmark."""
     study, warehouse = workspace(spark, data_dir, output_dir)

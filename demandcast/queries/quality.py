@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.dates import parse_compact_date
 from demandcast.operators import audits, estimates, gaps, integrity
+from demandcast.operators.anomalies import anomalous_readings
 from demandcast.operators.calendar import build_calendar, date_spine
 from demandcast.operators.features import feature_fates
 from demandcast.period import session_period
@@ -68,6 +69,11 @@ def household_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.find_gaps(Study(spark, data_dir).readings)
 
 
+def household_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find readings far outside their household's recent use, such as spikes, sign errors and outages."""
+    return anomalous_readings(Study(spark, data_dir).readings)
+
+
 def household_fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every household an unbroken daily series, filled from the neighbouring days."""
     return gaps.fill_gaps(Study(spark, data_dir).readings)

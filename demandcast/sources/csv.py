@@ -1,18 +1,33 @@
-"""CSV files with a header, read and written so that any text survives the round trip."""
+"""CSV files with a header, read and written so that any text survives the round trip.
 
+By default every line is a row, whether it ends in LF, CRLF or CR, so files of any size are shared
+among tasks. With `multiline`, quoted fields may hold line breaks, and each file is read by one task.
+The caller chooses; only a folder that `write_csv` filled says for itself that it needs the latter.
+Blank lines are not rows, and an empty field is null.
+"""
+
+import csv
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType
 
+from demandcast.functions.dates import parse_moment
+from demandcast.operators.cleaning import column_named
 from demandcast.schemas import MALFORMED
 from demandcast.sources.files import Location
 
-# A file that may hold quoted line breaks is read by one task, so written files stay task-sized.
+# Keeps written files task-sized, in case they hold line breaks and cannot be shared.
 ROWS_PER_FILE = 5_000_000
-LARGE_FILE_BYTES = 512 * 1024**2
+# How a line compares with the header. A line with bad quotes leaves one open, or goes on after one.
+SHAPE = "line_shape"
+WHOLE, SHORT, OVERLONG, BAD_QUOTES, BLANK = "whole", "short", "overlong", "bad_quotes", "blank"
 
-# RFC 4180 quoting, with spaces kept and an empty field meaning null.
+# RFC 4180 quoting, with spaces kept.
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -21,30 +36,50 @@ _DIALECT = {
     "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
 }
-_KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+_FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
+_LINE_BREAKS_MARKER = "_has_line_breaks.json"
+_Reader = DataFrameReader | DataStreamReader
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, *, multiline: bool = False) -> DataFrame:
     """Read a CSV file or folder; a row that does not fit fails the job.
 
-    A schema binds by position, whatever the header says. Without one, columns take the
-    header's names and stay text, and all files of a folder must have the same header.
+    A schema binds by position, whatever the header says, and needs every field. Without one,
+    columns take the header's names and stay text, short rows are padded with nulls, and all files
+    of a folder must have the same header.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=not _should_split(spark, path))
-    ignore_headers = bool(schema) or Location(spark, path).is_file()
-    return reader.csv(path, schema=schema, enforceSchema=ignore_headers)
+    rows = read_csv_leniently(spark, path, schema, multiline=multiline)
+    failure = F.raise_error(F.concat(F.lit(f"a row of {path} does not fit: "), F.left(MALFORMED, F.lit(200))))
+    return rows.where(F.when(F.col(MALFORMED).isNull(), True).otherwise(failure)).drop(MALFORMED)
+
+
+def read_csv_leniently(
+    spark: SparkSession, path: str, schema: str | None = None, *, multiline: bool = False
+) -> DataFrame:
+    """Like `read_csv`, but a row that does not fit is kept, with its line in `MALFORMED`."""
+    return read_csv_shapes(spark, path, schema, multiline=multiline).drop(SHAPE)
+
+
+def read_csv_shapes(
+    spark: SparkSession, path: str, schema: str | None = None, *, multiline: bool = False
+) -> DataFrame:
+    """The rows of `read_csv_leniently`, each with its `SHAPE`."""
+    return _rows(spark.read, Location(spark, path), schema, multiline)
 
 
-def read_csv_leniently(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like `read_csv`, but rows that do not fit are kept and marked in `MALFORMED`."""
-    reader = spark.read.options(**_DIALECT, **_KEEP_MALFORMED, multiLine=not _should_split(spark, path))
-    return reader.csv(path, schema=f"{schema}, {MALFORMED} string")
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_csv_shapes` with a row for every blank line too, which takes a second scan."""
+    rows = read_csv_shapes(spark, path)
+    skipped = spark.read.text(path).toDF("line").where(F.col("line").rlike(r"\A[\x00-\x20]*\z"))
+    return rows.union(_bind(_split(skipped), rows.drop(MALFORMED, SHAPE).schema, pad=True))
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: str, *, files_per_batch: int = 10_000) -> DataFrame:
+def stream_csv(
+    spark: SparkSession, folder: str, schema: str, *, files_per_batch: int = 10_000, multiline: bool = False
+) -> DataFrame:
     """The rows of `read_csv_leniently`, as a stream of the files that land in a folder."""
-    reader = spark.readStream.options(**_DIALECT, **_KEEP_MALFORMED, multiLine=True, maxFilesPerTrigger=files_per_batch)
-    return reader.csv(folder, schema=f"{schema}, {MALFORMED} string")
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _rows(reader, Location(spark, folder), schema, multiline).drop(SHAPE)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -53,11 +88,24 @@ def write_csv(frame: DataFrame, path: str) -> None:
     The files are written beside `path` and swapped in at the end, so the frame may read
     from `path` itself. Earlier content is kept as `.<name>.replaced-<id>` next to it.
     """
+    with replacing_csv(frame, path):
+        pass
+
+
+@contextmanager
+def replacing_csv(frame: DataFrame, path: str) -> Iterator[None]:
+    """`write_csv`, with a block that runs between the write and the swap and can still call it off."""
     target = Location(frame.sparkSession, path)
     recover_csv(frame.sparkSession, path)
+    texts = F.concat_ws("", *(column_named(name) for name, kind in frame.dtypes if kind == "string"))
+    seen = Observation()
+    watched = frame.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("rows"))
     with target.sibling("incoming").staging() as incoming:
-        writer = frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+        writer = watched.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
         writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(incoming.path)
+        if seen.get["rows"]:
+            (incoming / _LINE_BREAKS_MARKER).create_json(seen.get)
+        yield
         try:
             if target.exists():
                 target.move_to(target.sibling("outgoing"))
@@ -75,13 +123,86 @@ def recover_csv(spark: SparkSession, path: str) -> None:
         outgoing.move_to(replaced if target.exists() else target)
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and every line is a whole row.
-
-    A line break inside a field leaves its line with an odd number of quotes. That is only
-    looked for, in a parallel scan, if there is a large file.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _rows(reader: _Reader, source: Location, schema: str | None, multiline: bool) -> DataFrame:
+    written_here = not source.is_file() and (source / _LINE_BREAKS_MARKER).exists()
+    declared = StructType.fromDDL(schema) if schema else None
+    reader = reader.options(**_DIALECT, enforceSchema=bool(declared))
+    if multiline or written_here:
+        reader = reader.options(multiLine=True, lineSep="\n")
+        header = declared.names if declared else reader.csv(source.path).columns
+        names = [name.removesuffix("\r") for name in header]
+        records = _records(reader, source.path, header, may_end_in_crlf=not written_here)
+    else:
+        # No line holds a CR, so each comes whole; unlike the text source, this one skips headers.
+        lines = reader.csv(source.path, schema="line string" if declared else None, sep="\r", quote="")
+        names = declared.names if declared else _header_names(lines.columns, source.path)
+        records = _split(lines.toDF("line"))
+    return _bind(records, declared or _text_columns(names), pad=not declared).where(F.col(SHAPE) != BLANK)
+
+
+def _header_names(header: list[str], path: str) -> list[str]:
+    """The names in a header line. An empty or repeated one gets its position appended."""
+    if not header:
+        raise ValueError(f"{path} has no header")
+    [names] = csv.reader(header)
+    folded = [name.lower() for name in names]
+    return [name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{at}" for at, name in enumerate(names)]
+
+
+def _fields_of(line: Column) -> Column:
+    """A line's fields with their quotes still on, or null if it has bad quotes."""
+    led = F.concat(F.lit(","), line)
+    quoted = F.when(led.rlike(rf"\A(?:,(?:{_FIELD}))*+\z"), F.regexp_extract_all(led, F.lit(f",({_FIELD})"), 1))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    """Each `line` with its `fields`. Later filters stay above a generator, so no line is split twice."""
+    return lines.select("line", F.explode(F.array(_fields_of(F.col("line")))).alias("fields"))
+
+
+def _records(reader: _Reader, path: str, header: list[str], may_end_in_crlf: bool) -> DataFrame:
+    """`_split` for records that span lines. Spark's parser finds their ends and hands back the misfits."""
+    parsed = reader.csv(path, schema=_text_columns([*header, MALFORMED]), columnNameOfCorruptRecord=MALFORMED)
+    texts = [F.coalesce(column_named(name), F.lit("")) for name in header]
+    if may_end_in_crlf:
+        texts[-1] = F.regexp_replace(texts[-1], r"\r\z", "")
+    quoted = (F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')) for text in texts)
+    line = F.coalesce(F.btrim(F.col(MALFORMED), F.lit("\r\n")), F.concat_ws(",", *quoted))
+    return _split(parsed.select(line.alias("line")))
+
+
+def _text_columns(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _bind(records: DataFrame, columns: StructType, pad: bool) -> DataFrame:
+    """Give the fields their columns' names and types, and add `MALFORMED` and `SHAPE`."""
+    line, count = F.col("line"), F.size("fields")
+    shape = (
+        F.when(F.trim(line) == "", BLANK)
+        .when(F.col("fields").isNull(), BAD_QUOTES)
+        .when(count < len(columns), SHORT)
+        .when(count > len(columns), OVERLONG)
+        .otherwise(WHOLE)
+    )
+    readable = (count <= len(columns)) & (F.trim(line) != "")
+    texts = [F.when(readable, _unquoted(F.get("fields", at))) for at in range(len(columns))]
+    values = [_converted(text, column.dataType) for text, column in zip(texts, columns)]
+    misfit = shape.isin(OVERLONG, BAD_QUOTES, *(() if pad else (SHORT,)))
+    for text, value in zip(texts, values):
+        if value is not text:
+            misfit |= text.isNotNull() & value.isNull()
+    named = (value.alias(name) for value, name in zip(values, columns.names))
+    return records.select(F.inline(F.array(F.struct(*named, F.when(misfit, line).alias(MALFORMED), shape.alias(SHAPE)))))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def _converted(text: Column, data_type: DataType) -> Column:
+    if data_type == StringType():
+        return text
+    return parse_moment(text).cast("date") if data_type == DateType() else text.try_cast(data_type)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from demandcast.operators.profiling import with_inferred_types
 from demandcast.period import STUDY_PERIOD
-from demandcast.plans.csv_files import profile_csv, reformat_csv_dates, trim_csv, trim_csv_to_period
-from demandcast.sources.csv import read_csv, write_csv
+from demandcast.plans.csv_files import profile_csv, reformat_csv_dates, take_in_csv, trim_csv, trim_csv_to_period
+from demandcast.sources.csv import read_csv, read_csv_leniently, write_csv
 
 RAW_METERS = """id,Date,kWh.day
 a,2011-12-31,1
@@ -50,15 +50,56 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, rows):
     assert rows_in(spark, path) == Counter(rows)
 
 
-@pytest.mark.parametrize(("field", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
-def test_a_large_file_is_shared_by_tasks_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, field, is_split):
-    monkeypatch.setattr("demandcast.sources.csv.LARGE_FILE_BYTES", 1000)
+@pytest.mark.parametrize("task_bytes", [700, 2**27])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_the_same_lines_give_the_same_rows_in_one_task_or_many(spark, tmp_path, task_bytes, header_end):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    (tmp_path / "large.csv").write_text("id,note\n" + " a ,\n,\n" * 500 + f'b,"{field}"\n')
-    rows = read_csv(session, str(tmp_path / "large.csv"))
-    assert Counter(rows.collect()) == {(" a ", None): 500, (None, None): 500, ("b", field.replace('""', '"')): 1}
-    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    lines = ' a ,\n,\r\n   \n\r\nid,note\rb,"say ""hi"", x"\r\n5" nail,c\nd,"two\nlines",\n'
+    (tmp_path / "large.csv").write_bytes(f"id,note{header_end}{lines * 100}".encode())
+    rows = read_csv_leniently(session, str(tmp_path / "large.csv"))
+    sound = [(" a ", None), (None, None), ("id", "note"), ("b", 'say "hi", x'), ('5" nail', "c")]
+    expected = [*((*row, None) for row in sound), (None, None, 'd,"two')]
+    assert Counter(rows.collect()) == dict.fromkeys([*expected, ('lines"', None, None)], 100)
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == (task_bytes == 700)
+    with pytest.raises(PySparkException, match="does not fit"):
+        read_csv(session, str(tmp_path / "large.csv")).count()
+
+
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_fields_span_lines_on_request_whatever_the_line_ends(spark, tmp_path, header_end):
+    lines = 'a,"two\nlines"\r\n"b\r\nc",1\n  \n\r\nd,2\r\ne\r\nf,3,4\n'
+    (tmp_path / "notes.csv").write_bytes(f"id,note{header_end}{lines}".encode())
+    rows = read_csv_leniently(spark, str(tmp_path / "notes.csv"), multiline=True)
+    sound = [("a", "two\nlines"), ("b\r\nc", "1"), ("d", "2"), ("e", None)]
+    assert rows.columns[:2] == ["id", "note"]
+    assert rows.collect() == [*((*row, None) for row in sound), (None, None, "f,3,4")]
+
+
+def test_a_ragged_export_is_taken_in_with_every_line_accounted_for(spark, tmp_path):
+    accounts = {
+        "a,2012-01-02,1": ("whole", "a", "2012-01-02", "1", None, 1),
+        '"b""",2012-01-02 10:00:00': ("short", 'b"', "2012-01-02 10:00:00", None, None, 1),
+        "c,2015-01-01,": ("whole", "c", "2015-01-01", None, None, 0),
+        "d,2012-01-02,7,500": ("overlong", None, None, None, "d,2012-01-02,7,500", 0),
+        'e,2012-01-02,"7': ("bad_quotes", None, None, None, 'e,2012-01-02,"7', 0),
+        "\t": ("short", "\t", None, None, None, 0),
+        "  ": ("blank", None, None, None, None, 0),
+        "": ("blank", None, None, None, None, 0),
+    }
+    text = "id,Date,kwhr\n" + "".join(line + end for line in accounts for end in ("\n", "\r\n"))
+    (tmp_path / "raw.csv").write_bytes(text.encode())
+    lines = take_in_csv(spark, str(tmp_path / "raw.csv"), str(tmp_path / "out"), "Date", STUDY_PERIOD)
+    assert Counter(lines.collect()) == Counter(2 * list(accounts.values()))
+    assert rows_in(spark, tmp_path / "out") == {("a", "2012-01-02", "1"): 2, ('b"', "2012-01-02", None): 2}
+    rejected = {("d,2012-01-02,7,500", "overlong"): 2, ('e,2012-01-02,"7', "bad_quotes"): 2}
+    assert rows_in(spark, tmp_path / "out_rejected") == rejected
+
+    for _ in range(2):
+        trim_csv(spark, str(tmp_path / "raw.csv"), "Date")
+    assert rows_in(spark, tmp_path / "raw.csv_rejected") == rejected
+    trim_csv(spark, str(tmp_path / "raw.csv"), "Date", destination=str(tmp_path / "out"))
+    assert not rows_in(spark, tmp_path / "out_rejected")
 
 
 def test_trim_compares_moments_and_leaves_the_source_alone(spark, meters, tmp_path):
@@ -146,3 +187,11 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     ]
     typed = with_inferred_types(read_csv(spark, str(path))).first()
     assert typed[:5] == (1, 1.0, date(2012, 2, 29), datetime(2012, 2, 29), "1.5")
+
+
+def test_the_inferred_read_keeps_wide_integers_and_zone_offsets(spark, tmp_path):
+    rows = f"{10**19},{10**40},2012-03-01 10:00:00+05:00\n1,1,2012-03-01T10:00:00Z\n"
+    (tmp_path / "wide.csv").write_text(f"wide,wider,moment\n{rows}")
+    typed = with_inferred_types(read_csv(spark, str(tmp_path / "wide.csv")))
+    hours = typed.withColumn("moment", F.unix_seconds("moment") % 86_400 / 3600)
+    assert hours.collect() == [(10**19, str(10**40), 5), (1, "1", 10)]
