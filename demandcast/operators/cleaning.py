@@ -12,9 +12,13 @@ from demandcast.functions.dates import iso_day, parse_moment, require_compact_da
 from demandcast.functions.numbers import strict_cast
 
 
+def quoted(name: str) -> str:
+    """A column's literal name, which in a CSV header may hold dots or backticks, as Spark resolves it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """A column by its literal name, which in a CSV header may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def any_null(names: Sequence[str]) -> Column:

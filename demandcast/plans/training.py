@@ -16,7 +16,7 @@ from demandcast.ml.linear import TERMS_SCHEMA, fit_linear
 from demandcast.ml.pooled import POOLED_SETTINGS, train_pooled
 from demandcast.ml.schedule import HISTORY_SCHEMA, TrainingSettings
 from demandcast.ml.series import held_out_forecasts, train_per_series
-from demandcast.operators.cleaning import coerce_types
+from demandcast.operators.cleaning import coerce_types, quoted
 from demandcast.operators.evaluation import accuracy, chart_rows
 from demandcast.operators.splits import FIT, TEST, VALIDATION, in_roles, with_roles
 from demandcast.plans.warehouse import Warehouse
@@ -39,7 +39,7 @@ def fit_city_network(split: DataFrame, settings: TrainingSettings = TrainingSett
     outcomes = train_per_series(split, candidates=[settings]).select("model", "history").collect()
     [outcome] = _require_models(outcomes)
     history = small_frame(split.sparkSession, (epoch.asDict() for epoch in outcome.history), HISTORY_SCHEMA)
-    return CityNetwork(Forecaster.from_record(outcome.model), history)
+    return CityNetwork(Forecaster.from_record(outcome.model, inputs=split.columns), history)
 
 
 def train_and_evaluate(warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
@@ -48,7 +48,7 @@ def train_and_evaluate(warehouse: Warehouse, settings: TrainingSettings = Traini
     Publishes `city_models`, `city_history`, `city_chart`, `city_importance` and, as the
     result, `city_predictions`.
     """
-    split = materialize(with_roles(coerce_types(warehouse.read("features_daily")).dropna()))
+    split = _daily_split(warehouse.read("features_daily"))
     trained = fit_city_network(split, settings)
     model = save_model(warehouse.table("city_models"), trained.model)
 
@@ -74,7 +74,7 @@ def train_feature_sets(
     """
 
     def train(name: str, features: DataFrame) -> DataFrame:
-        split = materialize(with_roles(coerce_types(features).dropna()))
+        split = _daily_split(features)
         model = save_model(warehouse.table(f"{name}_models"), fit_city_network(split, settings).model)
         inputs = F.lit(list(model.scaler.names)).alias("inputs")
         scored = model.score(in_roles(split, TEST))
@@ -102,7 +102,7 @@ def tune_city_network(
     trained = train_per_series(split, candidates=grid).select("candidate", "model", "epochs", "val_mae")
     outcomes = _require_models(trained.collect())
     best = min(outcomes, key=lambda outcome: (outcome.val_mae, outcome.candidate))
-    model = save_model(warehouse.table("city_models"), Forecaster.from_record(best.model))
+    model = save_model(warehouse.table("city_models"), Forecaster.from_record(best.model, inputs=split.columns))
 
     [baseline] = in_roles(split, VALIDATION).agg(metrics.baseline_mae()).first()
     [test_mae] = model.score(in_roles(split, TEST)).agg(metrics.mae()).first()
@@ -193,6 +193,11 @@ def train_linear_model(warehouse: Warehouse, split: DataFrame) -> DataFrame:
     return terms.select("term", "coefficient", test_mae.alias("test_mae"), baseline_mae.alias("baseline_mae"))
 
 
+def _daily_split(features: DataFrame) -> DataFrame:
+    """The complete rows of a daily feature table as numbers, with their roles."""
+    return materialize(with_roles(coerce_types(features).dropna(subset=list(map(quoted, features.columns)))))
+
+
 def _store_by_role(warehouse: Warehouse, split: DataFrame) -> Table:
     """Compute the split once, as columns and by role, so that each later step reads only its own part."""
     warehouse.publish("training_rows", in_roles(split, FIT, VALIDATION, TEST))

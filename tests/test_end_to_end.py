@@ -12,7 +12,7 @@ from demandcast.period import Period
 from demandcast.plans.end_to_end import ForecastRun
 from demandcast.plans.warehouse import Warehouse
 from demandcast.queries import sql
-from demandcast.sources.csv import write_csv
+from demandcast.sources.csv import read_csv, write_csv
 from demandcast.sources.inputs import read_input
 from tests.comparison import assert_same_rows, run_sql
 
@@ -73,6 +73,16 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, odd_dir, raw
         job.run(spark)
 
 
+def test_the_chain_completes_over_ragged_lines_and_accounts_for_them(spark, raw_dir, tmp_path):
+    days = Period(date(2012, 1, 1), date(2012, 5, 20)).dates()
+    lines = [f"a,{day},{5 + day.weekday()}" for day in days] + ["short,2012-01-02", "b,2012-01-02,7,5", " ", ""]
+    (tmp_path / "energy.csv").write_bytes(("id,Date,kwhr\n" + "\r\n".join(lines)).encode())
+    (tmp_path / "weather").symlink_to(f"{raw_dir}/weather.csv")
+    summary = ForecastRun(str(tmp_path), f"{tmp_path}/out").run(spark).first()
+    assert summary.energy_rows == len(days) + 1
+    assert read_csv(spark, f"{tmp_path}/out/csv/energy_rejected").collect() == [("b,2012-01-02,7,5", "overlong")]
+
+
 def test_the_single_commands_build_a_warehouse(spark, odd_dir, raw_dir, tmp_path, capsys):
     load, bounds = f"{tmp_path}/load", "--after 2011-12-31 --before 2014-02-28"
     commands = [

@@ -2,7 +2,8 @@
 
 import uuid
 from collections import Counter
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,10 +16,10 @@ from demandcast.period import Period
 from demandcast.plans import loading, maintenance
 from demandcast.plans.csv_files import write_calendar_csv
 from demandcast.plans.database_sync import sync_features
-from demandcast.plans.study import Study
+from demandcast.plans.study import WAREHOUSE_SETTING, Study
 from demandcast.plans.warehouse import MODEL_INPUT_VIEW, Warehouse
-from demandcast.queries import forecasts, loads
-from demandcast.schemas import DAY, WAREHOUSE_TABLES
+from demandcast.queries import consumption, feature_tables, forecasts, loads
+from demandcast.schemas import DAY, RAW_TABLES, WAREHOUSE_TABLES
 from demandcast.session import materialize
 from demandcast.sources.jdbc import Database
 from tests.comparison import assert_same_rows
@@ -104,6 +105,58 @@ def test_a_rebuild_over_a_half_built_warehouse_gives_the_same_tables(spark, tmp_
         assert_same_rows(spark.table(f"rebuilt.{name}"), first[name])
 
 
+def test_a_failed_rebuild_leaves_every_earlier_table(warehouse, files, tmp_path):
+    loading.build_warehouse(warehouse, files)
+    (tmp_path / "huge.csv").write_text("id,date,kwhr\na,2012-03-01,5000\n")
+    for energy in ("mistyped", "huge.csv"):
+        with pytest.raises(PySparkException):
+            loading.build_warehouse(warehouse, replace(files, energy=str(tmp_path / energy)))
+    names = [*WAREHOUSE_TABLES, "features_daily", "quarantine/energy", "quarantine/weather"]
+    assert {warehouse.table(name).version() for name in names} == {1}
+    assert warehouse.read("energy").count() == 3 and warehouse.is_current("avg_consumption")
+
+
+def test_reports_follow_the_stored_calendar(spark, warehouse, files):
+    added = spark.createDataFrame([(date(2012, 3, 1),)] * 2 + [(date(2020, 1, 1),), (None,)], "date date")
+    write_calendar_csv(spark, Period(date(2012, 3, 1), date(2012, 3, 2)), files.date_definitions, files.calendar, added)
+    loading.build_warehouse(warehouse, files)
+    session = spark.newSession()
+    session.conf.set(WAREHOUSE_SETTING, warehouse.folder)
+    assert [row.is_holiday for row in consumption.consumption_extremes(session, "unused").collect()] == [1, 0]
+    warehouse.publish("date_definitions", warehouse.read("date_definitions").withColumn("is_weekend", F.col("dow") - 3))
+    assert consumption.weekday_vs_weekend(session, "unused").collect() == [("Weekday", 2.5, 1), ("Weekend", -4, 1)]
+
+
+@pytest.mark.parametrize("merges", [[[0, 1, 2, 3]], [[0, 2], [1, 3]], [[1, 3], [2], [0]]])
+def test_corrections_may_come_in_any_order_and_grouping(spark, warehouse, merges):
+    day, june, july = date(2012, 3, 1), datetime(2012, 6, 1), datetime(2012, 7, 1)
+    corrections = [
+        (9, "a", day, 6.0, "set", june, None),
+        (1, "a", day, 7.0, "set", july, None),
+        (2, "b", day, 6.0, "set", july, None),
+        (3, "b", day, None, "delete", july, None),
+    ]
+    warehouse.publish("energy", spark.createDataFrame([(name, day, 1.0) for name in "abc"], WAREHOUSE_TABLES["energy"]))
+    for numbers in merges:
+        rows = spark.createDataFrame([corrections[number] for number in numbers], RAW_TABLES["energy_corrections"])
+        merged = maintenance.merge_corrections(warehouse, rows)
+    assert sorted(merged.collect()) == [("a", day, 7.0, 1), ("c", day, 1.0, None)]
+
+
+def test_derived_tables_follow_a_merge_and_are_passed_over_once_behind(spark, odd_dir, warehouse):
+    session, derived = spark.newSession(), ("avg_consumption", "household_features")
+    session.conf.set(WAREHOUSE_SETTING, warehouse.folder)
+    steps = loads.energy_load, loads.weather_load, loads.daily_average, feature_tables.household_features
+    for query in (*steps, loads.energy_merge_corrections):
+        query(session, odd_dir, warehouse.folder)
+    for is_current in (True, False):
+        assert [warehouse.is_current(name) for name in derived] == [is_current] * 2
+        study, readings = Study(session, odd_dir), warehouse.read("energy")
+        assert_same_rows(study.city_series, city_average(readings))
+        assert_same_rows(study.household_features, household_features(readings, warehouse.read("weather")))
+        warehouse.publish("energy", readings.withColumn("kwhr", F.col("kwhr") / 2))
+
+
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database="occupied")
     spark.range(2).write.saveAsTable("occupied.ledger")

@@ -8,8 +8,9 @@ import pytest
 from demandcast import queries
 from demandcast.operators.calendar import date_spine
 from demandcast.period import Period
-from demandcast.plans.study import Study
+from demandcast.plans.study import WAREHOUSE_SETTING, Study
 from demandcast.session import broadcast_if_few
+from demandcast.sources.tables import Table
 
 # The shuffles of the large table, by their keys.
 READINGS, BY_HOUSEHOLD = "date, household_id", "household_id"
@@ -46,6 +47,7 @@ def test_versions_are_reduced_before_the_shuffle_and_dates_are_filtered_in_the_s
 @pytest.mark.parametrize(
     "name",
     [
+        "household_anomalies",
         "household_day_features",
         "household_extremes",
         "household_fill_gaps",
@@ -93,3 +95,18 @@ def test_broadcasts_give_way_to_shuffle_joins_beyond_their_bounds(spark, small_d
     assert "Broadcast" not in plan_of(readings.join(millennium.lookup(days), "date"))
     assert "Broadcast" not in plan_of(readings.join(broadcast_if_few(days, max_rows=1000), "date"))
     assert "Broadcast" in plan_of(readings.join(broadcast_if_few(days.limit(1000), max_rows=1000), "date"))
+
+
+def test_a_read_of_one_month_opens_one_month(spark, small_dir, warehouse):
+    warehouse.publish("energy", Study(spark, small_dir).readings)
+    session = spark.newSession()
+    session.conf.set(WAREHOUSE_SETTING, warehouse.folder)
+    files = Study(session, small_dir, Period(date(2013, 5, 3), date(2013, 5, 9))).readings.inputFiles()
+    assert {file.split("/")[-2] for file in files} == {"part=2013-05"}
+
+
+def test_wide_feature_rows_are_stored_without_another_shuffle(spark, small_dir, warehouse, plan_of, monkeypatch):
+    monkeypatch.setattr(Table, "_write", lambda table, rows, check: plan_of(rows))
+    features = Study(spark, small_dir).household_features
+    written = warehouse.table("household_features").stage(features)
+    assert written.count("hashpartitioning") == plan_of(features).count("hashpartitioning")
