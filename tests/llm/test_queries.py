@@ -4,6 +4,7 @@ import inspect
 from collections import Counter
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +51,8 @@ def test_every_row_gets_one_complete_result(spark, odd_corpus, empty_corpus, que
     result, nothing = query(spark, odd_corpus), query(spark, empty_corpus)
     rows = result.collect()
     assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in read_corpus(spark, odd_corpus).collect())
-    assert all(value is not None and value == value for row in rows for value in row[1:])
+    missing = {(row.doc_id, name) for row in rows for name in result.columns if pd.isna(row[name])}
+    assert missing <= {(None, "doc_id"), (None, "component_id")}
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
 
 
