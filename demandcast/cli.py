@@ -197,5 +197,5 @@ def _parser() -> argparse.ArgumentParser:
     for rewriting in (reformat, trim, intake):
         rewriting.add_argument("--date-column", default="date")
     for reading in (forecast, profile, read, reformat, trim, load, build, ingest):
-        reading.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks; one task per file")
+        reading.add_argument("--multiline", action="store_true", help="fields hold line breaks; one task per file")
     return parser

@@ -19,7 +19,8 @@ def anomalous_readings(
     """
     units, median, spread = F.col("units"), F.col("median"), F.col("spread")
     before = Window.partitionBy("household_id").orderBy(F.unix_date("date")).rangeBetween(-history_days, -1)
-    values = readings.dropna(subset="kwhr").withColumn("units", (F.col("kwhr").cast("decimal(18,9)") * _UNITS).cast("long"))
+    exact = F.col("kwhr").cast("decimal(18,9)")
+    values = readings.dropna(subset="kwhr").withColumn("units", (exact * _UNITS).cast("long"))
     judged = values.withColumn("history", F.collect_list(units).over(before)).where(F.size("history") >= min_history)
     # As a generator's output the median is computed once, and not again for every distance.
     centred = judged.withColumn("median", F.explode(F.array(_median(F.col("history")))))

@@ -43,7 +43,8 @@ def with_inferred_types(text_rows: DataFrame) -> DataFrame:
     """
     names = text_rows.columns
     types = text_rows.agg(*(_spark_type(column_named(name)) for name in names)).first()
-    return text_rows.withColumns({name: strict_cast(column_named(name), kind, name) for name, kind in zip(names, types)})
+    casts = {name: strict_cast(column_named(name), kind, name) for name, kind in zip(names, types, strict=True)}
+    return text_rows.withColumns(casts)
 
 
 def _narrowest_type(text: Column) -> Column:

@@ -93,7 +93,8 @@ def holiday_effect(readings: DataFrame, calendar: DataFrame, period: Period, rea
     holidays = calendar.where(F.col("is_holiday") == 1).select(F.col("date").alias("holiday"), "dow", "is_weekend")
     around = F.sequence(F.date_sub("holiday", reach_days), F.date_add("holiday", reach_days))
     itself = F.col("date") == F.col("holiday")
-    days = holidays.withColumn("date", F.explode(around)).join(calendar.select("date", "dow", "is_holiday"), ["date", "dow"])
+    nearby = holidays.withColumn("date", F.explode(around))
+    days = nearby.join(calendar.select("date", "dow", "is_holiday"), ["date", "dow"])
     compared = period.lookup(days.where(itself | (F.col("is_holiday") == 0)))
     households = (
         readings.join(compared, "date")

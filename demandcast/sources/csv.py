@@ -8,6 +8,7 @@ Blank lines are not rows, and an empty field is null.
 
 import csv
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -145,8 +146,8 @@ def _header_names(header: list[str], path: str) -> list[str]:
     if not header:
         raise ValueError(f"{path} has no header")
     [names] = csv.reader(header)
-    folded = [name.lower() for name in names]
-    return [name if name and folded.count(name.lower()) == 1 else f"{name or '_c'}{at}" for at, name in enumerate(names)]
+    uses = Counter(name.lower() for name in names)
+    return [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{at}" for at, name in enumerate(names)]
 
 
 def _fields_of(line: Column) -> Column:
@@ -194,7 +195,8 @@ def _bind(records: DataFrame, columns: StructType, pad: bool) -> DataFrame:
         if value is not text:
             misfit |= text.isNotNull() & value.isNull()
     named = (value.alias(name) for value, name in zip(values, columns.names))
-    return records.select(F.inline(F.array(F.struct(*named, F.when(misfit, line).alias(MALFORMED), shape.alias(SHAPE)))))
+    row = F.struct(*named, F.when(misfit, line).alias(MALFORMED), shape.alias(SHAPE))
+    return records.select(F.inline(F.array(row)))
 
 
 def _unquoted(field: Column) -> Column:

@@ -141,7 +141,8 @@ class AreaWeeks(StreamJob):
         if not days:
             return totals
         standing = newest_versions(self.readings.read(days).unionByName(revised.where(on_days("date", days))))
-        found = totals.join(self._by_area_and_day(standing).agg(F.max("kwhr").alias("found")), ["area_id", "date"], "left")
+        peaks = self._by_area_and_day(standing).agg(F.max("kwhr").alias("found"))
+        found = totals.join(peaks, ["area_id", "date"], "left")
         return found.withColumn("peak", F.coalesce("peak", "found")).drop("found")
 
 

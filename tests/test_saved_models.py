@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from demandcast.errors import ModelError
 from demandcast.ml.schedule import TrainingSettings
 from demandcast.operators.features import MODEL_INPUTS, latest_inputs, model_features, with_inputs
 from demandcast.plans import forecasting, training
