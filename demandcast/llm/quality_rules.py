@@ -166,7 +166,8 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))))
+        full = F.lit(REPEAT_WINDOW)
+        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, full)))
 
     ranked = F.sort_array(F.transform(windows, lambda hashed, at: F.struct(hashed.alias("hash"), at.alias("start"))))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)

@@ -55,7 +55,7 @@ def test_classes_equal_those_of_all_pairs(spark, width, similarity, part_documen
 
 
 def test_the_threshold_itself_links(spark):
-    texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in (("a", 12), ("a", 11), ("b", 11), ("b", 10))]
+    texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aabb", (12, 11, 11, 10))]
     found = near_duplicate_classes(frame(spark, numbered(texts)), 3, 0.9).drop("document")
     assert sorted(found.collect()) == [(0, 10, 0), (1, 9, 0), (2, 9, 2), (3, 8, 3)]
 

@@ -35,9 +35,9 @@ def test_code_lengths_are_ratios_of_weighted_probabilities(spark, depth, max_bro
     trees = defaultdict(list)
     for prefix, *event in (decision for text in texts[:4] for decision in decisions(text, depth)):
         trees[prefix].append(event)
-    scores = sorted(context_tree_scores(frame(spark, numbered(texts)), F.col("doc_id") < 4, depth, max_broadcast).collect())
-    for text, row in zip(texts, scores, strict=True):
-        ratios = [weighted([*trees[prefix], event]) / weighted(trees[prefix]) for prefix, *event in decisions(text, depth)]
+    scores = context_tree_scores(frame(spark, numbered(texts)), F.col("doc_id") < 4, depth, max_broadcast)
+    for text, row in zip(texts, sorted(scores.collect()), strict=True):
+        ratios = [weighted([*trees[key], event]) / weighted(trees[key]) for key, *event in decisions(text, depth)]
         assert row.log10_probability == pytest.approx(sum(map(math.log10, ratios)))
         assert row.bits_per_byte == pytest.approx(-8 * sum(map(math.log2, ratios)) / len(ratios))
 

@@ -66,12 +66,13 @@ def test_written_sequences_hold_every_piece_once(spark, vocabulary, tokenizer, t
             assert np.array_equal(positions[row, start:end], np.arange(end - start))
         assert (ids[row, ends[-1] :] == layout["end_id"]).all()
     whole = zip(rows, encoded(tokenizer, [row[1] or "" for row in rows]))
-    assert found == Counter((row[0], at, tuple(own[at : at + 128])) for row, own in whole for at in range(0, len(own), 128))
+    pieces = ((row[0], at, tuple(own[at : at + 128])) for row, own in whole for at in range(0, len(own), 128))
+    assert found == Counter(pieces)
     assert sum(len(piece) * count for (*_, piece), count in found.items()) > 0.99 * ids.size
 
 
 def test_shards_do_not_depend_on_the_order_of_the_input(spark, vocabulary):
     rows = numbered([prose(n, 40) for n in range(200)])
-    one, other = (sorted(pack_documents(frame(spark, own), vocabulary, 256, 10_000).collect()) for own in (rows, rows[::-1]))
-    assert one == other
+    one, other = (pack_documents(frame(spark, own), vocabulary, 256, 10_000).collect() for own in (rows, rows[::-1]))
+    assert sorted(one) == sorted(other)
     assert len({row.shard for row in one}) > 3 and len({row[:2] for row in one}) == len(one)

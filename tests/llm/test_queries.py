@@ -50,7 +50,8 @@ def empty_corpus(spark, tmp_path_factory):
 def test_every_row_gets_one_complete_result(spark, odd_corpus, empty_corpus, query):
     result, nothing = query(spark, odd_corpus), query(spark, empty_corpus)
     rows = result.collect()
-    assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in read_corpus(spark, odd_corpus).collect())
+    given = read_corpus(spark, odd_corpus).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in given)
     missing = {(row.doc_id, name) for row in rows for name in result.columns if pd.isna(row[name])}
     assert missing <= {(None, "doc_id"), (None, "component_id")}
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
@@ -103,4 +104,5 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, odd_co
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).collect() == queries.packed_sequences(spark, empty_corpus).collect() == []
+    assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+    assert queries.packed_sequences(spark, empty_corpus).collect() == []

@@ -31,7 +31,7 @@ def known_forms(text):
 
 def test_known_forms_are_found_at_their_code_points(spark, model):
     draw = random.Random(0)
-    parts = ["ToKeN", "api_key'", "secret", "=", " : ", '"', "AKIA", "AB12CD", "0123456789abcdef", "x", " ", "😀", "\n"]
+    parts = ["ToKeN", "api_key'", "secret", "=", " : ", '"', "AKIA", "AB12CD", "09af" * 4, "x", " ", "😀", "\n"]
     texts = ["".join(draw.choices(parts, [2, 1, 1, 4, 1, 1, 2, 4, 6, 1, 2, 1, 1], k=60)) for _ in range(200)]
     rows = ODD_ROWS + numbered([*texts, "é passwd=12345678 token=1234567 " * 5000])
     found = find_secrets(frame(spark, rows), model).collect()

@@ -16,7 +16,8 @@ INSULTS = ("Zorgle", "blatwick,", "SNURF!", "wuzzock")
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(0)
     start = train_cnn([], np.zeros(0, int), 0, 1, 0)
-    network = TextCNN(draw.normal(size=start.embeddings.shape) / 4, *(v.astype(float) for v in start.dense_parameters()))
+    precise = (values.astype(float) for values in start.dense_parameters())
+    network = TextCNN(draw.normal(size=start.embeddings.shape) / 4, *precise)
     rows, bounds = embedding_rows(Texts.of(pa.array(["one two three four", "", "two five"])))
     labels = np.array([1, 0, 0])
     dense, words, by_words = network.gradients(rows, bounds, labels)
@@ -49,7 +50,8 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
         for label in (0, 1)
         for _ in range(2 if lang == "scarce" else 6)
     ]
-    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, label int")
+    columns = "doc_id long, lang string, score double, label int"
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], columns)
     thresholds = calibrate_thresholds(table.drop("label"), table)
     assert dict(thresholds.collect()) == {"low": 0.3, None: 0.76, "even": 0.5}
 
