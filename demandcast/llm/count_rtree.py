@@ -11,12 +11,22 @@ import numpy as np
 
 from demandcast.llm.shingles import counter_of
 
-GROUPS = 128
 FANOUT = 8
+# Fuller groups make the counts of unrelated sets alike, so the number of groups follows the set's size.
+TOKENS_PER_GROUP, MIN_GROUPS = 8, 32
+_CELLS_AT_ONCE = 2**21
 
 
 def count_vector(tokens: np.ndarray) -> np.ndarray:
-    return np.bincount(counter_of(tokens, GROUPS), minlength=GROUPS)
+    """The counts of a set in a power of two of groups."""
+    groups = max(MIN_GROUPS, 1 << (len(tokens) // TOKENS_PER_GROUP).bit_length())
+    return np.bincount(counter_of(tokens, groups), minlength=groups)
+
+
+def as_points(vectors: list[np.ndarray]) -> np.ndarray:
+    """Count vectors in one space: groups are merged until all have as few as the shortest."""
+    groups = min(map(len, vectors))
+    return np.array([vector.reshape(-1, groups).sum(axis=0, dtype=np.int64) for vector in vectors])
 
 
 def reaches(overlap: np.ndarray | int, sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | bool:
@@ -45,7 +55,8 @@ class CountRTree:
             left, right = FANOUT * left[:, None] + left_child, FANOUT * right[:, None] + right_child
             exists = (left <= right) & (right < len(corners))
             left, right = left[exists], right[exists]
-            overlap = np.minimum(corners[left], corners[right]).sum(axis=1)
+            blocks = np.array_split(np.arange(len(left)), len(left) * corners.shape[1] // _CELLS_AT_ONCE + 1)
+            overlap = np.concatenate([np.minimum(corners[left[at]], corners[right[at]]).sum(axis=1) for at in blocks])
             overlap = overlap.clip(max=np.minimum(greatest[left], greatest[right]))
             possible = reaches(overlap, least[left] + least[right], threshold)
             left, right = left[possible], right[possible]

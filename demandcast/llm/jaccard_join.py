@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles by count-vector R-trees, giving classes of near copies.
 
 1. Documents with equal sets are linked at once, and one of them stands for all.
-2. The rest are spread over cells. Similar sets must share one of their rarest shingles, and all
-   documents that share such a shingle meet in the cell named after the least id among them.
+2. The rest are spread over cells. Similar sets are of like size and share one of their rarest
+   shingles. All documents with such a signature meet in the cell of the least id among them.
 3. An R-tree of each cell's count vectors drops the members that can have no partner there.
 4. Only the remaining documents' sets are shuffled. The pairs that an R-tree leaves are verified on
    them, except pairs that are already known to be connected.
@@ -15,7 +15,7 @@ as long as it hangs together. Only members left outside it are tried against all
 from collections.abc import Iterator
 from fractions import Fraction
 from hashlib import blake2b
-from math import ceil
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.components import least_reachable
 from demandcast.llm.corpus import texts_of, with_fields, without
-from demandcast.llm.count_rtree import GROUPS, CountRTree, count_vector, reaches
+from demandcast.llm.count_rtree import CountRTree, as_points, count_vector, reaches
 from demandcast.llm.shingles import commonness, counter_of, shingle_sets
 from demandcast.llm.text_batches import in_chunks
 from demandcast.session import broadcast_if_few, materialize
@@ -72,34 +72,52 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, width: int, threshold: Fraction, levels: np.ndarray) -> DataFrame:
-    """Each row's set in brief: its size, digest, count vector and the `rarest` shingles that a partner must meet."""
+    """Each row's set in brief: its size, digest, count vector and `signatures`, one of which a partner shares."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
-    def rarest(tokens: np.ndarray) -> np.ndarray:
-        order = np.argsort(shared.value[counter_of(tokens, len(shared.value))], kind="stable")
-        return tokens[order[: len(tokens) - ceil(threshold * len(tokens)) + 1]].view(np.int64)
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in in_chunks(batches):
             sets = shingle_sets(chunk, width)
-            points = map(count_vector, sets)
             columns = {
                 "n_shingles": [len(tokens) for tokens in sets],
                 "digest": [blake2b(tokens, digest_size=16).digest() for tokens in sets],
-                "point": [point.astype(np.min_scalar_type(point.max())).tobytes() for point in points],
-                "rarest": pa.array([rarest(tokens) for tokens in sets], pa.list_(pa.int64())),
+                "point": [_packed(count_vector(tokens)) for tokens in sets],
+                "signatures": pa.array([_signatures(tokens, shared.value, threshold) for tokens in sets]),
             }
             yield pa.record_batch({"document": rows["document"], "doc_id": rows["doc_id"], **columns})
 
-    fields = "n_shingles bigint, digest binary, point binary, rarest array<bigint>"
+    fields = "n_shingles bigint, digest binary, point binary, signatures array<bigint>"
     return texts.mapInArrow(describe, with_fields(texts.select("document", "doc_id"), fields))
 
 
+def _signatures(tokens: np.ndarray, levels: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """A set's rarest shingles, one more than a partner can lack, marked with the partner's class of size.
+
+    Classes are the powers of two, and a pair meets in that of its larger set. Partners from a higher
+    class are larger than this set, and so can lack fewer of its shingles.
+    """
+    size = len(tokens)
+    rarest_first = tokens[np.argsort(levels[counter_of(tokens, len(levels))], kind="stable")].view(np.int64)
+    own, *higher = range(size.bit_length(), floor(size / threshold).bit_length() + 1)
+    shares = {own: threshold} | dict.fromkeys(higher, 2 * threshold / (1 + threshold))
+    return np.concatenate([rarest_first[: size - ceil(share * size) + 1] ^ mark for mark, share in shares.items()])
+
+
+def _packed(vector: np.ndarray) -> bytes:
+    """The counts in the narrowest type that holds them, after one byte that tells its width."""
+    narrow = vector.astype(np.min_scalar_type(vector.max()))
+    return bytes([narrow.itemsize]) + narrow.tobytes()
+
+
+def _unpacked(point: bytes) -> np.ndarray:
+    return np.frombuffer(point, f"u{point[0]}", offset=1)
+
+
 def _cells(profiles: DataFrame, part_documents: int) -> DataFrame:
     """The members of all cells, each with its `point`, its `load` on a part and the cell's number of `parts`."""
-    postings = profiles.select("doc_id", F.explode("rarest").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.count("*").alias("holders"))
-    members = postings.join(holders.where(F.col("holders") > 1), "shingle").select("cell", "doc_id").distinct()
+    postings = profiles.select("doc_id", F.explode("signatures").alias("signature"))
+    holders = postings.groupBy("signature").agg(F.min("doc_id").alias("cell"), F.count("*").alias("holders"))
+    members = postings.join(holders.where(F.col("holders") > 1), "signature").select("cell", "doc_id").distinct()
     # Whole numbers, so that a cell's sum is the same in any order.
     load = F.greatest("n_shingles", F.lit(ceil(PART_SHINGLES / part_documents)))
     members = materialize(members.join(profiles.select("doc_id", "point", load.alias("load")), "doc_id").distinct())
@@ -115,8 +133,8 @@ def _screen(members: DataFrame, threshold: Fraction) -> DataFrame:
     columns = ["cell", "doc_id", "load", "parts"]
 
     def screen_cell(cell: pa.Table) -> pa.Table:
-        points = [np.frombuffer(point, f"u{len(point) // GROUPS}") for point in cell["point"].to_pylist()]
-        return cell.select(columns).take(np.unique(CountRTree(np.array(points)).possible_pairs(threshold)))
+        points = as_points([_unpacked(point) for point in cell["point"].to_pylist()])
+        return cell.select(columns).take(np.unique(CountRTree(points).possible_pairs(threshold)))
 
     large = members.where(F.col("parts") > 1).select(*columns)
     return members.where(F.col("parts") == 1).groupBy("cell").applyInArrow(screen_cell, large.schema).union(large)
@@ -174,7 +192,7 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
         tokens = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
         labels = tile["label"].combine_chunks().dictionary_encode()
         family = labels.indices.to_pylist()
-        for one, other in CountRTree(np.array([*map(count_vector, tokens)])).possible_pairs(threshold).tolist():
+        for one, other in CountRTree(as_points([*map(count_vector, tokens)])).possible_pairs(threshold).tolist():
             if family[one] != family[other]:
                 overlap = len(np.intersect1d(tokens[one], tokens[other], assume_unique=True))
                 if reaches(overlap, len(tokens[one]) + len(tokens[other]), threshold):
