@@ -39,12 +39,16 @@ class LineCRF:
     transitions: np.ndarray
 
     def inputs(self, features: np.ndarray, chains: np.ndarray) -> np.ndarray:
-        """The standardised features of each line and of its neighbours in the chain, and a constant."""
+        """Each line's standardised features, how far they stick out either way, its neighbours' features, and 1.
+
+        At the ends of a chain, a line stands in for its missing neighbour.
+        """
         own = ((features - self.mean) / self.scale).clip(-8, 8)
         before, after = np.roll(own, 1, axis=0), np.roll(own, -1, axis=0)
-        before[chains[:-1]] = after[chains[1:] - 1] = 0
-        # Halved, the neighbours cost four times the penalty, so a line is judged mainly by itself.
-        return np.column_stack([own, before / 2, after / 2, np.ones(len(own))])
+        before[chains[:-1]], after[chains[1:] - 1] = own[chains[:-1]], own[chains[1:] - 1]
+        extremes = (own - 1).clip(min=0), (own + 1).clip(max=0)
+        # Scaled down, the neighbours cost more penalty, so a line is judged mainly by itself.
+        return np.column_stack([own, *extremes, before / 8, after / 8, np.ones(len(own))])
 
     def forward_backward(self, emissions: np.ndarray, chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each line's log-odds from the lines up to it, and from those after it. All chains advance together."""
@@ -98,7 +102,7 @@ def fit_line_crf(
             features, _, chains = line_features(texts)
             described.append(features)
             counts.extend(np.diff(chains))
-    untrained = np.zeros(3 * N_FEATURES + 1), np.zeros((2, 2))
+    untrained = np.zeros(5 * N_FEATURES + 1), np.zeros((2, 2))
     if not counts:
         return LineCRF(np.zeros(N_FEATURES), np.ones(N_FEATURES), *untrained)
 

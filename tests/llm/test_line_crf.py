@@ -18,7 +18,7 @@ def labellings(field, emissions):
 
 def test_marginals_and_gradients_equal_those_by_enumeration():
     draw = np.random.default_rng(0)
-    field = LineCRF(np.zeros(2), np.ones(2), draw.normal(size=7), draw.normal(size=(2, 2)))
+    field = LineCRF(np.zeros(2), np.ones(2), draw.normal(size=11), draw.normal(size=(2, 2)))
     features, labels, chains = draw.normal(size=(10, 2)), draw.integers(2, size=10), np.array([0, 1, 7, 10])
     inputs = field.inputs(features, chains)
 
