@@ -68,7 +68,7 @@ def best_fit(lengths: list[int], capacity: int) -> np.ndarray:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, sequence_length: int = 2048, shard_bytes: int = 32 * 2**20
+    docs: DataFrame, vocabulary: Vocabulary, sequence_length: int = 2048, shard_bytes: int = 16 * 2**20
 ) -> DataFrame:
     """One row per sequence, named by `shard` and `sequence`, with its segments in order.
 
@@ -95,6 +95,7 @@ def pack_documents(
             shard = np.full(count, TaskContext.get().partitionId())
             yield pa.record_batch({"shard": shard, "sequence": written + np.arange(count), **columns})
             written += count
+            pa.default_memory_pool().release_unused()
 
     order = F.xxhash64("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()

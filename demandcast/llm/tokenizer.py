@@ -12,16 +12,18 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from demandcast.llm.text_batches import Texts, positions_within
+from demandcast.llm.text_batches import Texts, bounds_of, positions_within, sums_between
 
 # How the rank files expect text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # Merging is quadratic in the length of an unbroken run, so longer runs are encoded in parts.
 MAX_RUN_BYTES = 2**14
+# Pieces are spelled out this many at a time, since that takes eight bytes for each id.
+_BLOCK = 2**16
 
 # First bytes that no white space has in UTF-8. A space before one of them always starts a token.
-_NEVER_BLANK = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_NEVER_BLANK = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -58,33 +60,41 @@ class Tokenizer:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds of each text among them."""
-        cuts = _cuts(texts)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, texts.data))])
-        distinct = pieces.dictionary_encode()
-        encoded = self._encode_pieces(Texts.of(distinct.dictionary)).take(distinct.indices)
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
-        return np.insert(encoded.values.to_numpy(), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        pieces, piece_bounds = _distinct_pieces(texts)
+        encoded, picks = self._encode_pieces(Texts.of(pieces.dictionary)), pieces.indices.to_numpy()
+        bounds = bounds_of(sums_between(np.diff(encoded.offsets).astype(np.int32)[picks], piece_bounds))
+        blocks = np.array_split(picks, len(picks) // _BLOCK + 1)
+        ids = np.concatenate([encoded.take(block).values.to_numpy() for block in blocks])
+        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
     def _encode_pieces(self, pieces: Texts) -> pa.LargeListArray:
         """Pieces that start a token anyway are encoded in one go, and told apart by their lengths."""
-        stops = pieces.bounds[~np.isin(pieces.bounds, _word_starts(pieces))]
+        stops = pieces.bounds[~_starts_word(pieces)[pieces.bounds]]
         runs = (pieces.data[start:end].tobytes().decode() for start, end in pairwise([0, *stops]))
         ids = np.concatenate([np.array(self.encoding.encode_ordinary(run), self.id_type) for run in runs])
         offsets = np.searchsorted(np.cumsum(self._token_bytes[ids]), pieces.bounds, side="right")
         return pa.LargeListArray.from_arrays(offsets, ids)
 
 
-def _word_starts(texts: Texts) -> np.ndarray:
-    is_space = texts.data == ord(" ")
-    is_space[texts.bounds[texts.bounds > 0] - 1] = False
-    spaces = np.flatnonzero(is_space)
-    return spaces[_NEVER_BLANK[texts.data[spaces + 1]]]
+def _starts_word(texts: Texts) -> np.ndarray:
+    """For each position and the end: whether a space stands there, with no white space next in its text."""
+    starts = np.append(texts.data == ord(" "), False)
+    starts[:-2] &= texts.translated(_NEVER_BLANK).view(bool)[1:]
+    starts[texts.bounds - 1] = False
+    return starts
+
+
+def _distinct_pieces(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All pieces between `_cuts` as picks from the distinct ones, and the bounds of each text among them."""
+    cuts = _cuts(texts)
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, texts.data))])
+    return pieces.dictionary_encode(), np.searchsorted(cuts, texts.bounds)
 
 
 def _cuts(texts: Texts) -> np.ndarray:
     """The bounds of pieces that can be encoded apart: texts, words and parts of overlong runs."""
-    is_cut = np.zeros(len(texts.data) + 1, bool)
-    is_cut[texts.bounds] = is_cut[_word_starts(texts)] = True
+    is_cut = _starts_word(texts)
+    is_cut[texts.bounds] = True
     cuts = np.flatnonzero(is_cut)
     overlong = np.flatnonzero(np.diff(cuts) > MAX_RUN_BYTES)
     parts = (cuts[overlong + 1] - cuts[overlong] - 1) // MAX_RUN_BYTES
