@@ -22,6 +22,7 @@ from demandcast.session import broadcast_if_few, materialize
 
 # The order in which documents are rounded up is resolved into this many ranks.
 RANKS = 2**14
+_RANKS_PER_BAND = 2**7
 _TOLERANCE = 1e-5
 _MAX_NEWTON_STEPS = 100
 _TILT_OF_NOTHING = -1000.0
@@ -135,22 +136,32 @@ def _with_rates(measured: DataFrame, sources: DataFrame, max_copies: int) -> Dat
     return rated.withColumn("rank", F.floor(against / (against + fraction * (1 - luck)) * RANKS))
 
 
+def _with_words_taken(ranks: DataFrame) -> DataFrame:
+    """Add the source's words if nothing is rounded up, `floor`, and if all up to this rank is, `taken`.
+
+    The running total is built from bands of ranks, so that no window holds more than one band's rows.
+    """
+    ranks, words = ranks.withColumn("band", F.floor(F.col("rank") / _RANKS_PER_BAND)), F.sum("words")
+    source = Window.partitionBy("stratum")
+    bands = ranks.groupBy("stratum", "band").agg(words.alias("words"), F.sum("certain").alias("certain"))
+    earlier = words.over(source.orderBy("band")) - F.col("words")
+    starts = bands.select("stratum", "band", F.sum("certain").over(source).alias("floor"), earlier.alias("earlier"))
+    in_band = words.over(Window.partitionBy("stratum", "band").orderBy("rank"))
+    return ranks.join(starts, ["stratum", "band"]).withColumn("taken", F.col("floor") + F.col("earlier") + in_band)
+
+
 def _plan_rounding(measured: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
     """Round up rank after rank while the target allows, then the one document that best closes the gap."""
     size, rank, gap = F.col("size"), F.col("rank"), F.col("gap")
     by_rank = _with_rates(measured, sources, max_copies).groupBy(*sources.columns, "rank")
-    source = Window.partitionBy("stratum")
-    ranks = by_rank.agg(F.sum(size).alias("words"), F.sum(F.floor("rate") * size).alias("certain")).withColumns(
-        {
-            "room": F.col("target") - F.sum("certain").over(source),
-            "added": F.sum("words").over(source.orderBy("rank")),
-        }
-    )
-    fits = (F.col("added") <= F.col("room")) & (rank < RANKS)
+    ranks = by_rank.agg(F.sum(size).alias("words"), F.sum(F.floor("rate") * size).alias("certain"))
+    fits = (F.col("taken") <= F.col("target")) & (rank < RANKS)
     cuts = materialize(
-        ranks.groupBy(*sources.columns).agg(
+        _with_words_taken(materialize(ranks))
+        .groupBy(*sources.columns)
+        .agg(
             F.max(F.when(fits, rank).otherwise(-1)).alias("last_rank"),
-            F.min(F.col("room") - F.when(fits, F.col("added")).otherwise(0)).alias("gap"),
+            F.min(F.col("target") - F.when(fits, F.col("taken")).otherwise(F.col("floor"))).alias("gap"),
         )
     )
     spare = _with_rates(measured, cuts, max_copies).where((rank > F.col("last_rank")) & (rank < RANKS))
