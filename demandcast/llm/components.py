@@ -10,14 +10,15 @@ def least_reachable(links: DataFrame) -> DataFrame:
     """For links in two columns, each `node` that can reach a smaller one, and the least such `root`.
 
     Every pass hooks a node's other smaller neighbours to its least one and halves all paths, until
-    only stars remain. It takes minima and joins, so a hub with any number of links overloads no task.
+    only stars remain. It takes partial minima and joins that adaptive execution can split, so a hub
+    with any number of links overloads no task.
     """
     one, other = links.columns
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(edges.where(node != root).distinct())
     while True:
-        best = edges.groupBy("node").agg(F.min("root").alias("least"))
+        best = materialize(edges.groupBy("node").agg(F.min("root").alias("least")))
         hooked = edges.join(best, "node").select(
             F.when(root == least, node).otherwise(root).alias("node"), "least", (root != least).alias("hooked")
         )

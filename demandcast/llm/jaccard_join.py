@@ -51,14 +51,13 @@ def near_duplicate_classes(
     texts = texts_of(docs, "doc_id")
     profiles = materialize(_profiles(texts, width, threshold, commonness(texts, width, 2**counter_bits)))
     linkable = profiles.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    copies = linkable.join(originals, "digest").where(F.col("doc_id") != F.col("original"))
+    copies = _with_least_holder(linkable, "digest", "original").where(F.col("doc_id") != F.col("original"))
     copies = materialize(copies.select("doc_id", "digest", "original"))
     distinct = linkable.join(broadcast_if_few(copies), ["doc_id", "digest"], "left_anti")
 
     members = materialize(_screen(_cells(distinct, part_documents), threshold))
     wanted = broadcast_if_few(members.select("doc_id").distinct())
-    sets = materialize(_sets(texts.join(wanted, "doc_id", "left_semi"), width))
+    sets = materialize(_sets(texts.join(wanted, "doc_id", "left_semi"), width).distinct())
     labelled = materialize(_join_tiles(_anchored_tiles(members), sets, threshold))
     relabelled = _join_tiles(_stray_tiles(members, labelled), sets, threshold)
     links = labelled.union(relabelled).select("doc_id", "label").union(copies.select("doc_id", "original"))
@@ -116,16 +115,21 @@ def _unpacked(point: bytes) -> np.ndarray:
 def _cells(profiles: DataFrame, part_documents: int) -> DataFrame:
     """The members of all cells, each with its `point`, its `load` on a part and the cell's number of `parts`."""
     postings = profiles.select("doc_id", F.explode("signatures").alias("signature"))
-    holders = postings.groupBy("signature").agg(F.min("doc_id").alias("cell"), F.count("*").alias("holders"))
-    members = postings.join(holders.where(F.col("holders") > 1), "signature").select("cell", "doc_id").distinct()
+    members = _with_least_holder(postings, "signature", "cell").select("cell", "doc_id").distinct()
     # Whole numbers, so that a cell's sum is the same in any order.
     load = F.greatest("n_shingles", F.lit(ceil(PART_SHINGLES / part_documents)))
     members = materialize(members.join(profiles.select("doc_id", "point", load.alias("load")), "doc_id").distinct())
-    return members.join(members.groupBy("cell").agg(_parts(F.col("load")).alias("parts")), "cell")
+    parts = F.ceil(F.sum("load") / PART_SHINGLES)
+    return members.join(materialize(members.groupBy("cell").agg(parts.alias("parts"))), "cell")
 
 
-def _parts(load: Column) -> Column:
-    return F.ceil(F.sum(load) / PART_SHINGLES)
+def _with_least_holder(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows that share their `key` with another, with the least `doc_id` among them.
+
+    Adaptive execution splits a hot key of a join only if neither side ends in an aggregate, so that is stored first.
+    """
+    holders = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.count("*").alias("holders"))
+    return rows.join(materialize(holders.where(F.col("holders") > 1).select(key, name)), key)
 
 
 def _screen(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -201,4 +205,4 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
         return tile.select(["cell", "doc_id"]).append_column("label", labels.dictionary.take(family))
 
     schema = tiles.select("cell", "doc_id", "label").schema
-    return tiles.join(sets.distinct(), "doc_id").groupBy("cell", "tile").applyInArrow(join_tile, schema)
+    return tiles.join(sets, "doc_id").groupBy("cell", "tile").applyInArrow(join_tile, schema)
