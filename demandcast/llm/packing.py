@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from demandcast.llm.corpus import whole_text
 from demandcast.llm.text_batches import bounds_of, in_chunks, positions_within
 from demandcast.llm.tokenizer import Tokenizer, Vocabulary
+from demandcast.session import broadcast_if_few, materialize
 from demandcast.sources.files import Location
 
 POSITION_TYPE = "<u2"
 LAYOUT_FILE = "_layout.json"
 # The text that is packed together: enough pieces to fill sequences tightly, and a bound on memory.
 POOL_BYTES = 20 * 2**20
+SHARD_BYTES = 16 * 2**20
 
 
 class RoomTree:
@@ -68,7 +70,7 @@ def best_fit(lengths: list[int], capacity: int) -> np.ndarray:
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, sequence_length: int = 2048, shard_bytes: int = 16 * 2**20
+    docs: DataFrame, vocabulary: Vocabulary, sequence_length: int = 2048, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """One row per sequence, named by `shard` and `sequence`, with its segments in order.
 
@@ -84,7 +86,6 @@ def pack_documents(
     if not 1 <= sequence_length <= 2**16:
         raise ValueError("a sequence holds between 1 and 65,536 ids")
     texts = docs.select("doc_id", whole_text().alias("text"))
-    shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes + 1
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,18 +98,19 @@ def pack_documents(
             written += count
             pa.default_memory_pool().release_unused()
 
-    order = F.xxhash64("doc_id", "text")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = (
         "shard bigint, sequence bigint, input_ids binary, position_ids binary, cu_seqlens array<int>, "
         f"doc_ids array<{id_type}>, doc_offsets array<bigint>"
     )
-    return texts.repartition(shards, order).sortWithinPartitions(order).mapInArrow(pack_shard, schema)
+    return _in_shards(texts, shard_bytes).mapInArrow(pack_shard, schema)
 
 
-def write_packed(docs: DataFrame, vocabulary: Vocabulary, path: str, sequence_length: int = 2048) -> DataFrame:
+def write_packed(
+    docs: DataFrame, vocabulary: Vocabulary, path: str, sequence_length: int = 2048, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Write `pack_documents` as Parquet to a new folder, with a file that tells its layout, and read it back."""
-    pack_documents(docs, vocabulary, sequence_length).write.parquet(path)
+    pack_documents(docs, vocabulary, sequence_length, shard_bytes).write.parquet(path)
     layout = {"sequence_length": sequence_length, "end_id": vocabulary.end_id}
     types = {"input_ids": vocabulary.id_type, "position_ids": POSITION_TYPE}
     (Location(docs.sparkSession, path) / LAYOUT_FILE).create_json(layout | types)
@@ -120,6 +122,21 @@ def as_matrix(column: pa.Array | pa.ChunkedArray, number_type: str, sequence_len
     return np.frombuffer(b"".join(column.to_pylist()), number_type).reshape(-1, sequence_length)
 
 
+def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Deal the rows by hash. A row repeated so often that it would overfill a shard is dealt out in turn."""
+    draw, size = F.xxhash64("doc_id", "text"), F.col("size")
+    floods = (F.col("rows") > 1) & (size > shard_bytes)
+    by_draw = texts.groupBy(draw.alias("draw"))
+    sizes = materialize(by_draw.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text") + 1).alias("size")))
+    total = dict(sizes.groupBy(floods).agg(F.sum(size)).collect())
+    plain_shards, flood_shards = (total.get(kind, 0) // shard_bytes + 1 for kind in (False, True))
+    if True not in total:
+        return texts.repartition(plain_shards, draw).sortWithinPartitions(draw)
+    flooding = broadcast_if_few(sizes.where(floods))
+    plain, repeated = (texts.join(flooding, draw == F.col("draw"), how) for how in ("left_anti", "left_semi"))
+    return plain.repartition(plain_shards, draw).union(repeated.repartition(flood_shards)).sortWithinPartitions(draw)
+
+
 def _pack_pool(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int, pad: int) -> dict[str, pa.Array]:
     sizes = np.diff(bounds)
     pieces = -(-sizes // capacity)

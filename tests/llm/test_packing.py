@@ -76,3 +76,11 @@ def test_shards_do_not_depend_on_the_order_of_the_input(spark, vocabulary):
     one, other = (pack_documents(frame(spark, own), vocabulary, 256, 10_000).collect() for own in (rows, rows[::-1]))
     assert sorted(one) == sorted(other)
     assert len({row.shard for row in one}) > 3 and len({row[:2] for row in one}) == len(one)
+
+
+def test_one_row_repeated_all_over_the_table_is_spread_over_shards(spark, vocabulary):
+    rows = numbered([prose(n, 40) for n in range(200)]) + [(7, prose(7, 40), "en", "a")] * 400
+    packed = pack_documents(frame(spark, rows), vocabulary, 256, 10_000).collect()
+    shards = Counter(row.shard for row in packed for doc_id in row.doc_ids if doc_id == 7)
+    assert shards.total() == 401 and max(shards.values()) < 50
+    assert sum(len(row.doc_ids) for row in packed) == 600
