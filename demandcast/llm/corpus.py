@@ -35,9 +35,13 @@ def with_fields(carried: DataFrame, fields: str) -> StructType:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose key is not a `document` of `rejected`."""
-    keys = broadcast_if_few(materialize(rejected.select("document")))
-    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return rows.join(keys, "document", "left_anti").select("row.*")
+    return _joined_by_key(docs, rejected, "left_anti").select("row.*")
+
+
+def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of `docs` for each `document` of `wanted`, the same one on every run."""
+    rows = _joined_by_key(docs, wanted, "left_semi").groupBy("document")
+    return rows.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
@@ -64,3 +68,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
             chosen.append({"doc_id": doc_id})
     ids = F.broadcast(small_frame(docs.sparkSession, chosen, drawn.select("doc_id").schema))
     return drawn.join(ids, "doc_id").select(order.alias("order"), "text", "label").toArrow().sort_by("order")
+
+
+def _joined_by_key(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """The texts stay where they are while the keys are few enough to be broadcast."""
+    keys = broadcast_if_few(materialize(named.select("document")))
+    return docs.select(document_key().alias("document"), F.struct("*").alias("row")).join(keys, "document", how)

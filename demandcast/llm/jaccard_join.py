@@ -13,17 +13,18 @@ as long as it hangs together. Only members left outside it are tried against all
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
 from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import least_reachable
-from demandcast.llm.corpus import texts_of, with_fields, without
+from demandcast.llm.corpus import once_each, texts_of, with_fields, without
 from demandcast.llm.count_rtree import CountRTree, as_points, count_vector, reaches
 from demandcast.llm.shingles import commonness, counter_of, shingle_sets
 from demandcast.llm.text_batches import in_chunks
@@ -35,14 +36,78 @@ PART_SHINGLES = 2**20
 _ANCHOR_RARITY = 8
 
 
-def near_duplicate_classes(
+@dataclass(frozen=True)
+class ShingleJoin:
+    """A join whose candidates are found. Each row of `copies` has a `doc_id` and the `original` with its set."""
+
+    threshold: Fraction
+    profiles: DataFrame
+    copies: DataFrame
+    members: DataFrame
+    sets: DataFrame
+
+    def classes(self) -> DataFrame:
+        """Every row's `document`, `doc_id`, `n_shingles` and `component_id`: the least id that links reach.
+
+        Rows with the same id are always in one class. A row without an id is in none, and gets null.
+        """
+        labelled = materialize(self._label(_anchored_tiles(self.members)))
+        relabelled = self._label(_stray_tiles(self.members, labelled))
+        links = labelled.union(relabelled).select("doc_id", "label").union(self.copies)
+        classes = self.profiles.join(least_reachable(links).toDF("doc_id", "root"), "doc_id", "left")
+        return classes.select("document", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+
+    def pairs(self) -> DataFrame:
+        """Every link between originals: the lesser `doc_id`, the `other_id` and their `similarity`.
+
+        A family of near copies has quadratically many links, which `classes` avoids.
+        """
+        threshold, parts = self.threshold, F.col("parts")
+
+        def verify_tile(tile: pa.Table) -> pa.Table:
+            tokens, possible = _possible_pairs(tile, threshold)
+            overlap = np.array([_overlap(tokens[one], tokens[other]) for one, other in possible], int)
+            sizes = np.array([*map(len, tokens)])[possible].sum(axis=1)
+            columns = [*(tile["doc_id"].take(side) for side in possible.T), overlap / (sizes - overlap)]
+            return pa.table(columns, ["one", "other", "similarity"]).filter(reaches(overlap, sizes, threshold))
+
+        tiles = self.members.withColumn("tile", F.explode(_tiles(_part_of(parts), parts, parts)))
+        schema = with_fields(tiles.select("doc_id", "doc_id").toDF("one", "other"), "similarity double")
+        found = self._by_tile(tiles).applyInArrow(verify_tile, schema).where(F.col("one") != F.col("other"))
+        ordered = F.least("one", "other").alias("doc_id"), F.greatest("one", "other").alias("other_id")
+        return found.select(*ordered, "similarity").distinct()
+
+    def _label(self, tiles: DataFrame) -> DataFrame:
+        """Give the connected members of each tile one `label`, an anchor's if there is one.
+
+        A label is always the id of a connected document, so members that come with the same one need no check.
+        """
+        threshold = self.threshold
+
+        def label_tile(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("anchor", "descending"), ("label", "ascending")])
+            tokens, possible = _possible_pairs(tile, threshold)
+            labels = tile["label"].combine_chunks().dictionary_encode()
+            family = labels.indices.to_pylist()
+            for one, other in possible.tolist():
+                sizes = len(tokens[one]) + len(tokens[other])
+                if family[one] != family[other] and reaches(_overlap(tokens[one], tokens[other]), sizes, threshold):
+                    kept, merged = sorted((family[one], family[other]))
+                    family = [kept if own == merged else own for own in family]
+            return tile.select(["cell", "doc_id"]).append_column("label", labels.dictionary.take(family))
+
+        return self._by_tile(tiles).applyInArrow(label_tile, tiles.select("cell", "doc_id", "label").schema)
+
+    def _by_tile(self, tiles: DataFrame) -> GroupedData:
+        return tiles.join(self.sets, "doc_id").groupBy("cell", "tile")
+
+
+def shingle_join(
     docs: DataFrame, width: int = 5, similarity: float = 0.8, part_documents: int = 128, counter_bits: int = 20
-) -> DataFrame:
-    """Every row's `document`, `doc_id`, `n_shingles` and `component_id`: the least id that links reach.
+) -> ShingleJoin:
+    """Join the documents whose sets of `width`-word shingles have a Jaccard `similarity` or more.
 
-    Two documents link if the Jaccard similarity of their sets of `width`-word shingles, compared as
-    64-bit hashes, is `similarity` or more. A text without words links with nothing. Rows with the
-    same id are always in one class, and a row without an id is in none: its `component_id` is null.
+    Shingles are compared as 64-bit hashes. A null text or one without words links with nothing.
     `part_documents` and `counter_bits` only shape the work; give a vast corpus more counters.
     """
     if width < 1 or not 0 < similarity <= 1:
@@ -53,21 +118,21 @@ def near_duplicate_classes(
     linkable = profiles.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     copies = _with_least_holder(linkable, "digest", "original").where(F.col("doc_id") != F.col("original"))
     copies = materialize(copies.select("doc_id", "digest", "original"))
-    distinct = linkable.join(broadcast_if_few(copies), ["doc_id", "digest"], "left_anti")
+    originals = linkable.join(broadcast_if_few(copies), ["doc_id", "digest"], "left_anti")
 
-    members = materialize(_screen(_cells(distinct, part_documents), threshold))
+    members = materialize(_screen(_cells(originals, part_documents), threshold))
     wanted = broadcast_if_few(members.select("doc_id").distinct())
     sets = materialize(_sets(texts.join(wanted, "doc_id", "left_semi"), width).distinct())
-    labelled = materialize(_join_tiles(_anchored_tiles(members), sets, threshold))
-    relabelled = _join_tiles(_stray_tiles(members, labelled), sets, threshold)
-    links = labelled.union(relabelled).select("doc_id", "label").union(copies.select("doc_id", "original"))
-    classes = profiles.join(least_reachable(links).toDF("doc_id", "root"), "doc_id", "left")
-    return classes.select("document", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    return ShingleJoin(threshold, profiles, copies.drop("digest"), members, sets)
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """The rows, with all their columns, whose id is null or the least of its `near_duplicate_classes`."""
-    return without(docs, near_duplicate_classes(docs, **settings).where(F.col("doc_id") != F.col("component_id")))
+    """The rows, with all their columns, whose id is null or the least of its class. A repeated row stays once."""
+    classes = shingle_join(docs, **settings).classes()
+    is_surplus = (F.col("doc_id") != F.col("component_id")).eqNullSafe(True).alias("is_surplus")
+    crowded = materialize(classes.groupBy("document", is_surplus).count().where("is_surplus OR count > 1"))
+    single, repeated = without(docs, crowded), crowded.where("NOT is_surplus")
+    return single if repeated.isEmpty() else single.union(once_each(docs, repeated))
 
 
 def _profiles(texts: DataFrame, width: int, threshold: Fraction, levels: np.ndarray) -> DataFrame:
@@ -179,30 +244,22 @@ def _stray_tiles(members: DataFrame, labelled: DataFrame) -> DataFrame:
     )
     is_stray, strays, mains = F.col("label") != F.col("main"), F.col("stray_parts"), F.col("main_parts")
     own = F.when(is_stray, _part_of(strays)).otherwise(strays + _part_of(mains))
-    others = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-    tiles = F.transform(others, lambda other: F.least(own, other) * (strays + mains) + F.greatest(own, other))
+    tiles = _tiles(own, F.when(is_stray, strays + mains).otherwise(strays), strays + mains)
     unsettled = large.join(cells.where(strays > 0), "cell")
     return unsettled.select("cell", "doc_id", "label", (~is_stray).alias("anchor"), F.explode(tiles).alias("tile"))
 
 
-def _join_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Give the connected members of each tile one `label`, an anchor's if there is one.
+def _tiles(own: Column, partners: Column, parts: Column) -> Column:
+    """The numbers of the tiles in which one of a cell's `parts` meets each of the first `partners` ones."""
+    others = F.sequence(F.lit(0), partners - 1)
+    return F.transform(others, lambda other: F.least(own, other) * parts + F.greatest(own, other))
 
-    A label is always the id of a connected document, so members that come with the same one need no check.
-    """
 
-    def join_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("anchor", "descending"), ("label", "ascending")])
-        tokens = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-        labels = tile["label"].combine_chunks().dictionary_encode()
-        family = labels.indices.to_pylist()
-        for one, other in CountRTree(as_points([*map(count_vector, tokens)])).possible_pairs(threshold).tolist():
-            if family[one] != family[other]:
-                overlap = len(np.intersect1d(tokens[one], tokens[other], assume_unique=True))
-                if reaches(overlap, len(tokens[one]) + len(tokens[other]), threshold):
-                    kept, merged = sorted((family[one], family[other]))
-                    family = [kept if own == merged else own for own in family]
-        return tile.select(["cell", "doc_id"]).append_column("label", labels.dictionary.take(family))
+def _possible_pairs(tile: pa.Table, threshold: Fraction) -> tuple[list[np.ndarray], np.ndarray]:
+    """A tile's sets, and the pairs of them that its R-tree leaves to be verified."""
+    tokens = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
+    return tokens, CountRTree(as_points([*map(count_vector, tokens)])).possible_pairs(threshold)
+
 
-    schema = tiles.select("cell", "doc_id", "label").schema
-    return tiles.join(sets, "doc_id").groupBy("cell", "tile").applyInArrow(join_tile, schema)
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    return len(np.intersect1d(one, other, assume_unique=True))

@@ -69,7 +69,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
-    classes = jaccard_join.near_duplicate_classes(read_corpus(spark, data_dir), width=3, similarity=0.9)
+    classes = jaccard_join.shingle_join(read_corpus(spark, data_dir), width=3, similarity=0.9).classes()
     return classes.select("doc_id", "n_shingles", "component_id")
 
 
@@ -137,6 +137,20 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+QUERIES = (
+    packed_sequences,
+    source_mix,
+    quality_scores,
+    quality_verdicts,
+    near_duplicates,
+    secret_spans,
+    benchmark_overlap,
+    toxicity_scores,
+    language_model_scores,
+    common_line_removal,
+)
+
+
 def _fold(folds: int) -> Column:
     """The document's fold, by the CRC-32 of its id as text. A null id counts as empty text."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds

@@ -8,7 +8,7 @@ import pytest
 
 from demandcast.llm.components import least_reachable
 from demandcast.llm.count_rtree import CountRTree
-from demandcast.llm.jaccard_join import near_duplicate_classes
+from demandcast.llm.jaccard_join import shingle_join
 from tests.llm.corpora import ODD_ROWS, frame, lowered, numbered, prose, words
 
 
@@ -27,9 +27,10 @@ def by_brute_force(rows, width, similarity):
 
     sets = [(doc_id, shingles(words(lowered(text)))) for doc_id, text, *_ in rows]
     named = [(doc_id, own) for doc_id, own in sets if doc_id is not None]
-    links = [(a, b) for (a, one), (b, other) in combinations(named, 2) if one and len(one & other) >= similarity * len(one | other)]
+    pairs = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(named, 2) if x & y)
+    links = {(min(a, b), max(a, b)): share for a, b, share in pairs if share >= similarity and a != b}
     root = closed(dict(named), links)
-    return Counter((doc_id, len(own), root.get(doc_id)) for doc_id, own in sets)
+    return Counter((doc_id, len(own), root.get(doc_id)) for doc_id, own in sets), links
 
 
 def edited(draw, text, edits):
@@ -40,7 +41,7 @@ def edited(draw, text, edits):
 
 
 @pytest.mark.parametrize("width, similarity, part_documents", [(3, "0.9", 128), (5, "0.8", 6), (1, "0.5", 16)])
-def test_classes_equal_those_of_all_pairs(spark, width, similarity, part_documents):
+def test_classes_and_links_equal_those_of_all_pairs(spark, width, similarity, part_documents):
     draw = random.Random(width)
     families = [edited(draw, prose(n % 4, 90), draw.randrange(6)) for n in range(160)]
     chain = [prose(7, 100)]
@@ -50,13 +51,18 @@ def test_classes_equal_those_of_all_pairs(spark, width, similarity, part_documen
     texts = [*families, *chain, *boilerplate, "ONE", "a b", "A\nb", "a b c", "", "tie tie tie tie tie"]
     draw.shuffle(texts)
     rows = [*ODD_ROWS, *numbered(texts), (9010, ODD_ROWS[5][1][500:], None, None)]
-    found = near_duplicate_classes(frame(spark, rows), width, float(similarity), part_documents).drop("document")
-    assert Counter(found.collect()) == by_brute_force(rows, width, Fraction(similarity))
+    joined = shingle_join(frame(spark, rows), width, float(similarity), part_documents)
+    classes, links = by_brute_force(rows, width, Fraction(similarity))
+    assert Counter(joined.classes().drop("document").collect()) == classes
+    copies = {later for (_, later), share in links.items() if share == 1}
+    assert {row.doc_id for row in joined.copies.collect()} == copies
+    between_originals = [(*pair, float(share)) for pair, share in links.items() if copies.isdisjoint(pair)]
+    assert sorted(joined.pairs().collect()) == sorted(between_originals)
 
 
 def test_the_threshold_itself_links(spark):
     texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("aabb", (12, 11, 11, 10))]
-    found = near_duplicate_classes(frame(spark, numbered(texts)), 3, 0.9).drop("document")
+    found = shingle_join(frame(spark, numbered(texts)), 3, 0.9).classes().drop("document")
     assert sorted(found.collect()) == [(0, 10, 0), (1, 9, 0), (2, 9, 2), (3, 8, 3)]
 
 

@@ -1,6 +1,5 @@
 """The ready-made queries and the pipeline, on sample tables, odd rows and empty tables."""
 
-import inspect
 from collections import Counter
 
 import duckdb
@@ -14,11 +13,7 @@ from demandcast.llm.corpus import labelled_sample, read_corpus
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, frame, junk, numbered, prose
 
-PER_DOCUMENT = [
-    query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if list(inspect.signature(query).parameters) == ["spark", "data_dir"]
-]
+PER_DOCUMENT = [query for query in queries.QUERIES if query is not queries.packed_sequences]
 # Names that the operators use for columns of their own.
 CLASHING = "document row size draw stratum score label words lines position copies training cell held_out a.b".split()
 
@@ -97,7 +92,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, odd_co
     assert all(table.dtypes == read_corpus(spark, odd_corpus).dtypes for table in tables)
     good, distinct, clean, mixed = (Counter(row[0] for row in table.select("doc_id").collect()) for table in tables)
     assert good == Counter([*range(43), 9006, 9009, 9009, None, -(2**63)])
-    assert good - distinct == Counter([40, 41]) and distinct - clean == Counter([42])
+    assert good - distinct == Counter([40, 41, 9009]) and distinct - clean == Counter([42])
     assert mixed.keys() <= clean.keys() and mixed != clean
     segments = packed.select(F.inline(F.arrays_zip("doc_ids", "doc_offsets"))).collect()
     assert Counter(doc_id for doc_id, offset in segments if offset == 0) == mixed
