@@ -120,7 +120,7 @@ def shingle_join(
     copies = materialize(copies.select("doc_id", "digest", "original"))
     originals = linkable.join(broadcast_if_few(copies), ["doc_id", "digest"], "left_anti")
 
-    members = materialize(_screen(_cells(originals, part_documents), threshold))
+    members = materialize(_screen(materialize(_cells(originals, part_documents)), threshold))
     wanted = broadcast_if_few(members.select("doc_id").distinct())
     sets = materialize(_sets(texts.join(wanted, "doc_id", "left_semi"), width).distinct())
     return ShingleJoin(threshold, profiles, copies.drop("digest"), members, sets)
@@ -178,14 +178,12 @@ def _unpacked(point: bytes) -> np.ndarray:
 
 
 def _cells(profiles: DataFrame, part_documents: int) -> DataFrame:
-    """The members of all cells, each with its `point`, its `load` on a part and the cell's number of `parts`."""
+    """The members of all cells, each with its `point` and the `load` that it puts on a part of the cell."""
     postings = profiles.select("doc_id", F.explode("signatures").alias("signature"))
     members = _with_least_holder(postings, "signature", "cell").select("cell", "doc_id").distinct()
     # Whole numbers, so that a cell's sum is the same in any order.
     load = F.greatest("n_shingles", F.lit(ceil(PART_SHINGLES / part_documents)))
-    members = materialize(members.join(profiles.select("doc_id", "point", load.alias("load")), "doc_id").distinct())
-    parts = F.ceil(F.sum("load") / PART_SHINGLES)
-    return members.join(materialize(members.groupBy("cell").agg(parts.alias("parts"))), "cell")
+    return members.join(profiles.select("doc_id", "point", load.alias("load")), "doc_id").distinct()
 
 
 def _with_least_holder(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -198,15 +196,18 @@ def _with_least_holder(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _screen(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Drop the members of one-part cells that the count vectors leave without a possible partner."""
+    """Add each cell's number of `parts`. Cells of one part lose the members that their R-tree leaves no partner."""
     columns = ["cell", "doc_id", "load", "parts"]
 
     def screen_cell(cell: pa.Table) -> pa.Table:
         points = as_points([_unpacked(point) for point in cell["point"].to_pylist()])
         return cell.select(columns).take(np.unique(CountRTree(points).possible_pairs(threshold)))
 
-    large = members.where(F.col("parts") > 1).select(*columns)
-    return members.where(F.col("parts") == 1).groupBy("cell").applyInArrow(screen_cell, large.schema).union(large)
+    sizes = members.groupBy("cell").agg(F.ceil(F.sum("load") / PART_SHINGLES).alias("parts"))
+    large_cells = broadcast_if_few(materialize(sizes.where(F.col("parts") > 1)))
+    large = members.join(large_cells, "cell").select(*columns)
+    small = members.join(large_cells, "cell", "left_anti").withColumn("parts", F.lit(1).cast("long"))
+    return small.groupBy("cell").applyInArrow(screen_cell, large.schema).union(large)
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
@@ -245,7 +246,7 @@ def _stray_tiles(members: DataFrame, labelled: DataFrame) -> DataFrame:
     is_stray, strays, mains = F.col("label") != F.col("main"), F.col("stray_parts"), F.col("main_parts")
     own = F.when(is_stray, _part_of(strays)).otherwise(strays + _part_of(mains))
     tiles = _tiles(own, F.when(is_stray, strays + mains).otherwise(strays), strays + mains)
-    unsettled = large.join(cells.where(strays > 0), "cell")
+    unsettled = large.join(broadcast_if_few(materialize(cells.where(strays > 0))), "cell")
     return unsettled.select("cell", "doc_id", "label", (~is_stray).alias("anchor"), F.explode(tiles).alias("tile"))
 
 
