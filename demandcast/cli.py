@@ -108,6 +108,11 @@ def _load_meters(spark: SparkSession, options: Options) -> DataFrame:
     return loading.load_meter_csv(warehouse, options.source, strict=options.strict, multiline=options.multiline)
 
 
+def _create_tables(spark: SparkSession, options: Options) -> None:
+    """Start a warehouse over with empty typed tables; the earlier files stay until they are expired."""
+    Warehouse(spark, options.warehouse_dir, database=options.database).recreate()
+
+
 def _build_warehouse(spark: SparkSession, options: Options) -> DataFrame:
     """Build all warehouse tables from a load folder's energy, weather, calendar and date_definitions."""
     warehouse = Warehouse(spark, options.warehouse_dir, database=options.database)
@@ -178,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on any row that would be quarantined")
 
     build = command("build-warehouse", _build_warehouse, "load_dir", "warehouse_dir")
-    build.add_argument("--database", help="also declare the tables and the view in this SQL database")
+    for declaring in (build, command("create-tables", _create_tables, "warehouse_dir")):
+        declaring.add_argument("--database", help="also declare the tables and the view in this SQL database")
     command("show-table", _show_table, "warehouse_dir", "table")
     command("superseded", _superseded, "warehouse_dir", "table")
 

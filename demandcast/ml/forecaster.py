@@ -102,10 +102,15 @@ def newest_model(
     return Forecaster.from_record(row, hidden, inputs)
 
 
-def save_model(registry: Table, model: Forecaster) -> Forecaster:
-    """Add a model to a table of saved models as its next version, and return it as reloaded."""
-    latest = registry.read().agg(F.max("model_id")).first()[0] if registry.exists() else None
-    row = small_frame(registry.spark, [model.record()], MODEL_FIELDS)
-    model_id = F.lit((latest or 0) + 1).cast("bigint")
-    registry.append(row.select(model_id.alias("model_id"), F.localtimestamp().alias("saved_at"), "*"))
+def save_model(registry: Table, model: Forecaster, predecessors: DataFrame | None = None) -> Forecaster:
+    """Add a model to a table of saved models as its next version, and return it as reloaded.
+
+    A table that does not exist yet gets any `predecessors` in the same commit.
+    """
+    earlier = registry.read() if registry.exists() else predecessors
+    latest = None if earlier is None else earlier.agg(F.max("model_id")).first()[0]
+    model_id = F.lit((latest or 0) + 1).cast("bigint").alias("model_id")
+    record = small_frame(registry.spark, [model.record()], MODEL_FIELDS)
+    row = record.select(model_id, F.localtimestamp().alias("saved_at"), "*")
+    registry.append(row if registry.exists() or earlier is None else earlier.unionByName(row))
     return newest_model(registry.read(), hidden=None, inputs=model.scaler.names)

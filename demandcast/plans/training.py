@@ -172,10 +172,7 @@ def retrain_saved_model(
     trained = train_pooled(rows.read([FIT, VALIDATION]), f"{warehouse.folder}/retrain_progress", settings, start=old)
     warehouse.publish("retrain_history", small_frame(warehouse.spark, trained.schedule.history(), HISTORY_SCHEMA))
 
-    registry = warehouse.table("saved_models")
-    if not registry.exists():
-        registry.replace(saved_models)
-    new = save_model(registry, trained.model)
+    new = save_model(warehouse.table("saved_models"), trained.model, predecessors=saved_models)
     return rows.read([VALIDATION, TEST]).select(
         *READING_KEY, "role", "y_next", old.prediction().alias("old_pred"), new.prediction().alias("new_pred")
     )

@@ -101,8 +101,10 @@ def replacing_csv(frame: DataFrame, path: str) -> Iterator[None]:
     texts = F.concat_ws("", *(column_named(name) for name, kind in frame.dtypes if kind == "string"))
     seen = Observation()
     watched = frame.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("rows"))
+    # A lone text is quoted, or a blank one would make a blank line.
+    lone_text = [kind for _, kind in frame.dtypes] == ["string"]
     with target.sibling("incoming").staging() as incoming:
-        writer = watched.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
+        writer = watched.write.options(**_DIALECT, lineSep="\n", quoteAll=lone_text, maxRecordsPerFile=ROWS_PER_FILE)
         writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(incoming.path)
         if seen.get["rows"]:
             (incoming / _LINE_BREAKS_MARKER).create_json(seen.get)
@@ -134,8 +136,8 @@ def _rows(reader: _Reader, source: Location, schema: str | None, multiline: bool
         names = [name.removesuffix("\r") for name in header]
         records = _records(reader, source.path, header, may_end_in_crlf=not written_here)
     else:
-        # No line holds a CR, so each comes whole; unlike the text source, this one skips headers.
-        lines = reader.csv(source.path, schema="line string" if declared else None, sep="\r", quote="")
+        # No line holds a CR or LF, so each comes whole; unlike the text source, this one skips headers.
+        lines = reader.csv(source.path, schema="line string" if declared else None, sep="\r", quote="\n")
         names = declared.names if declared else _header_names(lines.columns, source.path)
         records = _split(lines.toDF("line"))
     return _bind(records, declared or _text_columns(names), pad=not declared).where(F.col(SHAPE) != BLANK)

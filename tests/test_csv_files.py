@@ -50,6 +50,13 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path_factory, rows):
     assert rows_in(spark, path) == Counter(rows)
 
 
+def test_blank_texts_and_control_characters_survive_too(spark, tmp_path):
+    texts = [" ", "\t", None, "\x00a\x00", "\x00", '\\"', "#"]
+    for name, rows in {"a string": [(text,) for text in texts], "a string, b string": list(zip(texts, texts))}.items():
+        write_csv(spark.createDataFrame(rows, name), str(tmp_path / "rows"))
+        assert rows_in(spark, tmp_path / "rows") == Counter(rows)
+
+
 @pytest.mark.parametrize("task_bytes", [700, 2**27])
 @pytest.mark.parametrize("header_end", ["\n", "\r\n"])
 def test_the_same_lines_give_the_same_rows_in_one_task_or_many(spark, tmp_path, task_bytes, header_end):

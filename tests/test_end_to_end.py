@@ -92,6 +92,8 @@ def test_the_single_commands_build_a_warehouse(spark, odd_dir, raw_dir, tmp_path
         f"trim {load}/weather {bounds}",
         f"trim {raw_dir}/energy --date-column Date {bounds} --destination {load}/energy",
         f"calendar {load}",
+        f"create-tables {tmp_path}/warehouse",
+        f"intake {load}/weather {tmp_path}/taken_in",
         f"build-warehouse {load} {tmp_path}/warehouse",
         f"load-meters {load}/energy {tmp_path}/warehouse",
         f"--save {tmp_path}/weather show-table {tmp_path}/warehouse weather",

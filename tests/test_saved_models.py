@@ -1,17 +1,22 @@
 """A second job reloads what a training job saved, and forecasts like a forward pass by hand."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from demandcast.ml.outlook import next_day
 from demandcast.ml.schedule import TrainingSettings
 from demandcast.operators.features import MODEL_INPUTS, latest_inputs, model_features, with_inputs
+from demandcast.operators.readings import latest_readings
 from demandcast.plans import forecasting, training
 from demandcast.plans.study import MODEL_SETTING, WAREHOUSE_SETTING, Study
 from demandcast.queries import forecasts, models
 from demandcast.schemas import HOUSEHOLD, READING_KEY, WEATHER_MEASURES
+from demandcast.session import materialize
 from tests.by_hand import network_change
 from tests.comparison import assert_same_rows
 
@@ -110,3 +115,14 @@ def test_the_best_candidate_is_promoted_and_later_jobs_score_with_it(spark, smal
         later.conf.set(MODEL_SETTING, table)
         scored = in_order(forecasts.household_batch_score(later, small_dir))
         assert scored.y_pred.to_numpy() == pytest.approx(forward(records[name], split))
+
+
+def test_a_replayed_morning_equals_a_forecast_from_what_had_arrived(spark, small_dir):
+    study = Study(spark, small_dir)
+    replayed = materialize(forecasts.forecast_replay(spark, small_dir).drop("actual", "hindsight_pred"))
+    for day in (date(2012, 1, 6), date(2012, 11, 20), date(2014, 2, 26)):
+        arrived = study.raw("energy").where(f"date <= '{day}' AND received_at < '{day + timedelta(days=1)} 06:00:00'")
+        issued = next_day(study.saved_model, latest_inputs(latest_readings(arrived, study.period), study.weather))
+        expected = issued.withColumnRenamed("as_of", "date").where(F.col("date") == day).select(replayed.columns)
+        assert not expected.isEmpty()
+        assert_same_rows(replayed.where(F.col("date") == day), expected)
