@@ -20,7 +20,7 @@ from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import least_reachable
@@ -99,7 +99,11 @@ class ShingleJoin:
         return self._by_tile(tiles).applyInArrow(label_tile, tiles.select("cell", "doc_id", "label").schema)
 
     def _by_tile(self, tiles: DataFrame) -> GroupedData:
-        return tiles.join(self.sets, "doc_id").groupBy("cell", "tile")
+        """Few tiles, as after the first pass, shuffle only their own sets."""
+        ids = tiles.select("doc_id")
+        few = broadcast_if_few(ids)
+        sets = self.sets if few is ids else self.sets.join(few, "doc_id", "left_semi")
+        return tiles.join(sets, "doc_id").groupBy("cell", "tile")
 
 
 def shingle_join(
@@ -136,35 +140,39 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, width: int, threshold: Fraction, levels: np.ndarray) -> DataFrame:
-    """Each row's set in brief: its size, digest, count vector and `signatures`, one of which a partner shares."""
+    """Each row's set in brief: its size, digest, count vector, and its `rare` and `common` signatures."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in in_chunks(batches):
             sets = shingle_sets(chunk, width)
+            rare, common = zip(*(_signatures(tokens, shared.value, threshold) for tokens in sets))
             columns = {
                 "n_shingles": [len(tokens) for tokens in sets],
                 "digest": [blake2b(tokens, digest_size=16).digest() for tokens in sets],
                 "point": [_packed(count_vector(tokens)) for tokens in sets],
-                "signatures": pa.array([_signatures(tokens, shared.value, threshold) for tokens in sets]),
+                "rare": pa.array(rare),
+                "common": pa.array(common),
             }
             yield pa.record_batch({"document": rows["document"], "doc_id": rows["doc_id"], **columns})
 
-    fields = "n_shingles bigint, digest binary, point binary, signatures array<bigint>"
+    fields = "n_shingles bigint, digest binary, point binary, rare array<bigint>, common array<bigint>"
     return texts.mapInArrow(describe, with_fields(texts.select("document", "doc_id"), fields))
 
 
-def _signatures(tokens: np.ndarray, levels: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _signatures(tokens: np.ndarray, levels: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """A set's rarest shingles, one more than a partner can lack, marked with the partner's class of size.
 
     Classes are the powers of two, and a pair meets in that of its larger set. Partners from a higher
-    class are larger than this set, and so can lack fewer of its shingles.
+    class are larger than this set, and so can lack fewer of its shingles. Those of level 0 and the
+    others are returned apart.
     """
-    size = len(tokens)
-    rarest_first = tokens[np.argsort(levels[counter_of(tokens, len(levels))], kind="stable")].view(np.int64)
+    size, level = len(tokens), levels[counter_of(tokens, len(levels))]
+    rarest_first, n_rare = tokens[np.argsort(level, kind="stable")].view(np.int64), size - np.count_nonzero(level)
     own, *higher = range(size.bit_length(), floor(size / threshold).bit_length() + 1)
     shares = {own: threshold} | dict.fromkeys(higher, 2 * threshold / (1 + threshold))
-    return np.concatenate([rarest_first[: size - ceil(share * size) + 1] ^ mark for mark, share in shares.items()])
+    runs = [rarest_first[: size - ceil(share * size) + 1] ^ mark for mark, share in shares.items()]
+    return np.concatenate([run[:n_rare] for run in runs]), np.concatenate([run[n_rare:] for run in runs])
 
 
 def _packed(vector: np.ndarray) -> bytes:
@@ -179,8 +187,12 @@ def _unpacked(point: bytes) -> np.ndarray:
 
 def _cells(profiles: DataFrame, part_documents: int) -> DataFrame:
     """The members of all cells, each with its `point` and the `load` that it puts on a part of the cell."""
-    postings = profiles.select("doc_id", F.explode("signatures").alias("signature"))
-    members = _with_least_holder(postings, "signature", "cell").select("cell", "doc_id").distinct()
+    rare, common = (profiles.select(F.explode(kind).alias("signature"), "doc_id") for kind in ("rare", "common"))
+    # The counters bound the holders of a rare signature, so a window is safe and spares a second shuffle.
+    holders = Window.partitionBy("signature")
+    met = rare.withColumns({"cell": F.min("doc_id").over(holders), "holders": F.count("*").over(holders)})
+    met = met.where(F.col("holders") > 1).drop("holders").unionByName(_with_least_holder(common, "signature", "cell"))
+    members = met.select("cell", "doc_id").distinct()
     # Whole numbers, so that a cell's sum is the same in any order.
     load = F.greatest("n_shingles", F.lit(ceil(PART_SHINGLES / part_documents)))
     return members.join(profiles.select("doc_id", "point", load.alias("load")), "doc_id").distinct()
