@@ -26,6 +26,7 @@ _WIDTH_OF_FILTER = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
 _IN_FILTER = np.repeat(np.arange(_SPAN), DIMENSIONS) < _WIDTH_OF_FILTER[:, None]
 # The log-likelihood ratio from which a row's tie to the label is taken for more than chance.
 _SIGNIFICANT = 7.5
+_WORDS_PER_STEP = 2**16
 
 
 def embedding_rows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -77,14 +78,20 @@ class TextCNN:
 
 
 def train_cnn(texts: list[np.ndarray], labels: np.ndarray, steps: int, batch_size: int, seed: int) -> TextCNN:
-    """Train on the `embedding_rows` of some texts: Adam for the dense layers, plain steps for embeddings."""
+    """Train on the `embedding_rows` of some texts: Adam for the dense layers, plain steps for embeddings.
+
+    Long texts make batches smaller and steps fewer, so that the work stays bounded without cutting a text.
+    """
     random = np.random.default_rng(seed)
     network = _starting_network(texts, labels, random)
     optimizer = Adam(network.dense_parameters(), rate=0.01)
-    for _ in range(steps if texts else 0):
+    lengths = np.array([*map(len, texts)])
+    while texts and steps > 0:
         chosen = random.integers(len(texts), size=batch_size)
-        batch = [texts[index] for index in chosen]
-        dense, words, by_words = network.gradients(np.concatenate(batch), bounds_of([*map(len, batch)]), labels[chosen])
+        chosen = chosen[bounds_of(lengths[chosen])[:-1] < _WORDS_PER_STEP]
+        rows = np.concatenate([texts[index] for index in chosen])
+        steps -= 1 + len(rows) // _WORDS_PER_STEP
+        dense, words, by_words = network.gradients(rows, bounds_of(lengths[chosen]), labels[chosen])
         optimizer.descend(dense)
         np.subtract.at(network.embeddings, words, 0.1 * by_words[:, None, :].astype(np.float32))
     return network

@@ -33,6 +33,19 @@ def test_gradients_equal_finite_differences():
         assert 0 != (gradient * direction).sum() == pytest.approx((loss() - before) / 1e-7, rel=1e-3)
 
 
+def test_very_long_training_texts_do_not_multiply_the_work(monkeypatch):
+    sizes, gradients = [], TextCNN.gradients
+
+    def counting(network, rows, *others):
+        sizes.append(len(rows))
+        return gradients(network, rows, *others)
+
+    monkeypatch.setattr(TextCNN, "gradients", counting)
+    rows, _ = embedding_rows(Texts.of(pa.array(["word " * 300_000])))
+    train_cnn([rows], np.array([1]), steps=10, batch_size=32, seed=0)
+    assert sizes == [len(rows)] * 2
+
+
 def test_unseen_toxic_documents_are_found_wherever_the_insult_stands(spark):
     texts = [f"{prose(n, 60)} {INSULTS[n % 4] if n % 5 == 0 else ''} {prose(-n - 9, 20)}" for n in range(600)]
     rows = [*numbered(texts), *ODD_ROWS, (700, f"{prose(-7, 20_000)} zorgle", "xx", None)]
