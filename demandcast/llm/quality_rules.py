@@ -5,6 +5,7 @@ often each is right on good and on bad documents (Dawid and Skene, 1979), withou
 document is judged by its posterior probability of being good, so one stray rule does not sink it.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -53,6 +54,7 @@ RULES = (
     Rule("sentences", "40 * n_sentences > n_words", "60 * (n_sentences + 1) < n_words"),
     Rule("word_length", "word_chars > 3 * n_words AND word_chars < 8 * n_words", "word_chars > 12 * n_words"),
     Rule("vocabulary", "n_distinct_words > 3 * sqrt(n_words)", "n_distinct_words + 2 < 2 * sqrt(n_words)"),
+    Rule("stutter", "n_stutters < 0.05 * n_words", "n_stutters > 0.25 * n_words"),
     Rule("repeated_passages", "n_repeat_words < 0.1 * n_words", "n_repeat_words > 0.3 * n_words"),
     Rule("repeated_lines", "n_lines > 1 AND n_dup_lines = 0", "n_dup_lines > 1 + 0.3 * n_lines"),
 )
@@ -138,7 +140,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
     """Every row's `document` key, `doc_id` and the counts that rules look at; all 0 without text.
 
     `n_lines` counts lines with a word, and `n_dup_lines` those equal to an earlier one.
-    `n_repeat_words` counts the words inside any run of eight that the text has twice or more.
+    `n_repeat_words` counts the words inside any run of eight that the text has twice or more,
+    and `n_stutters` those equal to the word before.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     parts = texts_of(docs).withColumns(
@@ -148,6 +151,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_stutters": F.size(F.array_remove(sliding(words, 2, operator.eq), False)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(sliding(words, REPEAT_WINDOW, F.xxhash64), _words_in_repeats),
