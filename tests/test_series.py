@@ -71,9 +71,10 @@ def test_the_narrow_household_plan_equals_the_general_one(spark, odd_dir):
     assert_same_rows(study.household_features, features.model_features(inputs, HOUSEHOLD), tolerance=0)
 
 
-def test_reports_of_a_ramp(ramp, weather):
+def test_reports_of_a_ramp(ramp, weather, calendar):
     assert [row.avg_consumption for row in reports.city_months(ramp, weather).collect()] == [16, 41]
-    assert reports.city_day_types(ramp).collect() == [("Weekday", 25, 35), ("Weekend", Decimal("26.6667"), 15)]
+    day_types = reports.city_day_types(ramp, calendar)
+    assert day_types.collect() == [("Weekday", 25, 35), ("Weekend", Decimal("26.6667"), 15)]
 
 
 def test_extremes_list_ties_and_have_no_runner_up(ramp, weather, calendar):
