@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
+from itertools import pairwise
 from math import ceil, floor
 
 import numpy as np
@@ -27,13 +28,15 @@ from demandcast.llm.components import least_reachable
 from demandcast.llm.corpus import once_each, texts_of, with_fields, without
 from demandcast.llm.count_rtree import CountRTree, as_points, count_vector, reaches
 from demandcast.llm.shingles import commonness, counter_of, shingle_sets
-from demandcast.llm.text_batches import in_chunks
+from demandcast.llm.text_batches import bounds_of, in_chunks
 from demandcast.session import broadcast_if_few, materialize
 
 # Beside its number of documents, this bounds a part of a cell.
 PART_SHINGLES = 2**20
 # The members that join every part of a cell are about an eighth of one part.
 _ANCHOR_RARITY = 8
+# Most cells have a handful of members, so several go to Python together.
+_MEMBERS_PER_CALL = 32
 
 
 @dataclass(frozen=True)
@@ -99,11 +102,7 @@ class ShingleJoin:
         return self._by_tile(tiles).applyInArrow(label_tile, tiles.select("cell", "doc_id", "label").schema)
 
     def _by_tile(self, tiles: DataFrame) -> GroupedData:
-        """Few tiles, as after the first pass, shuffle only their own sets."""
-        ids = tiles.select("doc_id")
-        few = broadcast_if_few(ids)
-        sets = self.sets if few is ids else self.sets.join(few, "doc_id", "left_semi")
-        return tiles.join(sets, "doc_id").groupBy("cell", "tile")
+        return self.sets.join(broadcast_if_few(tiles), "doc_id").groupBy("cell", "tile")
 
 
 def shingle_join(
@@ -211,15 +210,20 @@ def _screen(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Add each cell's number of `parts`. Cells of one part lose the members that their R-tree leaves no partner."""
     columns = ["cell", "doc_id", "load", "parts"]
 
-    def screen_cell(cell: pa.Table) -> pa.Table:
-        points = as_points([_unpacked(point) for point in cell["point"].to_pylist()])
-        return cell.select(columns).take(np.unique(CountRTree(points).possible_pairs(threshold)))
+    def screen_cells(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by("cell")
+        vectors = [_unpacked(point) for point in cells["point"].to_pylist()]
+        hopeful = np.zeros(len(vectors), bool)
+        for first, end in pairwise(bounds_of(cells["cell"].value_counts().field("counts"))):
+            hopeful[first + CountRTree(as_points(vectors[first:end])).possible_pairs(threshold)] = True
+        return cells.select(columns).filter(hopeful)
 
     sizes = members.groupBy("cell").agg(F.ceil(F.sum("load") / PART_SHINGLES).alias("parts"))
     large_cells = broadcast_if_few(materialize(sizes.where(F.col("parts") > 1)))
     large = members.join(large_cells, "cell").select(*columns)
     small = members.join(large_cells, "cell", "left_anti").withColumn("parts", F.lit(1).cast("long"))
-    return small.groupBy("cell").applyInArrow(screen_cell, large.schema).union(large)
+    batch = F.pmod(F.xxhash64("cell"), F.lit(members.count() // _MEMBERS_PER_CALL + 1))
+    return small.withColumn("batch", batch).groupBy("batch").applyInArrow(screen_cells, large.schema).union(large)
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
