@@ -22,7 +22,7 @@ from demandcast.sources.files import Location
 POSITION_TYPE = "<u2"
 LAYOUT_FILE = "_layout.json"
 # The text that is packed together: enough pieces to fill sequences tightly, and a bound on memory.
-POOL_BYTES = 20 * 2**20
+POOL_BYTES = 5 * 2**20
 SHARD_BYTES = 16 * 2**20
 
 
