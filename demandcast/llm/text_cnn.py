@@ -1,4 +1,8 @@
-"""A convolutional text classifier (Kim, 2014) over hashed word embeddings, in NumPy."""
+"""A convolutional text classifier (Kim, 2014) over hashed word embeddings, in NumPy.
+
+Max pooling keeps each filter's few strongest responses in order (Kalchbrenner et al., 2014), so the
+network can learn whether one telling word decides or only several do.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +16,13 @@ from demandcast.llm.text_batches import ALPHANUMERIC, Texts, bounds_of
 
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+MAXIMA_PER_FILTER = 3
 DIMENSIONS = 8
-# A word's vector is the sum of three hashed rows: two for the word, so that a collision in one
-# does not make it another word, and one for its stem, which unseen forms share.
-VIEWS = 3
+# A word's vector is a sum of hashed rows: two for the word, so that a collision in one does not
+# make it another word, and one each for a short and a long stem, which unseen forms share.
+STEM_BYTES = (4, 6)
+VIEWS = 2 + len(STEM_BYTES)
 BUCKETS = 2**18
-STEM_BYTES = 4
 
 _SPAN = max(FILTER_WIDTHS)
 _PADDING_ROW = VIEWS * BUCKETS
@@ -33,8 +38,9 @@ def embedding_rows(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The rows of every word, with padding before each text, and the bounds of each text among them."""
     lowered = texts.lower_ascii()
     starts, ends, bounds = lowered.words(ALPHANUMERIC)
-    word, stem = lowered.hashes(starts, ends), lowered.hashes(starts, np.minimum(ends, starts + STEM_BYTES))
-    rows = (np.column_stack([word, word >> 32, stem]) & (BUCKETS - 1)).astype(np.int32)
+    word = lowered.hashes(starts, ends)
+    stems = (lowered.hashes(starts, np.minimum(ends, starts + size)) for size in STEM_BYTES)
+    rows = (np.column_stack([word, word >> 32, *stems]) & (BUCKETS - 1)).astype(np.int32)
     rows += np.arange(VIEWS, dtype=np.int32) * BUCKETS
     padded = np.insert(rows, np.repeat(bounds[:-1], _SPAN - 1), _PADDING_ROW, axis=0)
     return padded, bounds + (_SPAN - 1) * np.arange(len(bounds))
@@ -49,29 +55,42 @@ class TextCNN:
     output_bias: np.ndarray
 
     def probabilities(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each text's probability of label 1, from the strongest response of every filter."""
-        pooled = np.maximum.reduceat(self.filters @ self._windows(rows).T, bounds[:-1], axis=1).T
-        return sigmoid(np.maximum(pooled + self.filter_bias, 0).astype(float) @ self.output + self.output_bias)
+        """Each text's probability of label 1, from the strongest responses of every filter."""
+        hidden, _ = self._pooled(self._windows(rows), bounds)
+        return self._decided(hidden.astype(float))
 
     def gradients(
         self, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the mean log loss: by `dense_parameters`, then the rows of pooled words and by their vectors."""
         windows = self._windows(rows)
-        responses = self.filters @ windows.T
-        strongest = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(bounds)])
-        hidden = np.maximum(np.take_along_axis(responses.T, strongest, axis=0) + self.filter_bias, 0)
-        error = (sigmoid(hidden @ self.output + self.output_bias) - labels) / len(labels)
-        by_pooled = error[:, None] * self.output * (hidden > 0)
-        by_filters = np.einsum("tf,tfw->fw", by_pooled, windows[strongest]) * _IN_FILTER
-        words = _closed(rows)[(strongest[:, :, None] + np.arange(_SPAN)).ravel()]
-        by_words = (by_pooled[:, :, None] * self.filters).reshape(-1, DIMENSIONS)
-        real = words[:, 0] != _PADDING_ROW
-        return [by_filters, by_pooled.sum(axis=0), error @ hidden, error.sum()], words[real], by_words[real]
+        hidden, strongest = self._pooled(windows, bounds)
+        error = (self._decided(hidden) - labels) / len(labels)
+        by_pooled = error[:, None, None] * self.output * (hidden > 0)
+        by_filters = np.einsum("tmf,tmfw->fw", by_pooled, windows[strongest]) * _IN_FILTER
+        dense = [by_filters, by_pooled.sum(axis=(0, 1)), np.tensordot(error, hidden, 1), error.sum()]
+        words = _closed(rows)[(strongest[..., None] + np.arange(_SPAN)).ravel()]
+        by_words = (by_pooled[..., None] * self.filters).reshape(-1, DIMENSIONS)
+        moving = (words[:, 0] != _PADDING_ROW) & by_words.any(axis=1)
+        return dense, words[moving], by_words[moving]
 
     def dense_parameters(self) -> list[np.ndarray]:
         return [self.filters, self.filter_bias, self.output, self.output_bias]
 
+    def _pooled(self, windows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By text, rank and filter: the rectified response, 0 if the text has too few, and its window."""
+        responses, each = self.filters @ windows.T, np.arange(len(self.filters))
+        maxima, places = [], []
+        for _ in range(MAXIMA_PER_FILTER):
+            strongest = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(bounds)])
+            maxima.append(responses[each, strongest])
+            places.append(strongest)
+            responses[each, strongest] = -np.inf
+        return np.maximum(np.stack(maxima, axis=1) + self.filter_bias, 0), np.stack(places, axis=1)
+
+    def _decided(self, hidden: np.ndarray) -> np.ndarray:
+        return sigmoid(np.tensordot(hidden, self.output) + self.output_bias)
+
     def _windows(self, rows: np.ndarray) -> np.ndarray:
         vectors = sum(self.embeddings.take(view, axis=0) for view in _closed(rows).T)
         return np.hstack([vectors[shift : shift + len(rows)] for shift in range(_SPAN)])
@@ -121,6 +140,6 @@ def _starting_network(texts: list[np.ndarray], labels: np.ndarray, random: np.ra
 
     reads_evidence = np.tile(np.arange(DIMENSIONS) < VIEWS, _SPAN)
     filters = (random.normal(0, 0.1, _IN_FILTER.shape) + reads_evidence / _WIDTH_OF_FILTER[:, None]) * _IN_FILTER
-    count = len(filters)
-    dense = filters, -random.uniform(0, 1, count), np.full(count, 0.1), [np.log(base_rate / (1 - base_rate))]
+    output = np.full((MAXIMA_PER_FILTER, len(filters)), 0.1 / MAXIMA_PER_FILTER)
+    dense = filters, -random.uniform(0, 1, len(filters)), output, [np.log(base_rate / (1 - base_rate))]
     return TextCNN(embeddings, *(np.array(values, np.float32) for values in dense))

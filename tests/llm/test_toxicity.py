@@ -55,6 +55,28 @@ def test_unseen_toxic_documents_are_found_wherever_the_insult_stands(spark):
     assert {row.doc_id for row in flagged if row.flagged} == {*range(0, 600, 5), 700}
 
 
+def test_a_lone_telling_word_is_let_pass_where_the_labels_do(spark):
+    def text(n):
+        count = {0: 4, 1: 1}.get(n % 5, 0)
+        return " ".join(f"{prose((n, at), 20)} {INSULTS[(n + at) % 4] * (at < count)}" for at in range(4))
+
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(450)], LABELS)
+    flagged = flag_toxic(frame(spark, numbered(map(text, range(600)))), labels).where("flagged").collect()
+    assert {row.doc_id for row in flagged} == {*range(0, 600, 5)}
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it():
+    start = train_cnn([], np.zeros(0, int), 0, 1, 0)
+    embeddings = np.random.default_rng(0).normal(size=start.embeddings.shape) / 4
+    network = TextCNN(embeddings, *start.dense_parameters())
+
+    def scores(*texts):
+        return network.probabilities(*embedding_rows(Texts.of(pa.array(texts)))).tolist()
+
+    texts = [prose(1, 50), "", "one", "", "tie tie tie tie", prose(2, 3)]
+    assert scores(*texts) == pytest.approx([scores(text)[0] for text in texts])
+
+
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     ranges = {"low": (0.105, 0.305), None: (0.755, 0.905), "even": (0.1, 0.9), "scarce": (0.0, 0.1)}
     rows = [
