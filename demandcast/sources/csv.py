@@ -180,25 +180,35 @@ def _text_columns(names: list[str]) -> StructType:
 
 
 def _bind(records: DataFrame, columns: StructType, pad: bool) -> DataFrame:
-    """Give the fields their columns' names and types, and add `MALFORMED` and `SHAPE`."""
-    line, count = F.col("line"), F.size("fields")
-    shape = (
+    """Give the fields their columns' names and types, and add `MALFORMED` and `SHAPE`.
+
+    Each step is a projection of its own. Nested in one, a field's expressions would be planned,
+    compiled and run again wherever a later step reads it.
+    """
+    line, shape, count = F.col("line"), F.col(SHAPE), F.size("fields")
+    shaped = records.withColumn(
+        SHAPE,
         F.when(F.trim(line) == "", BLANK)
         .when(F.col("fields").isNull(), BAD_QUOTES)
         .when(count < len(columns), SHORT)
         .when(count > len(columns), OVERLONG)
-        .otherwise(WHOLE)
+        .otherwise(WHOLE),
+    )
+    texts = [f"text_{at}" for at in range(len(columns))]
+    types = {text: column.dataType for text, column in zip(texts, columns) if column.dataType != StringType()}
+    typed = {text: f"typed_{text}" for text in types}
+    readable = shape.isin(WHOLE, SHORT)
+    parsed = (
+        shaped.withColumns({text: F.when(readable, F.get("fields", at)) for at, text in enumerate(texts)})
+        .withColumns({text: _unquoted(F.col(text)) for text in texts})
+        .withColumns({typed[text]: _converted(F.col(text), data_type) for text, data_type in types.items()})
     )
-    readable = (count <= len(columns)) & (F.trim(line) != "")
-    texts = [F.when(readable, _unquoted(F.get("fields", at))) for at in range(len(columns))]
-    values = [_converted(text, column.dataType) for text, column in zip(texts, columns)]
     misfit = shape.isin(OVERLONG, BAD_QUOTES, *(() if pad else (SHORT,)))
-    for text, value in zip(texts, values):
-        if value is not text:
-            misfit |= text.isNotNull() & value.isNull()
-    named = (value.alias(name) for value, name in zip(values, columns.names))
-    row = F.struct(*named, F.when(misfit, line).alias(MALFORMED), shape.alias(SHAPE))
-    return records.select(F.inline(F.array(row)))
+    for text, value in typed.items():
+        misfit |= F.isnotnull(text) & F.isnull(value)
+    named = (F.col(typed.get(text, text)).alias(name) for text, name in zip(texts, columns.names))
+    row = F.struct(*named, F.when(misfit, line).alias(MALFORMED), shape)
+    return parsed.select(F.inline(F.array(row)))
 
 
 def _unquoted(field: Column) -> Column:
@@ -207,6 +217,4 @@ def _unquoted(field: Column) -> Column:
 
 
 def _converted(text: Column, data_type: DataType) -> Column:
-    if data_type == StringType():
-        return text
     return parse_moment(text).cast("date") if data_type == DateType() else text.try_cast(data_type)
