@@ -72,8 +72,9 @@ def survives_trim(
 
 def reformat_compact_dates(text_rows: DataFrame, date_column: str = "date") -> DataFrame:
     """Turn yyyyMMdd dates into 'yyyy-MM-dd' and NaN into null; an impossible date fails."""
+    # A pattern, since the first call of `lower` in each JVM spends seconds on Unicode tables.
     rewritten = {
-        name: F.when(F.lower(column_named(name)) != "nan", column_named(name)) for name in text_rows.columns
+        name: F.when(~column_named(name).rlike(r"(?i)\Anan\z"), column_named(name)) for name in text_rows.columns
     }
     rewritten[date_column] = iso_day(require_compact_date(column_named(date_column)))
     return text_rows.withColumns(rewritten)
