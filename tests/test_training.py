@@ -248,3 +248,20 @@ def test_the_backtest_equals_twelve_separate_fits(spark, small_dir, household_sp
         earlier, own = rows[month_of < month.month_start], rows[month_of == month.month_start]
         expected = (len(earlier), len(own), ridge(earlier, own)[1], own.y_delta.abs().mean())
         assert month[1:] == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_sum_over_shards_takes_one_stage_and_equals_the_shuffled_one(spark, household_split, monkeypatch):
+    def column_sums(fit, validation):
+        return fit.sum(axis=0)
+
+    context, packed = spark.sparkContext, Shards.pack(household_split, ["rm_7"], 42, MANY_SHARDS)
+    packed.total(column_sums)
+    context.setLocalProperty("spark.jobGroup.id", "shard sums")
+    collected = packed.total(column_sums)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("shard sums") for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(bool(info and info.numCompletedTasks) for info in map(tracker.getStageInfo, stages)) <= 1
+
+    monkeypatch.setattr("demandcast.ml.shards._MAX_COLLECTED", MANY_SHARDS.fan_in)
+    assert (packed.total(column_sums) == collected).all()
