@@ -1,6 +1,7 @@
 """The arithmetic that runs inside tasks, and the stored form of a model."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -99,3 +100,15 @@ def test_a_damaged_model_is_refused(field, damage):
 def test_a_missing_model_is_an_error(spark):
     with pytest.raises(ModelError, match="no saved model"):
         newest_model(spark.createDataFrame([], RAW_TABLES["saved_models"]))
+
+
+def test_predicting_many_rows_needs_little_memory_beside_the_result():
+    network, inputs = Network.initial(23, (64, 32), 1), np.random.default_rng(0).normal(size=(50_001, 23))
+    tracemalloc.start()
+    predicted = network.predict(inputs)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    (w1, b1), (w2, b2), (w3, b3) = network.layers()
+    expected = np.maximum(np.maximum(inputs @ w1 + b1, 0) @ w2 + b2, 0) @ w3 + b3
+    np.testing.assert_allclose(predicted, expected[:, 0], atol=1e-12)
+    assert peak < inputs.nbytes / 3
