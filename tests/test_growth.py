@@ -1,15 +1,58 @@
 """What keeps the household jobs' memory, shuffles and files in proportion to their input."""
 
+import re
 from functools import partial
 
+import pytest
+
+from demandcast import session
 from demandcast.plans import training
+from demandcast.plans.study import Study
 from demandcast.queries import models
+from demandcast.sources.tables import Table
 from tests.test_training import BRIEF
 
 
+@pytest.fixture
+def tasks(spark, odd_dir, monkeypatch):
+    """Lowers the rows of a task until the deliveries need two rounds of tasks, and gives their number."""
+    count = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(session, "ROWS_PER_TASK", Study(spark, odd_dir).raw("energy").count() // count + 1)
+    return count
+
+
+@pytest.fixture
+def household_tasks(capsys):
+    """The task counts of a frame's shuffles whose keys begin with the household."""
+
+    def counts(frame):
+        frame.explain()
+        return [int(n) for n in re.findall(r"hashpartitioning\(household_id#.*?, (\d+)\)", capsys.readouterr().out)]
+
+    return counts
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are written to each table, in order."""
+    frames, write = {}, Table._write
+
+    def record(table, rows, check=None):
+        frames.setdefault(table.path.rpartition("/")[2], []).append(rows)
+        return write(table, rows, check)
+
+    monkeypatch.setattr(Table, "_write", record)
+    return frames
+
+
 def test_both_candidates_for_promotion_train_on_one_stored_split(spark, odd_dir, warehouse, monkeypatch):
     for name in ("train_pooled_network", "retrain_saved_model"):
         monkeypatch.setattr(training, name, partial(getattr(training, name), settings=BRIEF))
     assert not models.model_promotion_forecast(spark, odd_dir, warehouse.folder).isEmpty()
     assert {row.model for row in warehouse.read("model_candidates").collect()} >= {"pooled", "retrained"}
     assert warehouse.table("training_rows").version() == 1
+
+
+def test_households_train_in_the_tasks_that_built_their_features(spark, odd_dir, tasks, household_tasks, written):
+    models.household_networks_train(spark, odd_dir)
+    assert household_tasks(written["household_models"][0]) == [tasks]
