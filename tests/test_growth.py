@@ -8,7 +8,7 @@ import pytest
 from demandcast import session
 from demandcast.plans import training
 from demandcast.plans.study import Study
-from demandcast.queries import models
+from demandcast.queries import loads, models
 from demandcast.sources.tables import Table
 from tests.test_training import BRIEF
 
@@ -56,3 +56,16 @@ def test_both_candidates_for_promotion_train_on_one_stored_split(spark, odd_dir,
 def test_households_train_in_the_tasks_that_built_their_features(spark, odd_dir, tasks, household_tasks, written):
     models.household_networks_train(spark, odd_dir)
     assert household_tasks(written["household_models"][0]) == [tasks]
+
+
+def test_a_refresh_shuffles_no_feature_rows(spark, odd_dir, capsys, monkeypatch, written):
+    frame_type, kept = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: kept.append(frame) or checkpoint(frame))
+    loads.household_features_refresh(spark, odd_dir)
+    _, rewritten = written["household_features"]
+    for frame in (*kept, rewritten):
+        if "rm_30" in frame.columns:
+            frame.select("*").explain()
+            after_features = re.split("Window |FileScan|ExistingRDD", capsys.readouterr().out)[0]
+            assert "Exchange" not in after_features
