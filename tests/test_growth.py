@@ -69,3 +69,8 @@ def test_a_refresh_shuffles_no_feature_rows(spark, odd_dir, capsys, monkeypatch,
             frame.select("*").explain()
             after_features = re.split("Window |FileScan|ExistingRDD", capsys.readouterr().out)[0]
             assert "Exchange" not in after_features
+
+
+def test_household_models_are_sent_to_the_tasks_that_hold_their_rows(spark, odd_dir, tasks, household_tasks, written):
+    models.household_networks_score(spark, odd_dir)
+    assert household_tasks(written["household_network_predictions"][0]) == [tasks, tasks]
