@@ -8,7 +8,7 @@ import pytest
 from demandcast import session
 from demandcast.plans import training
 from demandcast.plans.study import Study
-from demandcast.queries import loads, models
+from demandcast.queries import forecasts, loads, models
 from demandcast.sources.tables import Table
 from tests.test_training import BRIEF
 
@@ -74,3 +74,7 @@ def test_a_refresh_shuffles_no_feature_rows(spark, odd_dir, capsys, monkeypatch,
 def test_household_models_are_sent_to_the_tasks_that_hold_their_rows(spark, odd_dir, tasks, household_tasks, written):
     models.household_networks_score(spark, odd_dir)
     assert household_tasks(written["household_network_predictions"][0]) == [tasks, tasks]
+
+
+def test_the_chart_report_sorts_its_features_in_bounded_tasks(spark, odd_dir, tasks, household_tasks):
+    assert household_tasks(forecasts.household_forecast_report(spark, odd_dir))[-1] == tasks
