@@ -18,6 +18,7 @@ from demandcast.ml.schedule import HISTORY_SCHEMA, TrainingSettings
 from demandcast.ml.series import held_out_forecasts, train_per_series
 from demandcast.operators.cleaning import coerce_types, quoted
 from demandcast.operators.evaluation import accuracy, chart_rows
+from demandcast.operators.features import MODEL_INPUTS
 from demandcast.operators.splits import FIT, TEST, VALIDATION, in_roles, with_roles
 from demandcast.plans.warehouse import Warehouse
 from demandcast.schemas import DAY, READING_KEY
@@ -185,7 +186,7 @@ def retrain_saved_model(
 
 def train_linear_model(warehouse: Warehouse, split: DataFrame) -> DataFrame:
     """Fit and publish `linear_model`, and return its terms with the held-out errors."""
-    rows = store_by_role(warehouse, split)
+    rows = store_by_role(warehouse, split.select("date", "role", "y_next", *MODEL_INPUTS))
     model = fit_linear(rows.read([FIT, VALIDATION]))
     terms, errors = small_frame(warehouse.spark, [], TERMS_SCHEMA), (None, None)
     if model:

@@ -78,3 +78,10 @@ def test_household_models_are_sent_to_the_tasks_that_hold_their_rows(spark, odd_
 
 def test_the_chart_report_sorts_its_features_in_bounded_tasks(spark, odd_dir, tasks, household_tasks):
     assert household_tasks(forecasts.household_forecast_report(spark, odd_dir))[-1] == tasks
+
+
+def test_the_linear_model_stores_only_what_it_reads_from_bounded_tasks(spark, odd_dir, tasks, household_tasks, written):
+    models.pooled_linear_model(spark, odd_dir)
+    [stored] = written["training_rows"]
+    assert household_tasks(stored) == [tasks]
+    assert not {"household_id", "row_index", "y_delta"} & set(stored.columns)
