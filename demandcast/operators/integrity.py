@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ def overflowing_means(frame: DataFrame, target: DecimalType = CITY_MEAN) -> Data
 
 
 def table_rules(key: Sequence[str], period: Period | None = None) -> Callable[[DataFrame], None]:
-    """A one-pass check that raises `IntegrityError` unless a table's key is sound.
+    """A check that raises `IntegrityError` unless a table's key is sound; a sound table is read once.
 
     The key must be unique and non-null, its household id not too long, and its date in `period`.
     """
@@ -58,7 +60,18 @@ def table_rules(key: Sequence[str], period: Period | None = None) -> Callable[[D
         rules["date outside the calendar"] = ~period.contains(F.col("date"))
     broken_rule = F.coalesce(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
 
+    def is_sound(frame: DataFrame) -> bool:
+        """Decides with one bit per day, so that only one row per series and 64 days is shuffled."""
+        day = F.unix_date("date")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(64)))
+        faulty = reduce(or_, (is_broken for rule, is_broken in rules.items() if rule != "repeated key"))
+        spans = frame.groupBy(*(name for name in key if name != "date"), F.shiftright(day, 6))
+        broken = F.bool_or(faulty) | (F.count("*") > F.bit_count(F.bit_or(bit)))
+        return spans.agg(broken.alias("is_broken")).where("is_broken").count() == 0
+
     def check(frame: DataFrame) -> None:
+        if "date" in key and ("date", "date") in frame.dtypes and is_sound(frame):
+            return
         keys = frame.groupBy(*key).count().select(broken_rule.alias("rule"), F.to_json(F.struct(*key)).alias("key"))
         found = keys.dropna(subset="rule").groupBy("rule").agg(F.count("*"), F.min("key")).collect()
         if found:

@@ -37,7 +37,7 @@ def household_model_input(spark: SparkSession, data_dir: str, output_dir: str |
 def household_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the training table of every household."""
     study, warehouse = workspace(spark, data_dir, output_dir)
-    rows = features.household_features(study.readings, study.weather)
+    rows = features.household_features(study.household_readings, study.weather)
     return warehouse.publish("household_features", rows, READING_KEY, study.source)
 
 

@@ -1,14 +1,18 @@
 """What keeps the household jobs' memory, shuffles and files in proportion to their input."""
 
 import re
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
 
 from demandcast import session
+from demandcast.errors import IntegrityError
+from demandcast.operators.integrity import table_rules
 from demandcast.plans import training
 from demandcast.plans.study import Study
-from demandcast.queries import forecasts, loads, models
+from demandcast.queries import feature_tables, forecasts, loads, models
+from demandcast.schemas import READING_KEY
 from demandcast.sources.tables import Table
 from tests.test_training import BRIEF
 
@@ -85,3 +89,15 @@ def test_the_linear_model_stores_only_what_it_reads_from_bounded_tasks(spark, od
     [stored] = written["training_rows"]
     assert household_tasks(stored) == [tasks]
     assert not {"household_id", "row_index", "y_delta"} & set(stored.columns)
+
+
+def test_household_features_are_written_from_bounded_tasks(spark, odd_dir, tasks, household_tasks, written):
+    feature_tables.household_features(spark, odd_dir)
+    assert household_tasks(written["household_features"][0]) == [tasks]
+
+
+@pytest.mark.parametrize("repeated", [-65, -1, 0, 31, 63, 64])
+def test_the_key_check_finds_one_repeated_day_among_many(spark, repeated):
+    keys = [("a", date(1970, 1, 1) + timedelta(days=n)) for n in (*range(-70, 70), repeated)]
+    with pytest.raises(IntegrityError, match="repeated key: 1,"):
+        table_rules(READING_KEY)(spark.createDataFrame(keys, "household_id string, date date"))
