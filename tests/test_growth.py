@@ -101,3 +101,8 @@ def test_the_key_check_finds_one_repeated_day_among_many(spark, repeated):
     keys = [("a", date(1970, 1, 1) + timedelta(days=n)) for n in (*range(-70, 70), repeated)]
     with pytest.raises(IntegrityError, match="repeated key: 1,"):
         table_rules(READING_KEY)(spark.createDataFrame(keys, "household_id string, date date"))
+
+
+def test_withdrawing_dates_writes_from_bounded_tasks_and_moves_no_row(spark, odd_dir, tasks, household_tasks, written):
+    loads.calendar_cascade_delete(spark, odd_dir)
+    assert list(map(household_tasks, written["household_features"])) == [[tasks], []]
