@@ -72,7 +72,8 @@ def household_scalers(spark: SparkSession, data_dir: str, output_dir: str | None
 def household_training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Standardise all households' inputs with one stored scaler, fitted on training rows only."""
     study, warehouse = workspace(spark, data_dir, output_dir)
-    rows = materialize(in_roles(study.household_split, FIT, VALIDATION, TEST))
+    # Over half of a vector depends on the day alone, so files are far smaller with each day's rows together.
+    rows = materialize(in_roles(study.household_split, FIT, VALIDATION, TEST).sortWithinPartitions("date"))
     fitted = warehouse.publish("pooled_scaler", fit_scalers(in_roles(rows, FIT, VALIDATION)))
     scaler = Scaler.from_table(fitted)
     vector = scaler.vector() if scaler else F.lit(None).cast("array<double>")

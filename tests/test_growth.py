@@ -106,3 +106,10 @@ def test_the_key_check_finds_one_repeated_day_among_many(spark, repeated):
 def test_withdrawing_dates_writes_from_bounded_tasks_and_moves_no_row(spark, odd_dir, tasks, household_tasks, written):
     loads.calendar_cascade_delete(spark, odd_dir)
     assert list(map(household_tasks, written["household_features"])) == [[tasks], []]
+
+
+def test_the_training_matrix_keeps_each_days_rows_together(spark, small_dir):
+    matrix = feature_tables.household_training_matrix(spark, small_dir)
+    rows = matrix.selectExpr("spark_partition_id() AS task", "household_id", "date").toPandas().groupby("task")
+    assert rows.household_id.nunique().max() > 1
+    assert rows.date.is_monotonic_increasing.all()
