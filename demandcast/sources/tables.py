@@ -206,16 +206,29 @@ class Table:
 
     def _rewrite(self, keys: DataFrame, rows: DataFrame | None, touched: Collection[str] = ()) -> None:
         touched = touched or (self.layout.partitions_of(keys) if self.layout else [_WHOLE])
-        stored = self.read(touched)
-        lookup = broadcast_if_few(keys)
-        content = stored.join(lookup, keys.columns, "left_anti").select(stored.columns)
-        # A broadcast join leaves the kept rows grouped as they were read, so they need no shuffle.
-        if lookup is keys:
-            content = self._grouped(content)
+        content = self._without(self.read(touched), keys)
         if rows is not None:
             content = content.unionByName(self._grouped(rows), allowMissingColumns=True)
         self.commit(self._write(content), replacing=touched)
 
+    def _without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """The stored rows that match no key, grouped for writing.
+
+        A broadcast join leaves rows grouped as they were read, so they need no shuffle. Keys that are too
+        many for one may still have few values in their first column; only the rows with those are shuffled.
+        """
+
+        def unmatched(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+            return rows.join(lookup, lookup.columns, "left_anti").select(stored.columns)
+
+        if (lookup := broadcast_if_few(keys)) is not keys:
+            return unmatched(stored, lookup)
+        leading = materialize(keys.select(keys.columns[0]).distinct())
+        if (lookup := broadcast_if_few(leading)) is leading:
+            return self._grouped(unmatched(stored, keys))
+        concerned = stored.join(lookup, lookup.columns, "left_semi")
+        return unmatched(stored, lookup).union(self._grouped(unmatched(concerned, keys)))
+
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; Spark splits one that is too large for a task."""
         if not self.layout or not self.layout.regroup:
