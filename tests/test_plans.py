@@ -110,3 +110,9 @@ def test_wide_feature_rows_are_stored_without_another_shuffle(spark, small_dir,
     features = Study(spark, small_dir).household_features
     written = warehouse.table("household_features").stage(features)
     assert written.count("hashpartitioning") == plan_of(features).count("hashpartitioning")
+
+
+def test_the_replay_resolves_the_final_readings_once(spark, small_dir, plan_of):
+    replayed = queries.available()["forecast_replay"](spark, small_dir)
+    replayed.collect()
+    assert re.search(rf"ReusedExchange.*hashpartitioning\({READINGS}, \d+\)", plan_of(replayed))
