@@ -5,12 +5,15 @@ resolved by an aggregate, which every task applies before the shuffle, and not b
 Afterwards each household has at most one row per day and is safe to window or group by.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.numbers import usable
 from demandcast.period import Period
-from demandcast.schemas import MAX_ID_LENGTH, READING_KEY
+from demandcast.schemas import HOUSEHOLD, MAX_ID_LENGTH, READING_KEY
+from demandcast.session import crowded_keys, spread
 
 
 def has_valid_key(period: Period | None) -> Column:
@@ -51,13 +54,13 @@ def rejected_deliveries(deliveries: DataFrame, period: Period) -> DataFrame:
     return deliveries.withColumn("reason", key_fault(period, F.col("date"))).dropna(subset="reason")
 
 
-def newest_versions(accepted: DataFrame) -> DataFrame:
-    """The standing version of each reading and its number of deliveries.
+def newest_versions(accepted: DataFrame, key_order: Sequence[str] = ("date", "household_id")) -> DataFrame:
+    """The standing version of each reading and its number of deliveries; tasks sort them in `key_order`.
 
     Results for separate batches can be united and passed through again, in any order.
     """
     return (
-        accepted.groupBy("date", "household_id")
+        accepted.groupBy(*key_order)
         .agg(F.max(version()).alias("newest"), F.sum("n_deliveries").alias("n_deliveries"))
         .select(*READING_KEY, "newest.kwhr", "newest.received_at", "n_deliveries")
     )
@@ -68,6 +71,21 @@ def latest_readings(deliveries: DataFrame, period: Period | None) -> DataFrame:
     return newest_versions(accepted_deliveries(deliveries, period)).select(*READING_KEY, "kwhr")
 
 
+def readings_by_household(deliveries: DataFrame, period: Period) -> DataFrame:
+    """The rows of `latest_readings`, partitioned by household in tasks that have room for their features.
+
+    Most readings are delivered once, so reducing them before the shuffle would sort whole input splits and
+    save little. Only the ids that would crowd a task are reduced first; all others are shuffled once.
+    """
+    accepted = accepted_deliveries(deliveries, period)
+    crowded = crowded_keys(accepted, HOUSEHOLD)
+    reduced = newest_versions(accepted.join(crowded, "household_id", "left_semi"))
+    versions = accepted.join(crowded, "household_id", "left_anti").unionByName(reduced)
+    # In this order, the sort also serves the windows over each household's days.
+    readings = newest_versions(spread(versions, HOUSEHOLD, deliveries.count()), READING_KEY)
+    return readings.select(*READING_KEY, "kwhr")
+
+
 def with_area(rows: DataFrame, households: DataFrame) -> DataFrame:
     """Add each household's `area_id`, null if the register has none.
 

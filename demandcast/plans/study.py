@@ -10,7 +10,7 @@ from demandcast.errors import ModelError
 from demandcast.ml.forecaster import Forecaster, newest_model
 from demandcast.operators import features, reports, weather
 from demandcast.operators.calendar import build_calendar
-from demandcast.operators.readings import latest_readings, with_area
+from demandcast.operators.readings import latest_readings, readings_by_household, with_area
 from demandcast.operators.splits import with_roles
 from demandcast.period import Period, session_period
 from demandcast.plans.warehouse import Warehouse
@@ -63,7 +63,9 @@ class Study:
 
         Their number follows the row count of the table that the readings come from.
         """
-        return spread(self.readings, HOUSEHOLD, self._stored_or("energy", lambda: self.raw("energy")).count())
+        if self._is_stored("energy"):
+            return spread(self.readings, HOUSEHOLD, self.readings.count())
+        return readings_by_household(self.raw("energy"), self.period)
 
     @cached_property
     def city_series(self) -> DataFrame:

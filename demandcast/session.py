@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# As feature rows, so many take about 500 MB to sort.
-ROWS_PER_TASK = 2_000_000
+# A task holds several sorts at once; for so many feature rows they take up to about 400 MB together.
+ROWS_PER_TASK = 1_000_000
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -74,6 +74,12 @@ def spread(frame: DataFrame, keys: Iterable[str], max_rows: int) -> DataFrame:
     return frame.repartition(cores * max(math.ceil(max_rows / (cores * ROWS_PER_TASK)), 1), *keys)
 
 
+def crowded_keys(frame: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """The keys whose rows would fill over a tenth of a task of `spread`, broadcast since they are that few."""
+    counts = frame.groupBy(*keys).count()
+    return F.broadcast(materialize(counts.where(F.col("count") > ROWS_PER_TASK // 10).drop("count")))
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs. A failure is raised once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:

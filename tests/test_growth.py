@@ -1,7 +1,7 @@
 """What keeps the household jobs' memory, shuffles and files in proportion to their input."""
 
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -9,10 +9,12 @@ import pytest
 from demandcast import session
 from demandcast.errors import IntegrityError
 from demandcast.operators.integrity import table_rules
+from demandcast.operators.readings import readings_by_household
+from demandcast.period import STUDY_PERIOD
 from demandcast.plans import training
 from demandcast.plans.study import Study
 from demandcast.queries import feature_tables, forecasts, loads, models
-from demandcast.schemas import READING_KEY
+from demandcast.schemas import HOUSEHOLD, RAW_TABLES, READING_KEY
 from demandcast.sources.tables import Table
 from tests.test_training import BRIEF
 
@@ -36,6 +38,20 @@ def household_tasks(capsys):
     return counts
 
 
+@pytest.fixture
+def steps_before_features(capsys):
+    """Runs a frame, and gives the sorts and shuffles that its readings took before their rolling statistics."""
+
+    def steps(frame):
+        frame.collect()
+        frame.explain()
+        executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        below = executed.partition("avg(consumption")[2]
+        return re.findall(r"\b(Sort|Exchange) .*household_id", below)[::-1]
+
+    return steps
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The frames that are written to each table, in order."""
@@ -84,6 +100,30 @@ def test_the_chart_report_sorts_its_features_in_bounded_tasks(spark, odd_dir, ta
     assert household_tasks(forecasts.household_forecast_report(spark, odd_dir))[-1] == tasks
 
 
+def test_the_chart_report_sorts_no_input_split(spark, small_dir, steps_before_features):
+    assert steps_before_features(forecasts.household_forecast_report(spark, small_dir)) == ["Exchange", "Sort"]
+
+
+def test_crowded_ids_are_reduced_before_the_shuffle_by_the_same_rules(spark, monkeypatch):
+    first, second, third = (date(2012, 1, day) for day in (1, 2, 3))
+    early, late = datetime(2012, 2, 1), datetime(2012, 2, 2)
+    sent = [(first, 9.0, early), (first, 1.0, late), (first, 2.0, late), (first, 8.0, None), (None, 1.0, late)]
+    sent += [(second, 3.0, early), (second, float("nan"), late), (third, None, None), (third, 4.0, None)]
+    rows = [(name, *row) for name, copies in (("quiet", 1), ("factory", 20), (None, 20)) for row in sent * copies]
+    shuffled = []
+
+    def record(frame, keys, max_rows):
+        shuffled.extend(frame.groupBy(*HOUSEHOLD).count().collect())
+        return session.spread(frame, keys, max_rows)
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr("demandcast.operators.readings.spread", record)
+    found = readings_by_household(spark.createDataFrame(rows, RAW_TABLES["energy"]), STUDY_PERIOD)
+    standing = [(first, 2.0), (second, None), (third, 4.0)]
+    assert sorted(found.collect()) == [(name, *row) for name in ("factory", "quiet") for row in standing]
+    assert dict(shuffled) == {"factory": 3, "quiet": 8}
+
+
 def test_the_linear_model_stores_only_what_it_reads_from_bounded_tasks(spark, odd_dir, tasks, household_tasks, written):
     models.pooled_linear_model(spark, odd_dir)
     [stored] = written["training_rows"]
