@@ -148,6 +148,11 @@ def test_withdrawing_dates_writes_from_bounded_tasks_and_moves_no_row(spark, odd
     assert list(map(household_tasks, written["household_features"])) == [[tasks], []]
 
 
+def test_withdrawing_dates_builds_the_features_with_one_shuffle(spark, small_dir, steps_before_features, written):
+    loads.calendar_cascade_delete(spark, small_dir)
+    assert steps_before_features(written["household_features"][0]) == ["Exchange", "Sort"]
+
+
 def test_the_training_matrix_keeps_each_days_rows_together(spark, small_dir):
     matrix = feature_tables.household_training_matrix(spark, small_dir)
     rows = matrix.selectExpr("spark_partition_id() AS task", "household_id", "date").toPandas().groupby("task")
