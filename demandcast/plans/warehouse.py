@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from demandcast.operators.features import model_input, warehouse_features
+from demandcast.operators.features import HISTORY_INPUTS, model_input, warehouse_features
 from demandcast.operators.integrity import table_rules
 from demandcast.period import Period, session_period
 from demandcast.schemas import WAREHOUSE_TABLES
 from demandcast.session import side_by_side, work_folder
 from demandcast.sources.catalog import Catalog
 from demandcast.sources.files import Location
-from demandcast.sources.tables import Layout, Staged, Table, by_month
+from demandcast.sources.tables import Layout, Staged, Table, by_month, wide_by_month
 
 MODEL_INPUT_VIEW = "v_daily_model_input"
 
@@ -24,7 +24,7 @@ MODEL_INPUT_VIEW = "v_daily_model_input"
 _LAYOUTS = {
     "energy": by_month(),
     "merged_corrections": by_month(),
-    "household_features": by_month(regroup=False),
+    "household_features": wide_by_month(plain=("consumption", "y_next", *HISTORY_INPUTS)),
     "next_day_forecasts": by_month("forecast_date"),
     "training_rows": Layout("role", regroup=False),
 }

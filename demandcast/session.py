@@ -3,8 +3,9 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # A task holds several sorts at once; for so many feature rows they take up to about 400 MB together.
 ROWS_PER_TASK = 1_000_000
 
@@ -80,6 +82,22 @@ def crowded_keys(frame: DataFrame, keys: Iterable[str]) -> DataFrame:
     return F.broadcast(materialize(counts.where(F.col("count") > ROWS_PER_TASK // 10).drop("count")))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 64) -> Iterator[None]:
+    """Let a writing task keep one file open for each table partition, where Spark would sort its rows first.
+
+    A task that reaches `open_files` partitions sorts its remaining rows. A limit set in the session stands.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, open_files)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs. A failure is raised once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:

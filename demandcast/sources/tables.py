@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from demandcast.session import broadcast_if_few, materialize, small_frame
+from demandcast.session import broadcast_if_few, materialize, small_frame, unsorted_writes
 from demandcast.sources.files import Location
 
 Check = Callable[[DataFrame], None]
@@ -34,11 +34,14 @@ class Layout:
 
     With `regroup`, a shuffle gathers each partition's rows into few files. Without it, every task
     writes its own share of each partition, which suits wide rows that come from a shuffle anyway.
+    Without an `order`, rows go to their files as they come, so that no sort can spill them.
+    The `plain` columns repeat too few values in a file to repay a dictionary for each open one.
     """
 
     partition_sql: str
     order: tuple[str, ...] = ()
     regroup: bool = True
+    plain: tuple[str, ...] = ()
 
     def label(self) -> Column:
         return F.expr(self.partition_sql).cast("string")
@@ -48,9 +51,14 @@ class Layout:
         return sorted(row[0] for row in rows.select(self.label()).distinct().collect())
 
 
-def by_month(day: str = "date", regroup: bool = True) -> Layout:
+def by_month(day: str = "date") -> Layout:
     """A layout for tables whose changes cluster in time; its order lets scans skip other days."""
-    return Layout(f"substring(cast({day} AS string), 1, 7)", order=(day,), regroup=regroup)
+    return Layout(f"substring(cast({day} AS string), 1, 7)", order=(day,))
+
+
+def wide_by_month(plain: Sequence[str]) -> Layout:
+    """The partitions of `by_month`, for rows that are too wide to shuffle or sort again."""
+    return Layout(by_month().partition_sql, regroup=False, plain=tuple(plain))
 
 
 def by_household(buckets: int) -> Layout:
@@ -240,9 +248,7 @@ class Table:
         with (self._root / "rows").staging() as target:
             name = target.path.rpartition("/")[2]
             if self.layout:
-                labelled = rows.withColumn(PARTITION_COLUMN, self.layout.label())
-                ordered = labelled.sortWithinPartitions(PARTITION_COLUMN, *self.layout.order)
-                ordered.write.partitionBy(PARTITION_COLUMN).parquet(target.path, compression=_COMPRESSION)
+                self._write_partitions(rows, target.path)
                 folders = {entry.partition("=")[2]: f"{name}/{entry}" for entry in target.names()}
             else:
                 rows.write.parquet(target.path, compression=_COMPRESSION)
@@ -251,6 +257,19 @@ class Table:
                 check(self._scan(rows.schema, folders.values()))
         return Staged(rows.schema, folders)
 
+    def _write_partitions(self, rows: DataFrame, path: str) -> None:
+        labelled = rows.withColumn(PARTITION_COLUMN, self.layout.label())
+        options = {f"parquet.enable.dictionary#{column}": "false" for column in self.layout.plain}
+
+        def save(frame: DataFrame) -> None:
+            frame.write.options(**options).partitionBy(PARTITION_COLUMN).parquet(path, compression=_COMPRESSION)
+
+        if self.layout.order:
+            save(labelled.sortWithinPartitions(PARTITION_COLUMN, *self.layout.order))
+        else:
+            with unsorted_writes(rows.sparkSession):
+                save(labelled)
+
     def _scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         paths = [f"{self._root.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from demandcast import session
 from demandcast.errors import IntegrityError
@@ -153,6 +154,23 @@ def test_withdrawing_dates_builds_the_features_with_one_shuffle(spark, small_dir
     assert steps_before_features(written["household_features"][0]) == ["Exchange", "Sort"]
 
 
+def test_withdrawing_dates_sorts_no_feature_rows(spark, odd_dir, capsys, monkeypatch):
+    sorts, open_files, parquet = [], [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        if "rm_30" in writer._df.columns:
+            writer._df.explain()
+            sorts.append(re.split("Window |FileScan", capsys.readouterr().out)[0].count("Sort ["))
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    loads.calendar_cascade_delete(spark, odd_dir)
+    assert sorts == [0, 0]
+    # With fewer open files than months, Spark would add a sort of its own.
+    assert min(open_files) > len(STUDY_PERIOD.months())
+
+
 def test_the_training_matrix_keeps_each_days_rows_together(spark, small_dir):
     matrix = feature_tables.household_training_matrix(spark, small_dir)
     rows = matrix.selectExpr("spark_partition_id() AS task", "household_id", "date").toPandas().groupby("task")
